@@ -1,41 +1,34 @@
 """One logistic model per group, all fitted in the same few passes over the rows.
 
 Groups differ in size by orders of magnitude, so no group is handed to a single task. Each pass of
-Newton's method is one aggregation of every unfinished group's loss, gradient and Hessian, and the
-models themselves stay in a table. The objective is that of :mod:`.logistic`.
+:mod:`.newton` is one aggregation over every unfinished group, and the models stay in a table.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.functions.numbers import add_all, zero_below
-from cellcohort.models.logistic import sigmoid
+from cellcohort.models import newton
+from cellcohort.models.newton import advance
 from cellcohort.models.scaling import scaling_moments
 from cellcohort.schemas import POPULATIONS
 from cellcohort.workspace import lookup
 
-MAX_PASSES = 100
-# Convergence is quadratic: after a step this small, the error left is about its square.
-LAST_STEP = 1e-5
 NEGLIGIBLE_COEFFICIENT = 1e-6
 
 
 def fit_per_group(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str] = POPULATIONS
 ) -> DataFrame:
-    """Class sizes, ``intercept`` and coefficients of every group that has both labels."""
+    """Class sizes, ``intercept`` and coefficients of every group that has both labels.
+
+    Features are standardised within their group.
+    """
     keys = list(keys)
-    origin = F.lit([0.0] * (len(features) + 1))
-    search = F.struct(
-        origin.alias("trial"),
-        origin.alias("best"),
-        F.lit(np.inf).alias("best_loss"),
-        F.lit(False).alias("done"),
-    )
+    origin = [F.lit(value).alias(name) for name, value in newton.start(features).items()]
     models = lookup(
         rows.groupBy(keys)
         .agg(
@@ -44,72 +37,32 @@ def fit_per_group(
             *scaling_moments(features),
         )
         .where(F.least("positives", "negatives") > 0)
-        .withColumn("search", search)
+        .withColumn("search", F.struct(*origin))
     )
-    design, margin, sums = _newton_terms(features)
-    advance = F.pandas_udf(_advance, models.schema["search"].dataType)
-    for _ in range(MAX_PASSES):
+    scaled = {
+        name: (F.col(name) - F.col("means")[index]) / F.col("deviations")[index]
+        for index, name in enumerate(features)
+    }
+    weights = {name: F.col("search.trial")[at] for at, name in enumerate(["intercept", *features])}
+    margin = weights["intercept"] + add_all(F.col(name) * weights[name] for name in features)
+    sums = newton.objective_sums(features)
+
+    @F.pandas_udf(models.schema["search"].dataType)
+    def advance_all(searches: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(map(advance, searches.to_dict("records"), totals.to_dict("records")))
+
+    for _ in range(newton.MAX_PASSES):
         unfinished = models.where(~F.col("search.done"))
         if unfinished.isEmpty():
-            weights = [
-                zero_below(F.col("search.trial")[index], NEGLIGIBLE_COEFFICIENT).alias(name)
-                for index, name in enumerate(["intercept", *features])
-            ]
-            return models.select(*keys, "positives", "negatives", *weights)
+            fitted = [zero_below(w, NEGLIGIBLE_COEFFICIENT).alias(n) for n, w in weights.items()]
+            return models.select(*keys, "positives", "negatives", *fitted)
         advanced = (
-            rows.join(unfinished, keys)
-            .withColumns(design)
-            .withColumn("margin", margin)
-            .withColumn("chance", sigmoid(F.col("margin")))
+            newton.with_margin(rows.join(unfinished, keys).withColumns(scaled), margin)
             .groupBy(keys)
             .agg(sums.alias("sums"))
             .join(unfinished, keys)
-            .withColumn("search", advance("search", "sums"))
+            .withColumn("search", advance_all("search", "sums"))
             .drop("sums")
         )
         models = lookup(advanced.unionByName(models.where("search.done")))
-    raise RuntimeError(f"some models have not converged after {MAX_PASSES} passes")
-
-
-def _newton_terms(features: Sequence[str]) -> tuple[dict[str, Column], Column, Column]:
-    """The standardised features, a row's margin under the trial weights, and the pass's sums."""
-    design = {
-        name: (F.col(name) - F.col("means")[index]) / F.col("deviations")[index]
-        for index, name in enumerate(features)
-    }
-    x = [F.lit(1.0), *map(F.col, features)]
-    margin, chance, label = map(F.col, ("margin", "chance", "label"))
-    loss = F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - label * margin
-    residual, curvature = chance - label, chance * (1 - chance)
-    hessian = [F.sum(curvature * x[i] * x[j]) for i, j in zip(*np.triu_indices(len(x)))]
-    sums = F.struct(
-        F.sum(loss).alias("loss"),
-        F.array(*(F.sum(residual * column) for column in x)).alias("gradient"),
-        F.array(*hessian).alias("hessian"),
-    )
-    trial = F.col("search.trial")
-    return design, add_all(column * trial[index] for index, column in enumerate(x)), sums
-
-
-def _advance(search: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-    """Take a Newton step from each trial, or halve the last step where it made the loss worse."""
-    trial, best = np.stack(search["trial"]), np.stack(search["best"])
-    penalised = np.arange(trial.shape[1]) > 0
-    loss = sums["loss"].to_numpy() + (trial**2 @ penalised) / 2
-    gradient = np.stack(sums["gradient"]) + trial * penalised
-    hessian = np.empty((*trial.shape, len(penalised)))
-    i, j = np.triu_indices(len(penalised))
-    hessian[:, i, j] = hessian[:, j, i] = np.stack(sums["hessian"])
-
-    better = loss <= search["best_loss"].to_numpy() * (1 + 1e-9)
-    step = (trial - best) / 2
-    system = hessian[better] + np.diag(penalised)
-    step[better] = np.linalg.solve(system, gradient[better, :, None])[..., 0]
-    return pd.DataFrame(
-        {
-            "trial": list(trial - step),
-            "best": list(np.where(better[:, None], trial, best)),
-            "best_loss": np.where(better, loss, search["best_loss"]),
-            "done": better & (np.abs(step).max(axis=1) < LAST_STEP),
-        }
-    )
+    raise RuntimeError(f"some models have not converged after {newton.MAX_PASSES} passes")
