@@ -4,3 +4,31 @@ A study folder holds the input tables of :mod:`cellcohort.schemas` as ``<name>.p
 that runs a writing job gives it a scratch folder; call the job itself to keep its outputs.
 The ``*_sql`` modules restate results in plain DuckDB SQL, which the tests compare them with.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "store",
+    "frequencies",
+    "cohorts",
+    "distributions",
+    "comparisons",
+    "prediction",
+    "structure",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

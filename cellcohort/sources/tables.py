@@ -22,11 +22,14 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SAMPLE_SHEET)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = BATCH_BYTES
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, table), table)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, table: Table, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The table's files as a stream: those present now, then each one that is added."""
-    path = table_path(data_dir, table)
+    """The files at ``path`` as a stream: those present now, then each one that is added."""
     if SharedPath(spark, path).is_file():
         # A stream watches folders and patterns only, so name a single file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
