@@ -13,8 +13,11 @@ def capitalize(text: Column) -> Column:
 
 
 def amount_text(value: Column) -> Column:
-    """A number like ``5,204.50``; ``N/A`` if it is missing or 0."""
-    return F.when(value != 0, F.format_number(value, 2)).otherwise("N/A")
+    """A double like ``5,204.50``, rounded from its exact value; ``N/A`` if it is missing or 0."""
+    # Java prints at most 17 digits of a double, so a large one is made an exact decimal first.
+    exact = value.try_cast("bigint") + (value % 1).cast("decimal(9, 8)")
+    large = F.when(F.abs(value) >= 2**44, F.format_number(exact, 2))
+    return F.when(value != 0, F.coalesce(large, F.format_number(value, 2))).otherwise("N/A")
 
 
 def percent_text(value: Column) -> Column:
