@@ -41,8 +41,10 @@ def complete_features(
     saved: DataFrame | None = None,
 ) -> DataFrame:
     """``sample``, ``features`` and ``carry`` of the cohort's samples that have every feature."""
-    matrix = feature_matrix(sheet, cohort, saved)
-    return matrix.dropna(subset=list(features)).select("sample", *features, *carry)
+    matrix = feature_matrix(sheet, cohort.with_known(*POPULATIONS), saved)
+    # With every count known, the percentages are null together or not at all.
+    checked = [name for name in features if name not in POPULATIONS[1:]]
+    return matrix.dropna(subset=checked).select("sample", *features, *carry)
 
 
 def stored_features(cell_counts: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def frequencies_with_metadata(sheet: DataFrame, metadata: Sequence[str] = METADA
 
 def as_percentages(wide: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """Replace the count columns by their percentages of the row's total."""
-    total = row_total(populations)
-    return wide.withColumns({name: percentage(name, total) for name in populations})
+    shares = {name: percentage(name, "total_count") for name in populations}
+    totalled = wide.withColumn("total_count", row_total(populations))
+    return totalled.withColumns(shares).drop("total_count")
 
 
 def cohort_percentages(

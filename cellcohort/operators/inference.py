@@ -14,9 +14,9 @@ from cellcohort.functions.numbers import polynomial
 from cellcohort.functions.probability import (
     exact_rank_sum_two_sided,
     f1_upper_tail,
-    normal_quantile,
     normal_upper_tail,
     student_two_sided,
+    with_normal_quantile,
 )
 from cellcohort.functions.text import verdict
 from cellcohort.operators.cohorts import RESPONDER
@@ -143,14 +143,11 @@ def shapiro_wilk(
     All weights but the outer four are proportional to the normal scores, so one aggregation gives
     the statistic ``w``. The p-value is ``calibrated`` for 3 to 5,000 values only.
     """
-    x, position, n, depth, side, score = map(
-        F.col, (value, "position", "n", "depth", "side", "score")
-    )
+    x, position, n, side, score = map(F.col, (value, "position", "n", "side", "score"))
+    depth = F.least(position, n + 1 - position)
     sums = (
-        ordered.withColumn("depth", F.least(position, n + 1 - position))
-        .withColumn("side", F.signum(2 * position - n - 1))
-        .withColumn("level", (depth - 0.375) / (n + 0.25))
-        .withColumn("score", -normal_quantile(F.col("level")))
+        with_normal_quantile(ordered, (depth - 0.375) / (n + 0.25), "score")
+        .withColumns({"score": -score, "side": F.signum(2 * position - n - 1)})
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n"),

@@ -6,32 +6,42 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cellcohort.operators.quantiles import QUARTILES
+from cellcohort.operators.reshape import to_long
 from cellcohort.operators.summaries import ARMS
+from cellcohort.schemas import POPULATIONS
 
 # A distinct-count sketch keeps 2^13 hashes: exact up to that many ids, a 1.1% error beyond.
 DISTINCT_SKETCH_BITS = 13
 
 
 def approximate_quartiles(
-    values: DataFrame, keys: Sequence[str], value: str = "percentage", rank_error: float = 0.002
+    wide: DataFrame,
+    keys: Sequence[str],
+    populations: Sequence[str] = POPULATIONS,
+    rank_error: float = 0.004,
 ) -> DataFrame:
-    """Per group with values: exact size and range, and quartiles within ``rank_error``."""
-    estimates = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        values.dropna(subset=value)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias("min"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max(value).alias("max"),
+    """Per group and population with values: exact size and range, and estimated quartiles.
+
+    Spark sorts the input of a sketch aggregation that has many groups, so the rows stay wide.
+    """
+
+    def summary(name: str) -> Column:
+        estimates = F.percentile_approx(name, list(QUARTILES.values()), round(1 / rank_error))
+        return F.struct(
+            F.count(name).alias("n"),
+            F.min(name).alias("min"),
+            *(estimates[index].alias(quartile) for index, quartile in enumerate(QUARTILES)),
+            F.max(name).alias("max"),
         )
-    )
+
+    summaries = wide.groupBy(*keys).agg(*(summary(name).alias(name) for name in populations))
+    long = to_long(summaries, keys, "summary", populations)
+    return long.select(*keys, "population", "summary.*").where(F.col("n") > 0)
 
 
 def approximate_cohort_sizes(sheet: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -14,48 +14,47 @@ _NUMBERS = [name for name, kind in SAMPLE_SHEET.types.items() if kind == INTEGER
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file with a readable header: its ``width``, the ``places`` of the sheet's columns in it,
-    and the ``bad_columns`` that it lacks or repeats."""
-    header = split_fields(F.regexp_replace("line_text", "^\ufeff", ""))
-    names = F.col("names")
+    """What each file's readable header says.
+
+    That is its ``width``, the index ``<column>_at`` of each sheet column, and the ``bad_columns``
+    that it lacks or repeats.
+    """
+    header = split_fields(F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", ""))
+    width = F.size("names")
 
     def not_once(column: Column) -> Column:
-        return F.size(F.array_remove(names, column)) != F.size(names) - 1
+        return F.size(F.array_remove("names", column)) != width - 1
 
-    places = F.transform(F.lit(SAMPLE_SHEET.columns), lambda name: F.array_position(names, name))
+    places = [
+        (F.array_position("names", name) - 1).cast("int").alias(f"{name}_at")
+        for name in SAMPLE_SHEET.columns
+    ]
+    bad_columns = F.filter(F.lit(sorted(SAMPLE_SHEET.columns)), not_once)
     return lookup(
         lines.where(F.col("line_no") == 1)
         .select("file_name", header.alias("names"))
         .dropna(subset="names")
-        .select(
-            "file_name",
-            F.size(names).alias("width"),
-            places.cast("array<int>").alias("places"),
-            F.filter(F.lit(sorted(SAMPLE_SHEET.columns)), not_once).alias("bad_columns"),
-        )
+        .select("file_name", width.alias("width"), *places, bad_columns.alias("bad_columns"))
     )
 
 
 def parse_records(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Every record as sheet columns, with a ``reason`` and its ``line_text`` if it is rejected."""
-    texts = {
-        name: null_if_missing(F.get("fields", F.get("places", index) - 1))
-        for index, name in enumerate(SAMPLE_SHEET.columns)
-    }
-    numbers = F.array(*(parse_integer(F.col(name)) for name in _NUMBERS))
-    written = F.size(F.array_compact(F.array(*_NUMBERS)))
+    fields = {name: F.get("fields", F.col(f"{name}_at")) for name in SAMPLE_SHEET.columns}
+    written = F.array_compact(F.array(*_NUMBERS))
     bad_header, malformed, bad_number = REASONS
     reason = (
         F.when(F.isnull("bad_columns") | (F.size("bad_columns") > 0), bad_header)
         .when(F.isnull("fields") | (F.size("fields") > F.col("width")), malformed)
-        .when(F.size(F.array_compact("numbers")) < written, bad_number)
+        .when(F.size(F.array_compact("numbers")) < F.size(written), bad_number)
     )
     return (
         lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
         .join(file_layouts(lines) if layouts is None else layouts, "file_name", "left")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns(texts)
-        .withColumn("numbers", numbers)
+        .withColumns(fields)
+        .withColumns({name: null_if_missing(F.col(name)) for name in fields})
+        .withColumn("numbers", F.transform(F.array(*_NUMBERS), parse_integer))
         .withColumn("reason", reason)
         .withColumns({name: F.get("numbers", index) for index, name in enumerate(_NUMBERS)})
         .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.operators import distributions, summaries
 from cellcohort.operators.cohorts import EVERYONE, TRIAL, Trial
-from cellcohort.operators.frequencies import cohort_values, written_cohort_values
+from cellcohort.operators.frequencies import cohort_percentages, written_cohort_values
 from cellcohort.operators.sketches import approximate_quartiles
 from cellcohort.plans.dashboard import SELECTABLE, SELECTION
 from cellcohort.plans.response import BY_RESPONSE, POOLED, normality_report
@@ -58,8 +58,8 @@ def box_outliers(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> Da
 
 def approx_project_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick quartiles per project and population, to spot studies that measure differently."""
-    values = cohort_values(read_sheet(spark, data_dir), EVERYONE.with_known("project"), "project")
-    return approximate_quartiles(values, ["project", "population"])
+    samples = cohort_percentages(read_sheet(spark, data_dir), EVERYONE.with_known("project"))
+    return approximate_quartiles(samples, ["project"])
 
 
 def approx_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Used where the cluster or ``spark-submit`` has not set them.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # A control donor is run with every batch. Split that key's side of a join even where doing
     # so costs a later shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams never forget a row, so their state belongs on disk and not on the heap.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The master, memory and shuffle width come from ``spark-submit``."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. The master, memory and shuffle width normally come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", False)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

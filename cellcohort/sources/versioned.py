@@ -31,9 +31,7 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = bisect_left(
-            range(1, 1 << 24), True, key=lambda version: not self._commit_file(version).exists()
-        )
+        self.version = self._latest_version()
         latest = self._commit_file(self.version).read_text() if self.version else "{}"
         self._folders: dict[str, dict[str, list[str]]] = json.loads(latest)
 
@@ -67,6 +65,17 @@ class VersionedTables:
         self._commit_file(self.version + 1).publish_text(json.dumps(folders, indent=1))
         self.version, self._folders = self.version + 1, folders
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        ceiling = 1
+        while not is_free(ceiling):
+            ceiling *= 2
+        return bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=is_free)
+
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:08d}.json")
 

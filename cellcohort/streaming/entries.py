@@ -4,20 +4,33 @@ No entry is too late, so there is no watermark. The state holds each count's win
 a maximum: entries that come twice or out of order change nothing.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.functions.numbers import add_all, percentage
 from cellcohort.operators.changes import names_a_count, ranked_entry, winning_entries
-from cellcohort.schemas import CELL_COUNTS, INTEGER, POPULATIONS, Table
+from cellcohort.schemas import CELL_COUNTS, DATE, INTEGER, POPULATIONS, TEXT, Table
 from cellcohort.sources.versioned import DELETED, VersionedTables
+from cellcohort.streaming.dedupe import first_arrivals
 from cellcohort.streaming.sinks import LiveTable, StreamFolder
-from cellcohort.workspace import lookup
 
 CURRENT_COUNTS = Table.of("current_counts", CELL_COUNTS.key, **CELL_COUNTS.types, entry_id=INTEGER)
 
-LATE_AFTER_HOURS = 24
-_HOUR_MICROS = 3_600_000_000
+DAILY_ENTRIES = Table.of(
+    "daily_entries",
+    key=("entry_date", "project_id"),
+    entry_date=DATE,
+    project_id=TEXT,
+    entries=INTEGER,
+    retractions=INTEGER,
+    late_entries=INTEGER,
+    samples=INTEGER,
+)
+
+LATE_AFTER = timedelta(hours=24)
+_DAY_MICROS = 86_400_000_000
 
 
 def upsert_counts(entries: DataFrame, cell_counts: DataFrame, folder: StreamFolder) -> LiveTable:
@@ -30,7 +43,7 @@ def upsert_counts(entries: DataFrame, cell_counts: DataFrame, folder: StreamFold
         untouched = cell_counts.withColumn("entry_id", F.lit(None).cast(INTEGER))
         tables.replace({CURRENT_COUNTS: untouched})
     reason = F.when(F.isnull("sample_id"), "null_sample_id").otherwise("null_population")
-    nameless = entries.where(~names_a_count()).dropDuplicates(["entry_id"])
+    nameless = first_arrivals(entries.where(~names_a_count()))
     quarantine = folder.append("quarantine", nameless.withColumn("reason", reason))
     winners = winning_entries(entries).withColumnRenamed("retracted", DELETED)
     changes = winners.select(*CURRENT_COUNTS.columns, DELETED)
@@ -68,30 +81,36 @@ def assemble_samples(entries: DataFrame, folder: StreamFolder) -> LiveTable:
 def count_daily_entries(
     entries: DataFrame, samples: DataFrame, subjects: DataFrame, folder: StreamFolder
 ) -> LiveTable:
-    """Keep ``daily_entries`` current, per UTC date of entry and project as stored at the start.
+    """Keep ``daily_entries`` current, per UTC date of entry and project.
 
     A stream cannot count distinct values directly. So each entry also states the fact "this sample
-    was entered on this day", under a null entry id, and one deduplication serves both counts.
+    was entered on this day", under a null entry id, and each batch adds the facts that are new.
     """
-    projects = samples.join(subjects, "subject_id").select("sample_id", "project_id")
     entered, received = F.unix_micros("entered_at"), F.unix_micros("received_at")
-    days = (entered - F.pmod(entered, 24 * _HOUR_MICROS)) / (24 * _HOUR_MICROS)
+    day = F.rint((entered - F.pmod(entered, _DAY_MICROS)) / _DAY_MICROS).cast("int")
+    late = received - entered > LATE_AFTER // timedelta(microseconds=1)
     facts = entries.select(
-        F.date_from_unix_date(F.rint(days).cast("int")).alias("entry_date"),
+        F.date_from_unix_date(day).alias("entry_date"),
         "sample_id",
-        F.explode(F.array("entry_id", F.lit(None))).alias("entry_id"),
-        "retracted",
-        (received - entered > LATE_AFTER_HOURS * _HOUR_MICROS).alias("late"),
-    ).dropDuplicates(["entry_date", "sample_id", "entry_id"])
-    keys, is_entry = ["entry_date", "project_id"], F.isnotnull("entry_id")
-    daily = (
-        facts.join(lookup(projects), "sample_id", "left")
-        .groupBy(keys)
-        .agg(
-            F.count_if(is_entry).alias("entries"),
-            F.count_if(is_entry & F.col("retracted")).alias("retractions"),
-            F.count_if(is_entry & F.col("late")).alias("late_entries"),
-            F.count_if(~is_entry & F.isnotnull("sample_id")).alias("samples"),
-        )
+        F.inline(F.array(F.struct("entry_id", "retracted", late.alias("late")), F.lit(None))),
     )
-    return folder.upsert("daily_entries", daily, keys)
+    counts = {
+        "entries": F.count("entry_id"),
+        "retractions": F.count_if("retracted"),
+        "late_entries": F.count_if("late"),
+        "samples": F.count_if(F.isnull("entry_id") & F.isnotnull("sample_id")),
+    }
+
+    def increments(new_facts: DataFrame) -> DataFrame:
+        """Counts are summed before each join, so neither join sees a hot sample or subject."""
+        per_sample = new_facts.groupBy("entry_date", "sample_id").agg(
+            *(count.alias(name) for name, count in counts.items())
+        )
+        return (
+            per_sample.join(samples.select("sample_id", "subject_id"), "sample_id", "left")
+            .groupBy("entry_date", "subject_id")
+            .agg(*(F.sum(name).alias(name) for name in counts))
+            .join(subjects.select("subject_id", "project_id"), "subject_id", "left")
+        )
+
+    return folder.accumulate(DAILY_ENTRIES, first_arrivals(facts), increments)

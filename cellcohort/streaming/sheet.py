@@ -18,13 +18,14 @@ from cellcohort.operators.summaries import arm_moments
 from cellcohort.schemas import FREQUENCIES, POPULATIONS, STORE_NAMES, SUBJECT_DETAILS
 from cellcohort.sources.filesystem import SharedPath
 from cellcohort.sources.store import Store
+from cellcohort.streaming.dedupe import first_arrivals
 from cellcohort.streaming.sinks import LiveTable, StreamFolder
 from cellcohort.workspace import materialize, parameter_table
 
 
 def append_frequencies(sheet: DataFrame, folder: StreamFolder) -> LiveTable:
     """Append the five ``frequencies`` of each identified row, the first time it arrives."""
-    new_rows = sheet.dropna(subset="sample").dropDuplicates()
+    new_rows = first_arrivals(sheet.dropna(subset="sample"))
     return folder.append(FREQUENCIES.name, wide_frequencies(new_rows))
 
 
@@ -32,7 +33,7 @@ def monitor_response(sheet: DataFrame, folder: StreamFolder) -> LiveTable:
     """Keep Welch's test current in ``response_monitor``, per condition, treatment and population."""
     keys = ["condition", "treatment", "population"]
     cohort = BLOOD.labelled().with_known("sample", "condition", "treatment")
-    new_rows = sheet.where(cohort.predicate()).dropDuplicates()
+    new_rows = first_arrivals(sheet.where(cohort.predicate()))
     values = wide_frequencies(new_rows, carry=["condition", "treatment", "response"])
     tests = with_welch_test(arm_moments(values.dropna(subset="percentage"), keys))
     result = tests.select(*keys, "n_yes", "n_no", "mean_yes", "mean_no", "p_value")
@@ -44,7 +45,7 @@ def track_baseline(sheet: DataFrame, folder: StreamFolder, trial: Trial = TRIAL)
     subjects per sex."""
     members = sheet.where(trial.baseline.with_known("sample", "subject").predicate())
     ids = {name: F.col(name) for name in ("sample_id", "subject_id")}
-    first_sightings = per_measure(members.withColumnsRenamed(STORE_NAMES), **ids).dropDuplicates()
+    first_sightings = first_arrivals(per_measure(members.withColumnsRenamed(STORE_NAMES), **ids))
     keys = ["measure", "group_value"]
     counts = first_sightings.groupBy(keys).agg(F.count("*").alias("n"))
     return folder.upsert("baseline_breakdown", counts, keys)
@@ -96,6 +97,6 @@ def score_arrivals(
             return LiveTable([], lambda: no_scores)
         model_file.publish_text(trained.to_json())
     model = LogisticModel.from_json(model_file.read_text())
-    new_rows = sheet.where(trial.treated.with_known("sample").predicate()).dropDuplicates()
+    new_rows = first_arrivals(sheet.where(trial.treated.with_known("sample").predicate()))
     features = as_percentages(new_rows).dropna(subset=list(POPULATIONS))
     return folder.append("scores", features.select("sample", probability(model).alias("probability")))

@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellcohort.schemas import Table
+from cellcohort.schemas import INTEGER, Table
 from cellcohort.sources.versioned import DELETED, VersionedTables
 
 
@@ -62,11 +63,40 @@ class StreamFolder:
 
         A batch that runs again yields the same rows, so it does no harm.
         """
-        spark = rows.sparkSession
         table = Table(name, rows.drop(DELETED).schema, tuple(key))
 
-        def merge(changes: DataFrame, batch_id: int) -> None:
-            VersionedTables(spark, self.root).upsert({table: changes})
+        def merge(tables: VersionedTables, changes: DataFrame, batch_id: int) -> None:
+            tables.upsert({table: changes})
 
-        query = self.start(name, rows.writeStream.outputMode("update").foreachBatch(merge))
-        return LiveTable([query], lambda: VersionedTables(spark, self.root).read(table))
+        return self._maintain(table, rows, "update", merge)
+
+    def accumulate(
+        self, table: Table, rows: DataFrame, increments: Callable[[DataFrame], DataFrame]
+    ) -> LiveTable:
+        """Add the ``increments`` of each batch of new rows to a small table of running sums.
+
+        The table records the last batch that it includes, so a batch that runs again adds nothing.
+        """
+        stamped = Table.of(table.name, table.key, **table.types, batch=INTEGER)
+        sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
+
+        def add(tables: VersionedTables, new_rows: DataFrame, batch_id: int) -> None:
+            so_far = tables.read(stamped)
+            if so_far.where(F.col("batch") >= batch_id).isEmpty():
+                both = so_far.drop("batch").union(increments(new_rows).select(table.columns))
+                totals = both.groupBy(*table.key).agg(*sums, F.lit(batch_id).cast(INTEGER))
+                tables.replace({stamped: totals.toDF(*stamped.columns)})
+            else:
+                # The stream's state advances only if the whole batch is read.
+                new_rows.write.format("noop").mode("append").save()
+
+        return self._maintain(table, rows, "append", add)
+
+    def _maintain(self, table: Table, rows: DataFrame, mode: str, write: Callable) -> LiveTable:
+        def tables() -> VersionedTables:
+            return VersionedTables(rows.sparkSession, self.root)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(
+            lambda batch, batch_id: write(tables(), batch, batch_id)
+        )
+        return LiveTable([self.start(table.name, writer)], lambda: tables().read(table))

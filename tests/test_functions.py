@@ -60,7 +60,9 @@ def test_integers_are_parsed_strictly(spark):
 def test_normal_quantile_has_double_precision(spark):
     levels = [1e-300, 1e-20, 1e-12, 1e-5, 0.074, 0.076, 0.3, 0.5, 0.9, 0.99, 1 - 1e-13]
     expected = [brute_force.NORMAL.inv_cdf(level) for level in levels]
-    assert evaluate(spark, probability.normal_quantile, levels) == pytest.approx(expected, rel=1e-14)
+    rows = spark.createDataFrame(pa.table({"level": levels}))
+    found = probability.with_normal_quantile(rows, F.col("level"), "z").collect()
+    assert [row.z for row in found] == pytest.approx(expected, rel=1e-14)
 
 
 def test_normal_tail_keeps_its_precision_far_out(spark):

@@ -17,7 +17,7 @@ from cellcohort.schemas import (
     SUBJECT_QUARANTINE,
     UPLOAD_LINES,
 )
-from cellcohort.sources.csv_files import read_csv, write_csv
+from cellcohort.sources.csv_files import read_csv, read_frequencies_csv, write_csv
 from cellcohort.sources.store import STORE_TABLES, Store
 from cellcohort.sources.tables import read_sheet, read_table
 from cellcohort.sources.versioned import VersionedTables
@@ -130,8 +130,9 @@ def test_corrected_frequencies_equal_a_full_recomputation(spark, awkward, tmp_pa
 
 @pytest.fixture(scope="module")
 def saved(spark, built_studies, tmp_path_factory):
-    sheet = read_sheet(spark, built_studies["awkward"])
-    return frequencies.save_sheet_frequencies(sheet, str(tmp_path_factory.mktemp("saved")))
+    folder = tmp_path_factory.mktemp("saved")
+    frequencies.save_sheet_frequencies(read_sheet(spark, built_studies["awkward"]), str(folder))
+    return read_frequencies_csv(spark, str(folder / "frequencies"))
 
 
 @pytest.mark.parametrize(
