@@ -10,10 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.functions.numbers import add_all, zero_below
+from cellcohort.functions.numbers import zero_below
 from cellcohort.models import newton
 from cellcohort.models.newton import advance
-from cellcohort.models.scaling import scaling_moments
+from cellcohort.models.scaling import scaling_moments, z_scores
 from cellcohort.schemas import POPULATIONS
 from cellcohort.workspace import lookup
 
@@ -39,12 +39,8 @@ def fit_per_group(
         .where(F.least("positives", "negatives") > 0)
         .withColumn("search", F.struct(*origin))
     )
-    scaled = {
-        name: (F.col(name) - F.col("means")[index]) / F.col("deviations")[index]
-        for index, name in enumerate(features)
-    }
-    weights = {name: F.col("search.trial")[at] for at, name in enumerate(["intercept", *features])}
-    margin = weights["intercept"] + add_all(F.col(name) * weights[name] for name in features)
+    scaled = z_scores(features, F.col("means"), F.col("deviations"))
+    trial = F.col("search.trial")
     sums = newton.objective_sums(features)
 
     @F.pandas_udf(models.schema["search"].dataType)
@@ -54,10 +50,13 @@ def fit_per_group(
     for _ in range(newton.MAX_PASSES):
         unfinished = models.where(~F.col("search.done"))
         if unfinished.isEmpty():
-            fitted = [zero_below(w, NEGLIGIBLE_COEFFICIENT).alias(n) for n, w in weights.items()]
+            fitted = [
+                zero_below(trial[at], NEGLIGIBLE_COEFFICIENT).alias(name)
+                for at, name in enumerate(["intercept", *features])
+            ]
             return models.select(*keys, "positives", "negatives", *fitted)
         advanced = (
-            newton.with_margin(rows.join(unfinished, keys).withColumns(scaled), margin)
+            newton.with_margin(rows.join(unfinished, keys).withColumns(scaled), features, trial)
             .groupBy(keys)
             .agg(sums.alias("sums"))
             .join(unfinished, keys)

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcohort.functions.numbers import add_all
+
 MAX_PASSES = 100
 # Convergence is quadratic: after a step this small, the error left is about its square.
 LAST_STEP = 1e-5
@@ -26,8 +28,9 @@ def start(features: Sequence[str]) -> dict:
     return {"trial": origin, "best": origin, "best_loss": np.inf, "done": False}
 
 
-def with_margin(rows: DataFrame, margin: Column) -> DataFrame:
-    """Add what :func:`objective_sums` needs to know about each row under the trial weights."""
+def with_margin(rows: DataFrame, features: Sequence[str], trial: Column) -> DataFrame:
+    """Add what :func:`objective_sums` needs to know about each row under the ``trial`` weights."""
+    margin = trial[0] + add_all(F.col(name) * trial[at] for at, name in enumerate(features, 1))
     return rows.withColumn("margin", margin).withColumn("chance", sigmoid(F.col("margin")))
 
 

@@ -26,6 +26,13 @@ def scaling_moments(features: Sequence[str]) -> list[Column]:
     ]
 
 
+def z_scores(
+    features: Sequence[str], means: Column | Sequence[float], deviations: Column | Sequence[float]
+) -> dict[str, Column]:
+    """Each feature standardised by its entry in two lists or array columns."""
+    return {name: (F.col(name) - means[at]) / deviations[at] for at, name in enumerate(features)}
+
+
 @dataclass(frozen=True)
 class Scaler:
     features: Sequence[str]
@@ -39,8 +46,7 @@ class Scaler:
         return cls(list(features), *rows.agg(F.count("*"), *scaling_moments(features)).first())
 
     def columns(self) -> list[Column]:
-        scaling = zip(self.features, self.means, self.deviations)
-        return [(F.col(name) - mean) / deviation for name, mean, deviation in scaling]
+        return list(z_scores(self.features, self.means, self.deviations).values())
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(dict(zip(self.features, self.columns())))
+        return rows.withColumns(z_scores(self.features, self.means, self.deviations))

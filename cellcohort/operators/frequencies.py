@@ -16,11 +16,16 @@ from cellcohort.workspace import lookup, materialize
 METADATA = ("condition", "treatment", "sample_type", "response")
 
 
+def with_total(wide: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """Add ``total_count``: the sum of the row's counts, skipping nulls."""
+    return wide.withColumn("total_count", row_total(populations))
+
+
 def wide_frequencies(
     sheet: DataFrame, carry: Sequence[str] = (), populations: Sequence[str] = POPULATIONS
 ) -> DataFrame:
     """The frequency table of wide rows, followed by the ``carry`` columns. It needs no shuffle."""
-    totalled = sheet.withColumn("total_count", row_total(populations))
+    totalled = with_total(sheet, populations)
     return (
         to_long(totalled, ["sample", "total_count", *carry], "count", populations)
         .withColumn("percentage", percentage("count", "total_count"))
@@ -70,8 +75,7 @@ def frequencies_with_metadata(sheet: DataFrame, metadata: Sequence[str] = METADA
 def as_percentages(wide: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """Replace the count columns by their percentages of the row's total."""
     shares = {name: percentage(name, "total_count") for name in populations}
-    totalled = wide.withColumn("total_count", row_total(populations))
-    return totalled.withColumns(shares).drop("total_count")
+    return with_total(wide, populations).withColumns(shares).drop("total_count")
 
 
 def cohort_percentages(

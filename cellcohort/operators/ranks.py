@@ -71,22 +71,32 @@ def slice_offsets(sliced: DataFrame, keys: Sequence[str], **amounts: Column) ->
     return sliced.groupBy(*keys, SLICE).agg(*sums).withColumns(offsets)
 
 
+def windowed_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add each amount's sum up to and including the row, and its ``_total``, in small groups."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(amount).over(so_far).alias(name) for name, amount in amounts.items()),
+        *(F.sum(amount).over(whole).alias(f"{name}_total") for name, amount in amounts.items()),
+    )
+
+
 def running_totals(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
-    """Add each amount's sum over the group up to and including the row, and its ``_total``.
+    """:func:`windowed_totals` for groups of any size, ordered by slice and then by ``order``.
 
-    Rows are ordered by slice, then by ``order``. The offsets join on the window's own partitioning,
-    so the rows are shuffled once.
+    The offsets join on the window's own partitioning, so the rows are shuffled once.
     """
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    place = [*keys, SLICE]
     return (
-        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(slice_offsets(sliced, keys, **amounts), [*keys, SLICE])
+        windowed_totals(sliced, place, order, **amounts)
+        .select(*sliced.columns, *amounts)
+        .join(slice_offsets(sliced, keys, **amounts), place)
         .select(
             *sliced.columns,
             *((F.col(name) + F.col(f"{name}_before")).alias(name) for name in amounts),

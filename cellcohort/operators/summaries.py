@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.numbers import percentage, round_half_even
 from cellcohort.operators.cohorts import NON_RESPONDER, RESPONDER
-from cellcohort.operators.quantiles import quantiles
+from cellcohort.operators.quantiles import quantile_rows
 from cellcohort.schemas import INTEGER, POPULATIONS
 from cellcohort.workspace import parameter_table
 
@@ -23,7 +23,8 @@ def describe(values: DataFrame, keys: Sequence[str], value: str = "percentage")
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    medians = quantiles(values, keys, {"median": 0.5}, value)
+    midpoint = (F.col("lower") + F.col("upper")) / 2
+    medians = quantile_rows(values, keys, [0.5], value).withColumn("median", midpoint)
     rounded = [
         round_half_even(F.col(name), 3).alias(name)
         for name in ("mean", "std", "median", "min", "max")

@@ -42,8 +42,9 @@ def analyse_response(
         save_effect_sizes(values, outputs)
 
     def draw_shapes() -> None:
-        outputs.parquet("histogram", distributions.histogram(values, POOLED))
-        outputs.parquet("density", distributions.kernel_density(values, POOLED))
+        bins = outputs.parquet("histogram", distributions.histogram(values, POOLED))
+        curves = distributions.kernel_density(values, POOLED)
+        outputs.parquet("density", distributions.over_histogram(curves, bins, POOLED))
 
     def draw_boxes() -> None:
         fenced = distributions.with_fences(values, BY_RESPONSE)

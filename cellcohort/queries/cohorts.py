@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.operators import enrolment
-from cellcohort.operators.cohorts import TRIAL, Trial
+from cellcohort.operators.cohorts import TRIAL, Cohort, Trial
+from cellcohort.operators.integrity import undisputed_samples
+from cellcohort.operators.reshape import described_counts
 from cellcohort.operators.sketches import approximate_cohort_sizes
 from cellcohort.plans.dashboard import refresh_dashboard
 from cellcohort.schemas import COHORT_DEFINITIONS
@@ -26,6 +28,16 @@ def _store_and_definitions(spark: SparkSession, data_dir: str) -> tuple[Store, D
     return Store.open(spark, data_dir), read_table(spark, data_dir, COHORT_DEFINITIONS)
 
 
+def cohort_filter(spark: SparkSession, data_dir: str, cohort: Cohort = TRIAL.analysis) -> DataFrame:
+    """The undisputed sheet rows of a cohort: exactly what its analyses are based on."""
+    return undisputed_samples(read_sheet(spark, data_dir), cohort)
+
+
+def cohort_counts(spark: SparkSession, data_dir: str, cohort: Cohort = TRIAL.baseline) -> DataFrame:
+    """A cohort's stored counts, with their samples' and subjects' details."""
+    return described_counts(Store.open(spark, data_dir)).where(cohort.predicate())
+
+
 def baseline_cohort(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """The trial's stored samples from the start of treatment, with their subjects' details."""
     return enrolment.cohort_samples(Store.open(spark, data_dir), trial.baseline)

@@ -2,8 +2,10 @@
 
 from cellcohort.operators.cohorts import CRITERIA
 from cellcohort.queries.shared_sql import (
+    ANALYSIS,
     BASELINE,
     SELECTABLE,
+    UNDISPUTED,
     box_figures,
     cohort_values,
     fenced_values,
@@ -31,6 +33,10 @@ _MEAN_B_CELLS = f"""(
     SELECT avg(cell_count) FROM {_BASELINE_COUNTS}
     AND sex = 'M' AND response = 'yes' AND population = 'b_cell')"""
 
+ANALYSIS_ROWS = f"SELECT * FROM {UNDISPUTED} WHERE {ANALYSIS}"
+
+BASELINE_COUNTS = f"SELECT * FROM {_BASELINE_COUNTS}"
+
 BASELINE_SAMPLES = f"""
     SELECT sample_id, subject_id, project_id, response, sex
     FROM samples JOIN subjects USING (subject_id) WHERE {BASELINE}"""

@@ -34,6 +34,13 @@ def kernel_density(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) ->
     return distributions.kernel_density(_analysis_values(spark, data_dir, trial), POOLED)
 
 
+def histogram_overlay(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """The density curves scaled to samples per bin, as they are drawn over the histograms."""
+    values = _analysis_values(spark, data_dir, trial)
+    curves = distributions.kernel_density(values, POOLED)
+    return distributions.over_histogram(curves, distributions.histogram(values, POOLED), POOLED)
+
+
 def normal_qq(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """Each population's ordered frequencies against normal quantiles, with the fitted line."""
     return distributions.normal_qq(_ordered_values(spark, data_dir, trial), POOLED)

@@ -49,6 +49,12 @@ DENSITY_CURVES = f"""
            AS density
     FROM grid JOIN {_VALUES} USING (population) GROUP BY population, point, x, bandwidth"""
 
+HISTOGRAM_OVERLAYS = f"""
+    SELECT curves.*, density * area AS samples_per_bin
+    FROM ({DENSITY_CURVES}) curves
+    JOIN (SELECT population, sum(samples * (bin_high - bin_low)) AS area
+          FROM ({HISTOGRAMS}) GROUP BY population) USING (population)"""
+
 BOXES = box_figures(_FENCED, "population, response")
 
 OUTLIERS = f"""

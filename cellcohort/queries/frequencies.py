@@ -11,6 +11,16 @@ from cellcohort.sources.versioned import VersionedTables
 from cellcohort.workspace import scratch_dir
 
 
+def sample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of cells counted on each sheet row."""
+    return frequencies.with_total(read_sheet(spark, data_dir)).select("sample", "total_count")
+
+
+def distinct_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sample's condition, treatment, sample type and response."""
+    return frequencies.sample_metadata(read_sheet(spark, data_dir))
+
+
 def sheet_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five frequencies for every sheet row, unsorted and unsaved."""
     return frequencies.wide_frequencies(read_sheet(spark, data_dir))

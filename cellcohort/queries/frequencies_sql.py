@@ -1,6 +1,19 @@
 """The results of :mod:`.frequencies` in DuckDB SQL."""
 
-from cellcohort.queries.shared_sql import TIME, WINNING_ENTRIES, long_frequencies, wide_frequencies
+from cellcohort.queries.shared_sql import (
+    FIVE,
+    TIME,
+    WINNING_ENTRIES,
+    long_frequencies,
+    wide_frequencies,
+)
+
+SAMPLE_TOTALS = f"""
+    SELECT sample, coalesce(list_sum([{FIVE}]), 0)::BIGINT AS total_count FROM sample_sheet"""
+
+SAMPLE_METADATA = """
+    SELECT DISTINCT sample, condition, treatment, sample_type, response
+    FROM sample_sheet WHERE sample IS NOT NULL"""
 
 SHEET_FREQUENCIES = f"""
     SELECT sample, total_count, population, count, percentage
@@ -13,9 +26,7 @@ FIRST_FREQUENCIES = f"""
     FROM ({SHEET_FREQUENCIES}) QUALIFY position <= 10"""
 
 FREQUENCIES_WITH_METADATA = f"""
-    SELECT * FROM ({SHEET_FREQUENCIES})
-    JOIN (SELECT DISTINCT sample, condition, treatment, sample_type, response FROM sample_sheet)
-    USING ("sample")"""
+    SELECT * FROM ({SHEET_FREQUENCIES}) JOIN ({SAMPLE_METADATA}) USING ("sample")"""
 
 CORRECTED_COUNTS = f"""
     SELECT sample_id, population, cell_count, entry_id FROM {WINNING_ENTRIES} WHERE NOT retracted

@@ -25,6 +25,12 @@ def feature_matrix(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) ->
     return matrix.select("sample", *features.CLINICAL_FEATURES, "response", "label")
 
 
+def train_test_split(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """The logistic model's features and labels, with each sample's side of the 80/20 split."""
+    samples = prediction.logistic_samples(read_sheet(spark, data_dir), trial=trial)
+    return features.with_split(samples)
+
+
 def stratified_folds(
     spark: SparkSession, data_dir: str, trial: Trial = TRIAL, seed: int = features.FOLD_SEED
 ) -> DataFrame:

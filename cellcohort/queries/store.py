@@ -68,8 +68,9 @@ def merge_sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _working_copy(spark, data_dir, SAMPLES, CELL_COUNTS)
     before = tables.read(CELL_COUNTS)
     loading.merge_samples(read_sheet(spark, data_dir), tables)
-    described = tables.read(CELL_COUNTS).join(tables.read(SAMPLES), "sample_id", "left")
-    return with_outcome(described, before, CELL_COUNTS)
+    counts = with_outcome(tables.read(CELL_COUNTS), before, CELL_COUNTS)
+    described = counts.join(tables.read(SAMPLES), "sample_id", "left")
+    return described.select(*CELL_COUNTS.types | SAMPLES.types, "outcome")
 
 
 def partition_store_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
