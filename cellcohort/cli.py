@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.enrolment import baseline_report
 from cellcohort.operators.uploads import file_report
-from cellcohort.plans import dashboard, exports, frequencies, loading, prediction, response, structure
+from cellcohort.plans import (
+    dashboard,
+    exports,
+    frequencies,
+    loading,
+    prediction,
+    response,
+    structure,
+)
 from cellcohort.plans.study import Study
 from cellcohort.queries import catalog
 from cellcohort.schemas import COUNT_ENTRIES, FREQUENCIES, SAMPLE_SHEET
@@ -26,7 +34,7 @@ from cellcohort.streaming import entries, sheet, uploads
 from cellcohort.streaming.sinks import StreamFolder
 
 OPTIONS = {
-    "sheet": {"required": True, "help": "the wide lab export: a headed CSV file, folder or pattern"},
+    "sheet": {"required": True, "help": "the lab export: a headed CSV file, folder or pattern"},
     "frequencies": {"help": "a saved CSV frequency table to take the percentages from"},
     "store": {"required": True, "help": "the store's folder"},
     "inbox": {"required": True, "help": "the folder of uploaded CSV files"},
@@ -36,9 +44,11 @@ OPTIONS = {
     "name": {"required": True, "choices": sorted(catalog()), "metavar": "QUERY"},
     "statement": {"required": True, "help": "SQL over {subjects}, {samples} and {cell_counts}"},
     "out": {"required": True, "help": "the folder to write to"},
-    "strict": {"action": "store_true", "help": "fail on a disputed key instead of setting it aside"},
+    "strict": {"action": "store_true", "help": "fail on a disputed key; don't set it aside"},
     "every": {"help": "keep running and look for input this often, e.g. '1 minute'"},
-    **{name: {"default": value, "help": f"default: {value}"} for name, value in vars(TRIAL).items()},
+    "condition": {"default": TRIAL.condition, "help": "default: %(default)s"},
+    "treatment": {"default": TRIAL.treatment, "help": "default: %(default)s"},
+    "sample_type": {"default": TRIAL.sample_type, "help": "default: %(default)s"},
 }
 TRIAL_OPTIONS = tuple(vars(TRIAL))
 ANALYSIS_OPTIONS = ("sheet", "frequencies", "out", *TRIAL_OPTIONS)
@@ -141,7 +151,7 @@ def save_frequencies(given: Given) -> None:
 def correct_frequencies(given: Given) -> None:
     """Apply the entry log to the store's frequency table, which the first run computes."""
     tables = VersionedTables(given.spark, given.options.out)
-    if FREQUENCIES not in tables:
+    if FREQUENCIES.name not in tables:
         frequencies.save_stored_frequencies(given.store().cell_counts, tables)
     log = given.spark.read.schema(COUNT_ENTRIES.schema).parquet(given.options.entries)
     frequencies.apply_corrections(log, tables)
@@ -247,7 +257,8 @@ def watch_conflicts(given: Given) -> None:
 @command("arrivals", "store", "out", "every", *TRIAL_OPTIONS)
 def watch_scores(given: Given) -> None:
     """Score arriving samples with a logistic model trained on the store."""
-    sheet.score_arrivals(given.arrivals(), given.store(), given.stream_folder(), given.trial()).wait()
+    folder = given.stream_folder()
+    sheet.score_arrivals(given.arrivals(), given.store(), folder, given.trial()).wait()
 
 
 @command("entries", "store", "out", "every")
@@ -275,7 +286,8 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, options in COMMANDS.items():
         summary = inspect.getdoc(run)
-        sub = subcommands.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        name = run.__name__.replace("_", "-")
+        sub = subcommands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         for option in options:
             sub.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])

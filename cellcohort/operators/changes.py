@@ -10,7 +10,7 @@ from cellcohort.sources.versioned import DELETED
 
 def with_outcome(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Add ``outcome``: whether each row is ``inserted``, ``updated`` or ``unchanged``."""
-    values = F.struct(*(column for column in table.columns if column not in table.key))
+    values = F.struct(*table.values)
     outcome = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before") == values, "unchanged")

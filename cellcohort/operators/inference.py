@@ -70,7 +70,7 @@ def levene_test(
     arm = [*keys, "response"]
     values = values.where(F.col("response").isin(*ARMS)).dropna(subset=value)
     x, lower, upper = map(F.col, (value, "lower", "upper"))
-    # Measured from the two middle values, so that those two are exactly equally far from the median.
+    # Measured from the two middle values, so that both are exactly equally far from the median.
     distance = F.greatest(lower - x, x - upper) + (upper - lower) / 2
     medians = lookup(quantile_rows(values, arm, [0.5], value))
     distances = values.join(medians, arm).withColumn("distance", distance)

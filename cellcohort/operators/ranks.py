@@ -54,7 +54,8 @@ def slice_through_ties(rows: DataFrame, value: str, row_id: Column) -> DataFrame
         F.lit(list(crowded)).cast("array<double>"), F.lit(list(crowded.values())).cast("array<int>")
     )
     # A cut is the least value of its range, so its shares come before the range's other rows.
-    share = F.coalesce(F.pmod(F.xxhash64(row_id), F.try_element_at(shares, value)), F.lit(len(cuts)))
+    dealt = F.pmod(F.xxhash64(row_id), F.try_element_at(shares, value))
+    share = F.coalesce(dealt, F.lit(len(cuts)))
     sliced = _between_cuts(rows, value, cuts)
     return sliced.withColumn(SLICE, F.col(SLICE) * (len(cuts) + 1) + share)
 
@@ -119,7 +120,8 @@ def least_from_here(
     later_slices = (
         Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     )
-    beyond = sliced.groupBy(*keys, SLICE).agg(F.min(F.min(value)).over(later_slices).alias("beyond"))
+    least_later = F.min(F.min(value)).over(later_slices)
+    beyond = sliced.groupBy(*keys, SLICE).agg(least_later.alias("beyond"))
     return (
         sliced.withColumn(name, F.min(value).over(later_rows))
         .join(beyond, [*keys, SLICE])

@@ -9,12 +9,13 @@ from cellcohort.operators.frequencies import written_cohort_values
 from cellcohort.operators.quantiles import hazen
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.sources.store import Store
-from cellcohort.workspace import concurrently
+from cellcohort.workspace import concurrently, scratch_scope
 
 SELECTION = ("condition", "treatment")
 SELECTABLE = BLOOD.with_known(*SELECTION, "response")
 
 
+@scratch_scope()
 def refresh_dashboard(
     sheet: DataFrame,
     store: Store,

@@ -32,9 +32,11 @@ def partition_by_project(store: Store, output_dir: str) -> Store:
 
     def write(table: Table, rows: DataFrame) -> None:
         named = rows.withColumn("project_id", _folder_name(F.col("project_id")))
-        writer = named.hint("rebalance", "project_id").write.partitionBy("project_id")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite")
-        writer.parquet(f"{output_dir}/{table.name}")
+        (
+            named.hint("rebalance", "project_id")
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(f"{output_dir}/{table.name}", mode="overwrite", partitionBy="project_id")
+        )
 
     concurrently(spark, *(partial(write, *pair) for pair in with_projects(store).tables().items()))
     return open_partitioned(spark, output_dir)
@@ -44,7 +46,7 @@ def open_partitioned(spark: SparkSession, folder: str, project: str | None = Non
     """Read what :func:`partition_by_project` wrote: all of it, or only one project's files."""
 
     def read(table: Table) -> DataFrame:
-        schema = Table.of(table.name, **table.types | {"project_id": TEXT}).schema
+        schema = table.with_columns(project_id=TEXT).schema
         rows = spark.read.schema(schema).parquet(f"{folder}/{table.name}")
         if project is not None:
             rows = rows.where(F.col("project_id") == _folder_name(F.lit(project)))

@@ -20,8 +20,9 @@ from cellcohort.operators.features import (
     with_split,
 )
 from cellcohort.operators.metrics import classification_report, probability_metrics
+from cellcohort.schemas import POPULATIONS
 from cellcohort.sources.outputs import OutputFolder
-from cellcohort.workspace import concurrently, materialize, parameter_table
+from cellcohort.workspace import concurrently, materialize, parameter_table, scratch_scope
 
 
 def _with_prediction(scored: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def hold_out_logistic(samples: DataFrame) -> tuple[logistic.LogisticModel | None
     """Train on four fifths of the samples; return the model and every sample's prediction."""
     rows = materialize(with_split(samples))
     model = logistic.fit_logistic(rows.where(F.col("split") == "train"))
-    scored = rows.select("sample", "split", "label", logistic.probability(model).alias("probability"))
+    scored = rows.select("sample", "split", "label", logistic.probability(model))
     return model, _with_prediction(scored)
 
 
@@ -56,6 +57,7 @@ def held_out(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("split") == "test")
 
 
+@scratch_scope()
 def run_logistic(
     sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
 ) -> OutputFolder:
@@ -65,15 +67,17 @@ def run_logistic(
     model, predictions = hold_out_logistic(logistic_samples(sheet, saved, trial))
     outputs = OutputFolder(output_dir)
     test = held_out(outputs.parquet("predictions", predictions))
+    coefficients = logistic.coefficient_table(spark, model)
     concurrently(
         spark,
         lambda: outputs.report("metrics", probability_metrics(test)),
         lambda: outputs.report("classification_report", classification_report(test), "line"),
-        lambda: outputs.report("coefficients", logistic.coefficient_table(spark, model), "position"),
+        lambda: outputs.report("coefficients", coefficients, "position"),
     )
     return outputs
 
 
+@scratch_scope()
 def run_forest(
     sheet: DataFrame,
     output_dir: str,
@@ -90,7 +94,8 @@ def run_forest(
     data = TrainingSet.of(materialize(with_folds(forest_samples(sheet, saved, trial))))
     search = cross_validate(data, grid)
     refitted = fit_forest(data, search.best) if search.best else None
-    sizes = parameter_table(spark, [data.training_sizes().tolist()], "negatives long, positives long")
+    class_sizes = [data.training_sizes().tolist()]
+    sizes = parameter_table(spark, class_sizes, "negatives bigint, positives bigint")
     outputs = OutputFolder(output_dir)
     outputs.report("cohort", sizes)
     outputs.report("candidates", search.candidate_table(spark))
@@ -138,6 +143,7 @@ def compare_models(
     return outputs
 
 
+@scratch_scope()
 def validate_by_subject(
     sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
 ) -> OutputFolder:
@@ -149,7 +155,7 @@ def validate_by_subject(
     samples = materialize(complete_features(sheet, cohort, "subject", "label", saved=saved))
     scored = logistic.out_of_fold_probabilities(materialize(with_group_folds(samples, "subject")))
     outputs = OutputFolder(output_dir)
-    outputs.parquet("predictions", scored.select("sample", "subject", "label", "fold", "probability"))
+    outputs.parquet("predictions", scored.drop(*POPULATIONS))
     outputs.report("metrics", probability_metrics(outputs["predictions"], ["fold"]), "fold")
     return outputs
 
@@ -160,7 +166,7 @@ def score_unassessed(
     trial: Trial = TRIAL,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """The forest's prediction for each sample without a response; none if training lacks a class."""
+    """The forest's prediction for each sample without a response; none if a class is absent."""
     carry = ("subject", "response", "label")
     samples = materialize(
         complete_features(sheet, trial.sampled, *carry, features=CLINICAL_FEATURES, saved=saved)

@@ -7,7 +7,7 @@ from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.frequencies import written_cohort_values
 from cellcohort.operators.summaries import for_every_population
 from cellcohort.sources.outputs import OutputFolder
-from cellcohort.workspace import concurrently, materialize
+from cellcohort.workspace import concurrently, materialize, scratch_scope
 
 POOLED = ("population",)
 BY_RESPONSE = ("population", "response")
@@ -25,6 +25,7 @@ def save_effect_sizes(values: DataFrame, outputs: OutputFolder) -> DataFrame:
     return outputs.report("effect_sizes", summaries.effect_size_report(values), *POOLED)
 
 
+@scratch_scope()
 def analyse_response(
     sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
 ) -> OutputFolder:

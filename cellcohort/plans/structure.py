@@ -7,7 +7,7 @@ from cellcohort.models.subtypes import SUBTYPES, Subtypes
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.features import complete_features
 from cellcohort.sources.outputs import OutputFolder
-from cellcohort.workspace import concurrently, materialize
+from cellcohort.workspace import concurrently, materialize, scratch_scope
 
 
 def analysis_samples(
@@ -17,10 +17,11 @@ def analysis_samples(
     return materialize(complete_features(sheet, trial.analysis, "response", saved=saved))
 
 
+@scratch_scope()
 def run_pca(
     sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
 ) -> OutputFolder:
-    """Write the samples' ``scores`` on two principal components and the components' ``variance``."""
+    """Write the samples' ``scores`` on two principal components, and the explained ``variance``."""
     samples = analysis_samples(sheet, saved, trial)
     components = PrincipalComponents.fit(samples)
     outputs = OutputFolder(output_dir)
@@ -29,6 +30,7 @@ def run_pca(
     return outputs
 
 
+@scratch_scope()
 def run_subtypes(
     sheet: DataFrame,
     output_dir: str,

@@ -30,7 +30,7 @@ def rounded(value: str, decimals: int) -> str:
 
 
 def wide_frequencies(rows: str) -> str:
-    """Five rows per wide row, with ``total_count``, ``population``, ``count`` and ``percentage``."""
+    """Five rows per wide row, with the columns of the frequency table added."""
     return f"""(
         SELECT *, count::DOUBLE / nullif(total_count, 0) * 100 AS percentage
         FROM (SELECT *, coalesce(list_sum([{FIVE}]), 0)::BIGINT AS total_count,

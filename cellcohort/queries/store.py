@@ -75,7 +75,8 @@ def merge_sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_store_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's rows and cells, measured after rewriting the store partitioned by project."""
-    store = exports.partition_by_project(Store.open(spark, data_dir), scratch_dir(spark, "projects"))
+    output_dir = scratch_dir(spark, "projects")
+    store = exports.partition_by_project(Store.open(spark, data_dir), output_dir)
     rows = (
         store.subjects.select("project_id", F.lit(1).alias("subject_rows"))
         .unionByName(store.samples.select("project_id", F.lit(1).alias("sample_rows")), True)

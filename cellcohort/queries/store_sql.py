@@ -107,10 +107,13 @@ ROWS_PER_PROJECT = """
           SELECT project_id, 'sample', NULL FROM samples LEFT JOIN subjects USING (subject_id)
           UNION ALL
           SELECT project_id, 'count', cell_count
-          FROM cell_counts LEFT JOIN samples USING (sample_id) LEFT JOIN subjects USING (subject_id))
+          FROM cell_counts
+          LEFT JOIN samples USING (sample_id) LEFT JOIN subjects USING (subject_id))
     GROUP BY project_id"""
 
-_WIDE_COUNTS = ", ".join(f"max(cell_count) FILTER (population = '{c}') AS {c}" for c in COUNT_COLUMNS)
+_WIDE_COUNTS = ", ".join(
+    f"max(cell_count) FILTER (population = '{name}') AS {name}" for name in COUNT_COLUMNS
+)
 
 REBUILT_SHEET = f"""
     SELECT project_id AS project, subject_id AS subject, condition, age, sex, treatment, response,

@@ -39,10 +39,18 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [column for column in self.columns if column not in self.key]
+
     @property
     def types(self) -> dict[str, T.DataType]:
         return {field.name: field.dataType for field in self.schema}
 
+    def with_columns(self, **columns: T.DataType) -> "Table":
+        return Table.of(self.name, self.key, **self.types | columns)
+
 
 SAMPLE_SHEET = Table.of(
     "sample_sheet",

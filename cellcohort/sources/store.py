@@ -29,6 +29,6 @@ class Store:
         return {table: getattr(self, table.name) for table in STORE_TABLES}
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run SQL over ``{subjects}``, ``{samples}`` and ``{cell_counts}``, with ``:name`` values."""
+        """Query ``{subjects}``, ``{samples}`` and ``{cell_counts}``, with ``:name`` parameters."""
         views = {table.name: rows for table, rows in self.tables().items()}
         return self.subjects.sparkSession.sql(statement, args=parameters, **views)

@@ -7,12 +7,14 @@ An upsert writes only the changed rows; reading lays them over the table's base.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellcohort.schemas import FLAG, INTEGER, Table
 from cellcohort.sources.filesystem import SharedPath
@@ -22,7 +24,23 @@ DELETED = "deleted"
 MAX_CHANGE_FOLDERS = 16
 
 _VERSION = "commit_no"
-_NO_ROWS = {"base": [], "changes": []}
+
+
+class _Layout(NamedTuple):
+    """A table and the subfolders with its ``base`` rows and with the ``changes`` made since."""
+
+    table: Table
+    base: Sequence[str] = ()
+    changes: Sequence[str] = ()
+
+    def to_json(self) -> dict:
+        described = {"columns": self.table.schema.toDDL(), "key": self.table.key}
+        return described | {"base": self.base, "changes": self.changes}
+
+    @classmethod
+    def from_json(cls, name: str, fields: dict) -> "_Layout":
+        table = Table(name, StructType.fromDDL(fields["columns"]), tuple(fields["key"]))
+        return cls(table, fields["base"], fields["changes"])
 
 
 class VersionedTables:
@@ -32,38 +50,38 @@ class VersionedTables:
         self.spark = spark
         self.root = root
         self.version = self._latest_version()
-        latest = self._commit_file(self.version).read_text() if self.version else "{}"
-        self._folders: dict[str, dict[str, list[str]]] = json.loads(latest)
+        commit = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        self._layouts = {name: _Layout.from_json(name, fields) for name, fields in commit.items()}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._layouts
 
-    def __contains__(self, table: Table) -> bool:
-        return table.name in self._folders
+    def read(self, table: Table | str) -> DataFrame:
+        """The rows of a table, unaffected by later commits.
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written. Later commits don't affect them."""
-        return self._merged(table, **self._folders.get(table.name, _NO_ROWS))
+        A table given by name must have been written; a declared one has no rows until it is.
+        """
+        return self._merged(self._layouts[table] if isinstance(table, str) else self._layout(table))
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Give the tables new contents, in one commit."""
-        self.commit(replace=contents)
+        self.commit(replace=contents, upsert={})
 
     def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
         """Insert or replace rows by key, in one commit. A true ``deleted`` removes the key."""
-        self.commit(upsert=changes)
+        self.commit(replace={}, upsert=changes)
 
-    def commit(
-        self,
-        replace: Mapping[Table, DataFrame] | None = None,
-        upsert: Mapping[Table, DataFrame] | None = None,
-    ) -> None:
+    def commit(self, replace: Mapping[Table, DataFrame], upsert: Mapping[Table, DataFrame]) -> None:
         """Replace some tables and upsert into others, all in one commit."""
-        writes: dict[str, Callable[[], dict]] = {
-            table.name: partial(write, table, rows)
-            for write, tables in ((self._write_base, replace), (self._write_changes, upsert))
-            for table, rows in (tables or {}).items()
-        }
-        folders = self._folders | dict(zip(writes, concurrently(self.spark, *writes.values())))
-        self._commit_file(self.version + 1).publish_text(json.dumps(folders, indent=1))
-        self.version, self._folders = self.version + 1, folders
+        written = concurrently(
+            self.spark,
+            *(partial(self._write_base, table, rows) for table, rows in replace.items()),
+            *(partial(self._write_changes, table, rows) for table, rows in upsert.items()),
+        )
+        layouts = self._layouts | {layout.table.name: layout for layout in written}
+        commit = {name: layout.to_json() for name, layout in layouts.items()}
+        self._commit_file(self.version + 1).publish_text(json.dumps(commit, indent=1))
+        self.version, self._layouts = self.version + 1, layouts
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a search finds the last without listing them."""
@@ -79,48 +97,53 @@ class VersionedTables:
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:08d}.json")
 
-    def _write_base(self, table: Table, rows: DataFrame) -> dict:
-        return {"base": [self._write(table, rows.select(table.columns))], "changes": []}
+    def _layout(self, table: Table) -> _Layout:
+        return self._layouts.get(table.name, _Layout(table))._replace(table=table)
 
-    def _write_changes(self, table: Table, rows: DataFrame) -> dict:
+    def _write_base(self, table: Table, rows: DataFrame) -> _Layout:
+        return _Layout(table, base=[self._write(table, rows.select(table.columns))])
+
+    def _write_changes(self, table: Table, rows: DataFrame) -> _Layout:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         version = F.lit(self.version + 1).cast(INTEGER)
         stamped = rows.select(*table.columns, deleted.alias(DELETED), version.alias(_VERSION))
-        current = self._folders.get(table.name, _NO_ROWS)
-        base, changes = current["base"], [*current["changes"], self._write(table, stamped)]
-        if len(changes) > MAX_CHANGE_FOLDERS:
-            # The base is rewritten only once the changes have outgrown it.
-            if self._size(changes) >= self._size(base):
-                return self._write_base(table, self._merged(table, base, changes))
-            changes = [self._write(table, self._latest_changes(table, changes))]
-        return {"base": base, "changes": changes}
+        layout = self._layout(table)
+        layout = layout._replace(changes=[*layout.changes, self._write(table, stamped)])
+        return self._compacted(layout) if len(layout.changes) > MAX_CHANGE_FOLDERS else layout
+
+    def _compacted(self, layout: _Layout) -> _Layout:
+        """Fold the changes into one folder, or into the base once they have outgrown it."""
+        if self._size(layout.changes) >= self._size(layout.base):
+            return self._write_base(layout.table, self._merged(layout))
+        return layout._replace(changes=[self._write(layout.table, self._latest_changes(layout))])
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:8]}"
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _merged(self, table: Table, base: list[str], changes: list[str]) -> DataFrame:
-        rows = self._scan(table, base)
-        if not changes:
-            return rows
-        changed = self._scan(table, changes)
-        same_key = [rows[column].eqNullSafe(changed[column]) for column in table.key]
-        upserted = self._latest_changes(table, changes).where(~F.col(DELETED)).select(table.columns)
-        return rows.join(changed, same_key, "left_anti").unionByName(upserted) if base else upserted
-
-    def _latest_changes(self, table: Table, folders: list[str]) -> DataFrame:
-        stamped = Table.of(table.name, **table.types, **{DELETED: FLAG, _VERSION: INTEGER})
-        changes = self._scan(stamped, folders)
-        if len(folders) == 1:
+    def _merged(self, layout: _Layout) -> DataFrame:
+        table = layout.table
+        if not layout.changes:
+            return self._scan(table, layout.base)
+        upserted = self._latest_changes(layout).where(~F.col(DELETED)).select(table.columns)
+        if not layout.base:
+            return upserted
+        base, changed = self._scan(table, layout.base), self._scan(table, layout.changes)
+        same_key = [base[column].eqNullSafe(changed[column]) for column in table.key]
+        return base.join(changed, same_key, "left_anti").unionByName(upserted)
+
+    def _latest_changes(self, layout: _Layout) -> DataFrame:
+        stamped = layout.table.with_columns(**{DELETED: FLAG, _VERSION: INTEGER})
+        changes = self._scan(stamped, layout.changes)
+        if len(layout.changes) == 1:
             return changes
-        others = [column for column in stamped.columns if column not in table.key]
-        latest = F.max_by(F.struct(*others), _VERSION).alias("latest")
-        return changes.groupBy(*table.key).agg(latest).select(*table.key, "latest.*")
+        latest = F.max_by(F.struct(*stamped.values), _VERSION).alias("latest")
+        return changes.groupBy(*stamped.key).agg(latest).select(*stamped.key, "latest.*")
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _size(self, folders: list[str]) -> int:
+    def _size(self, folders: Sequence[str]) -> int:
         return sum(SharedPath(self.spark, f"{self.root}/{folder}").size() for folder in folders)

@@ -39,7 +39,7 @@ def upsert_counts(entries: DataFrame, cell_counts: DataFrame, folder: StreamFold
     Entries that don't say which count they are about go to ``quarantine``.
     """
     tables = VersionedTables(entries.sparkSession, folder.root)
-    if CURRENT_COUNTS not in tables:
+    if CURRENT_COUNTS.name not in tables:
         untouched = cell_counts.withColumn("entry_id", F.lit(None).cast(INTEGER))
         tables.replace({CURRENT_COUNTS: untouched})
     reason = F.when(F.isnull("sample_id"), "null_sample_id").otherwise("null_population")

@@ -30,7 +30,7 @@ def append_frequencies(sheet: DataFrame, folder: StreamFolder) -> LiveTable:
 
 
 def monitor_response(sheet: DataFrame, folder: StreamFolder) -> LiveTable:
-    """Keep Welch's test current in ``response_monitor``, per condition, treatment and population."""
+    """Keep ``response_monitor`` current: Welch's test per condition, treatment and population."""
     keys = ["condition", "treatment", "population"]
     cohort = BLOOD.labelled().with_known("sample", "condition", "treatment")
     new_rows = first_arrivals(sheet.where(cohort.predicate()))
@@ -99,4 +99,4 @@ def score_arrivals(
     model = LogisticModel.from_json(model_file.read_text())
     new_rows = first_arrivals(sheet.where(trial.treated.with_known("sample").predicate()))
     features = as_percentages(new_rows).dropna(subset=list(POPULATIONS))
-    return folder.append("scores", features.select("sample", probability(model).alias("probability")))
+    return folder.append("scores", features.select("sample", probability(model)))

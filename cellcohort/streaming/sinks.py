@@ -77,8 +77,8 @@ class StreamFolder:
 
         The table records the last batch that it includes, so a batch that runs again adds nothing.
         """
-        stamped = Table.of(table.name, table.key, **table.types, batch=INTEGER)
-        sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
+        stamped = table.with_columns(batch=INTEGER)
+        sums = [F.sum(name).alias(name) for name in table.values]
 
         def add(tables: VersionedTables, new_rows: DataFrame, batch_id: int) -> None:
             so_far = tables.read(stamped)

@@ -4,10 +4,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
@@ -23,25 +22,30 @@ BROADCAST_LIMIT_BYTES = 4 << 20
 
 Result = TypeVar("Result")
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder; what is written there goes when the application ends."""
-    parent = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{parent}/{label}-{uuid4().hex[:12]}"
+    """An unused path in the shared folder.
+
+    What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
+    """
+    folder = TemporaryFolder(spark, _application_folder(spark.sparkContext, _shared_folder(spark)))
+    _made_in_scope.get([]).append(folder)
+    return f"{folder.location}/{label}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop this thread's scratch tables when the block ends, as a stream must after each batch."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
-    token = _scope.set(folder.location)
+def scratch_scope() -> Iterator[None]:
+    """Drop the scratch tables of a block or job when it ends, all its results being written."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _scope.reset(token)
-        folder.remove()
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -90,6 +94,7 @@ def parameter_table(spark: SparkSession, rows: Iterable[Sequence], columns: str)
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps together, so that one's small stages don't idle the cluster."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,4 +1,4 @@
-"""Slow, plain single-machine versions of the statistics and models, written from their definitions."""
+"""Slow single-machine versions of the statistics and models, written from their definitions."""
 
 import math
 from collections import Counter
@@ -137,7 +137,8 @@ def logistic_probabilities(train: np.ndarray, y: np.ndarray, rows: np.ndarray) -
     return (1 / (1 + np.exp(-w[0] - scale(rows) @ w[1:]))).tolist()
 
 
-def kmeans_inertia(z: np.ndarray, k: int, starts: int = 25) -> float:
+def kmeans_inertia(z: np.ndarray, k: int, starts: int = 100) -> float:
+    """The least inertia of so many starts that it is close to the true optimum."""
     rng, best = np.random.default_rng(0), math.inf
     for _ in range(starts):
         centres = z[[rng.integers(len(z))]]
@@ -181,7 +182,8 @@ def forest(x, y, rows, trees=100, max_depth=6, min_split=2, min_leaf=1):
             return
         gains[feature] += gain
         for side in (np.less_equal, np.greater):
-            here, there = side(x[inside, feature], threshold), side(rows[scored, feature], threshold)
+            here = side(x[inside, feature], threshold)
+            there = side(rows[scored, feature], threshold)
             grow(inside[here], scored[there], depth + 1)
 
     for _ in range(trees):

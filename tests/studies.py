@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from cellcohort.schemas import COUNT_COLUMNS, SAMPLE_SHEET
+from cellcohort.schemas import COUNT_COLUMNS, SAMPLE_SHEET, STORE_NAMES
 from tests.support import INPUT_TABLES, arrow_table
 
 HEADER = ",".join(SAMPLE_SHEET.columns)
@@ -14,7 +14,7 @@ RECORD = "p1,u1,melanoma,50,M,miraclib,yes,s1,PBMC,0,10,20,40,10,20"
 
 
 def sheet_row(sample: str | None, counts=(10, 20, 40, 10, 20), **changes: object) -> dict:
-    """A responder's baseline blood sample from the default trial, unless ``changes`` say otherwise."""
+    """A responder's baseline blood sample from the default trial, but for ``changes``."""
     row = {
         "project": "p1",
         "subject": f"of {sample}",
@@ -115,7 +115,7 @@ def odd_study(seed: int = 5) -> dict[str, list]:
     sheet += rng.choices(sheet, k=20) + [sheet_row("hot")] * 250
 
     stored_people = people[:60] + [person(f"u{number}") for number in range(70, 100)]
-    subjects = [{"subject_id": p["subject"], "project_id": p["project"], **p} for p in stored_people]
+    subjects = [{STORE_NAMES.get(name, name): row[name] for name in row} for row in stored_people]
     samples = [
         {"sample_id": f"s{number}", "subject_id": rng.choice(donors)["subject"], **visit()}
         for number in range(300, 620)

@@ -106,7 +106,7 @@ def test_binned_forest_agrees_with_trees_that_try_every_threshold(spark, medium_
     x, y = train[FEATURES].to_numpy(), train.label.to_numpy(int)
     probabilities, importances = brute_force.forest(x, y, unassessed[FEATURES].to_numpy())
 
-    scored = prediction.score_unassessed_samples(spark, medium_study).toPandas().sort_values("sample")
+    scored = prediction.score_unassessed_samples(spark, medium_study).orderBy("sample").toPandas()
     assert scored["sample"].tolist() == unassessed["sample"].tolist()
     assert np.abs(scored.probability - probabilities).mean() < 0.02
     assert (scored.prediction == (scored.probability > 0.5)).all()

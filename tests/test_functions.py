@@ -25,12 +25,13 @@ def test_rounding_scales_first_and_takes_halves_to_even(spark):
 
 
 def test_percentage_of_nothing_is_null(spark):
-    assert evaluate(spark, numbers.percentage, [1, 0, None, -1], [4, 0, 4, 2]) == [25, None, None, -50]
+    shares = evaluate(spark, numbers.percentage, [1, 0, None, -1], [4, 0, 4, 2])
+    assert shares == [25, None, None, -50]
 
 
 def test_capitalize_follows_unicode_rules(spark):
-    words = ["NSCLC", "renal Cell", " lead", "", "éPENDYMOME", "ßeta", "ǆem", "ﬁN", "İZMİR", "ΑΣ", "𐐨𐐀"]
-    words += ["ŉX", "ᾳA", "1ST", "'tis", "ijssel"]
+    words = ["NSCLC", "renal Cell", " lead", "", "éPENDYMOME", "ßeta", "ǆem", "ﬁN", "İZMİR"]
+    words += ["ΑΣ", "𐐨𐐀", "ŉX", "ᾳA", "1ST", "'tis", "ijssel"]
     assert evaluate(spark, text.capitalize, words) == [word.capitalize() for word in words]
 
 
@@ -83,12 +84,14 @@ def test_student_tails(spark):
 
 @given(st.integers(1, 4), st.integers(4, 9), st.integers(0, 18))
 def test_orderings_are_counted_as_by_listing_them(small, large, u):
-    statistics = (sum(ranks) - sum(range(small)) for ranks in combinations(range(small + large), small))
+    placings = combinations(range(small + large), small)
+    statistics = (sum(ranks) - sum(range(small)) for ranks in placings)
     assert probability._orderings_up_to(u, small, large) == sum(found <= u for found in statistics)
 
 
 def test_exact_rank_sum_handles_any_size_of_the_larger_arm(spark):
-    cases = [(9001.0, 8, 2500), (3.0, 10**12, 1), (4e11, 8, 10**11), (1e11, 8, 10**11), (None, 3, 3)]
+    cases = [(9001.0, 8, 2500), (3.0, 10**12, 1), (4e11, 8, 10**11), (1e11, 8, 10**11)]
+    cases.append((None, 3, 3))
     *found, of_null = evaluate(spark, probability.exact_rank_sum_two_sided, *map(list, zip(*cases)))
     recurrence = 2 * brute_force.u_distribution(8, 2500)[:9002].sum()
     expected = [recurrence, 8 / (10**12 + 1), 1.0, 2 / math.factorial(8)]

@@ -79,7 +79,8 @@ def test_merging_a_sheet_again_changes_nothing(spark, awkward, tmp_path):
     loading.merge_sheet(sheet, tables)
     once = contents(Store.open(spark, str(tmp_path)))
     loading.merge_sheet(sheet, tables)
-    assert contents(Store.open(spark, str(tmp_path))) == once != contents(Store.open(spark, awkward))
+    assert contents(Store.open(spark, str(tmp_path))) == once
+    assert contents(Store.open(spark, awkward)) != once
     assert loaded < {file for table in STORE_TABLES for file in tables.read(table).inputFiles()}
     assert tuples(tables.read(SUBJECT_QUARANTINE).select("subject_id", "reason").distinct()) == [
         ("two ages", "conflicting_subject_id"),
@@ -93,7 +94,8 @@ def test_merging_a_sheet_again_changes_nothing(spark, awkward, tmp_path):
 
 def test_ingesting_again_replaces_both_outputs(spark, tmp_path):
     for files in ({"a.csv": [HEADER, RECORD, '"']}, {"b.csv": [HEADER, "", RECORD + ",x", RECORD]}):
-        outputs = loading.ingest_uploads(frame(spark, UPLOAD_LINES, upload_rows(files)), str(tmp_path))
+        lines = frame(spark, UPLOAD_LINES, upload_rows(files))
+        outputs = loading.ingest_uploads(lines, str(tmp_path))
     assert tuples(outputs["accepted"].select("file_name", "line_no")) == [("b.csv", 4)]
     assert tuples(outputs["rejected"]) == [("b.csv", 3, "malformed", RECORD + ",x")]
 
@@ -106,7 +108,8 @@ def test_one_project_is_read_from_its_own_files_only(spark, awkward, small_study
     for file in tmp_path.glob("*/project_id=*/*.parquet"):
         if file.parent.name != "project_id=p1":
             file.write_text("made unreadable for this test")
-    assert tuples(exports.open_partitioned(spark, str(tmp_path), "p1").cell_counts) == expected != []
+    one_project = exports.open_partitioned(spark, str(tmp_path), "p1")
+    assert tuples(one_project.cell_counts) == expected != []
 
 
 def test_frequency_files_are_sorted_and_replaced(spark, small_study, tmp_path):
@@ -120,9 +123,11 @@ def test_frequency_files_are_sorted_and_replaced(spark, small_study, tmp_path):
 
 
 def test_corrected_frequencies_equal_a_full_recomputation(spark, awkward, tmp_path):
-    tables, entries = VersionedTables(spark, str(tmp_path)), read_table(spark, awkward, COUNT_ENTRIES)
+    tables = VersionedTables(spark, str(tmp_path))
+    entries = read_table(spark, awkward, COUNT_ENTRIES)
     frequencies.save_stored_frequencies(Store.open(spark, awkward).cell_counts, tables)
-    expected = run_sql(awkward, shared_sql.long_frequencies(f"({frequencies_sql.CORRECTED_COUNTS})"))
+    corrected = f"({frequencies_sql.CORRECTED_COUNTS})"
+    expected = run_sql(awkward, shared_sql.long_frequencies(corrected))
     for _ in range(2):
         frequencies.apply_corrections(entries, tables)
         assert_same_rows(tables.read(FREQUENCIES), expected)
@@ -144,7 +149,7 @@ def saved(spark, built_studies, tmp_path_factory):
         (structure.run_subtypes, {"profiles": 3, "response_shares": 12}),
     ],
 )
-def test_a_saved_frequency_table_gives_the_same_outputs(spark, awkward, saved, tmp_path, job, sizes):
+def test_saved_frequencies_give_the_same_outputs(spark, awkward, saved, tmp_path, job, sizes):
     direct = job(read_sheet(spark, awkward), str(tmp_path / "direct"))
     from_table = job(read_sheet(spark, awkward), str(tmp_path / "saved"), saved)
     assert {name: direct[name].count() for name in sizes} == sizes
@@ -158,7 +163,8 @@ def test_the_dashboard_is_looked_up_by_selection(spark, awkward, saved, tmp_path
     assert_same_rows(outputs["options"], run_sql(awkward, cohorts_sql.FILTER_OPTIONS))
     assert_same_rows(outputs["digest"], run_sql(awkward, cohorts_sql.BASELINE_DIGEST))
     expected = run_sql(awkward, f"FROM ({cohorts_sql.DASHBOARD_BOXES}) WHERE {shared_sql.TREATED}")
-    assert_same_rows(dashboard.selected_boxes(spark, str(tmp_path), "melanoma", "miraclib"), expected)
+    boxes = dashboard.selected_boxes(spark, str(tmp_path), "melanoma", "miraclib")
+    assert_same_rows(boxes, expected)
     assert dashboard.selected_boxes(spark, str(tmp_path), "melanoma", "unknown").isEmpty()
 
 

@@ -36,7 +36,8 @@ def long_values(spark, groups: dict):
         for response, arm in zip(("yes", "no"), arms)
         for number, value in enumerate(arm)
     ]
-    return parameter_table(spark, rows, "g string, response string, percentage double, sample string")
+    columns = "g string, response string, percentage double, sample string"
+    return parameter_table(spark, rows, columns)
 
 
 def by_group(result) -> dict[str, dict]:
@@ -75,7 +76,11 @@ def test_shapiro_wilk_for_every_small_size(spark):
 
 
 def test_q_values_take_the_running_minimum_within_each_family(spark):
-    families = {"a": [0.17, 0.005, 0.77, 0.47, 0.19], "b": [0.04, None, 0.04, 1.0, 0.0], "c": [None]}
+    families = {
+        "a": [0.17, 0.005, 0.77, 0.47, 0.19],
+        "b": [0.04, None, 0.04, 1.0, 0.0],
+        "c": [None],
+    }
     rows = [(name, at, p) for name, found in families.items() for at, p in enumerate(found)]
     tests = parameter_table(spark, rows, "family string, at int, p_value double")
     found = [row[-1] for row in tuples(inference.with_q_values(tests, ["family"]))]
@@ -108,7 +113,8 @@ def test_a_value_that_holds_half_the_rows_is_spread_over_slices(spark):
     x = F.when(F.col("id") < 10_000, 12_345.0).otherwise(F.col("id"))
     sliced = ranks.slice_through_ties(spark.range(20_000).withColumn("x", x), "x", F.col("id"))
     numbered = ranks.positions(sliced, [], ["x"]).toPandas().sort_values("position")
-    assert numbered.position.tolist() == list(range(1, 20_001)) and numbered.x.is_monotonic_increasing
+    assert numbered.position.tolist() == list(range(1, 20_001))
+    assert numbered.x.is_monotonic_increasing
     assert numbered[ranks.SLICE].value_counts().max() < 2 * 20_000 / ranks.slice_count(sliced)
 
 
@@ -207,12 +213,13 @@ def test_sketches_keep_their_bounds_once_they_have_to_compress(spark):
     rng = np.random.default_rng(6)
     yes, no = rng.lognormal(-9, 2, 150_000), rng.lognormal(-10, 1, 150_000)
     yes[:50_000] = no[:60_000] = 5e-5
-    rows = pd.DataFrame({"response": ["yes"] * len(yes) + ["no"] * len(no), "percentage": [*yes, *no]})
+    rows = pd.DataFrame({"response": np.repeat(["yes", "no"], 150_000), "percentage": [*yes, *no]})
     exact = (rows.percentage.rank()[: len(yes)].mean() - (len(yes) + 1) / 2) / len(no)
     found = approximate_roc_auc(spark.createDataFrame(rows), []).first()
     assert found.roc_auc == pytest.approx(exact, abs=0.004)
 
-    sheet = spark.range(200_000).selectExpr("string(id) sample", "string(id div 4) subject", "'M' sex")
+    columns = ["string(id) AS sample", "string(id div 4) AS subject", "'M' AS sex"]
+    sheet = spark.range(200_000).selectExpr(columns)
     sizes = approximate_cohort_sizes(sheet, ["sex"]).where("sex IS NULL").first()
     assert (sizes.samples, sizes.subjects) == pytest.approx((200_000, 50_000), rel=0.05)
     again = approximate_cohort_sizes(sheet.union(sheet).repartition(5), ["sex"]).first()

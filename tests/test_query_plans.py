@@ -33,7 +33,8 @@ def test_baseline_filters_reach_the_scans(spark, small_study):
 
 
 @pytest.mark.parametrize(
-    "query", [cohorts.cohort_members, comparisons.marker_threshold_curves, distributions.shapiro_wilk]
+    "query",
+    [cohorts.cohort_members, comparisons.marker_threshold_curves, distributions.shapiro_wilk],
 )
 def test_no_rows_are_paired_off_or_gathered_in_one_task(spark, small_study, query):
     plan = executed_plan(query(spark, small_study))

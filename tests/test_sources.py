@@ -20,7 +20,7 @@ NOTES = Table.of("notes", ("id",), id=INTEGER, note=TEXT)
 OTHER = Table.of("other", ("id",), id=INTEGER, note=TEXT)
 NOTE_CHANGES = Table.of("changes", **NOTES.types, deleted=FLAG)
 
-awkward_text = st.none() | st.text(' \t\n\r",\\#\'aé😀', max_size=6) | st.sampled_from(["NA", "null"])
+awkward_text = st.text(" \t\n\r\",\\#'aé😀", max_size=6) | st.sampled_from([None, "NA", "null"])
 mixed_row = st.tuples(
     awkward_text,
     st.none() | st.integers(-(2**63), 2**63 - 1),
@@ -32,7 +32,8 @@ mixed_row = st.tuples(
 
 @search_settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(mixed_row, min_size=30, max_size=60))
-@example([(None,) * 5, ("", 0, 0.0, False, ""), ('""', 1, 1e-320, True, '"'), (" ", 1, 1.0, True, " ")])
+@example([(None,) * 5, ("", 0, 0.0, False, ""), ('""', 1, 1e-320, True, '"')])
+@example([(" ", 1, 1.0, True, " ")])
 @example([("a\r\nb", 1, 1.0, True, "\r"), ("#", 1, 1.0, True, "\n\n"), ("\0", 1, 1.0, True, "\0")])
 def test_csv_gives_every_value_back(spark, rows):
     path = scratch_dir(spark, "csv")
@@ -42,7 +43,8 @@ def test_csv_gives_every_value_back(spark, rows):
 
 def test_the_sheet_is_read_by_column_name(spark, tmp_path):
     record = RECORD.replace("50", "50.0").replace("yes", "NA").replace(",10,20,40", ",NA,,40")
-    lines = [",".join(f'"{x}"' for x in [*reversed(line.split(",")), "x"]) for line in (HEADER, record)]
+    quoted = [[f'"{field}"' for field in ["x", *line.split(",")]] for line in (HEADER, record)]
+    lines = [",".join(reversed(fields)) for fields in quoted]
     path = tmp_path / "sheet.csv"
     path.write_text("\r\n".join(lines), encoding="utf-8-sig")
     expected = sheet_row("s1", (None, None, 40, 10, 20), subject="u1", response="NA")
@@ -76,7 +78,10 @@ def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    files = {"big.csv": [f"line {n}" if n % 9 else "" for n in range(3000)], "a b+%20é.csv": ["x", "y"]}
+    files = {
+        "big.csv": [f"line {number}" if number % 9 else "" for number in range(3000)],
+        "a b+%20é.csv": ["x", "y"],
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
@@ -97,7 +102,7 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
         for table, notes in expected.items():
             notes.pop(step, None)
             notes |= {step + 1: f"v{step}", None: f"v{step}"}
-            assert dict(VersionedTables(spark, str(tmp_path)).read(table).collect()) == notes
+            assert dict(VersionedTables(spark, str(tmp_path)).read(table.name).collect()) == notes
     assert dict(snapshot.collect()) == base
     assert set(snapshot.inputFiles()) <= set(tables.read(NOTES).inputFiles())
 
@@ -120,7 +125,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
         return Path(table.inputFiles()[0].removeprefix("file://")).parent
 
     kept = folder_of(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope():
         passing = folder_of(materialize(spark.range(3)))
         assert passing.exists()
     assert kept.is_relative_to(spark.conf.get("spark.checkpoint.dir"))

@@ -190,7 +190,8 @@ def test_approximate_density_stays_close_to_the_exact_curve(spark, study):
     for key, curve in curves.items():
         curve.sort(key=lambda row: row["point"])
         values = np.array(percentages(groups[key]))
-        h, x = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
+        h = values.std(ddof=1) * len(values) ** -0.2
+        x = np.linspace(values.min(), values.max(), 200)
         exact = np.exp(-(((x - values[:, None]) / h) ** 2) / 2).mean(axis=0) / h / math.tau**0.5
         assert np.allclose([(row["x"], row["bandwidth"]) for row in curve], [(at, h) for at in x])
         density = np.array([row["density"] for row in curve])

@@ -106,7 +106,8 @@ def test_a_running_job_publishes_and_withdraws_a_sample(spark, tmp_path):
     def totals_after(*arrivals: dict) -> list[tuple]:
         deliver(inbox, COUNT_ENTRIES, list(arrivals))
         live.queries[0].processAllAvailable()
-        return tuples(live.read().select("sample_id", "total_count"))
+        published = VersionedTables(spark, folder.root).read("complete_samples")
+        return tuples(published.select("sample_id", "total_count"))
 
     try:
         assert totals_after() == []
@@ -126,7 +127,8 @@ def test_a_failed_batch_keeps_the_table_and_nameless_entries_are_set_aside_once(
     nameless = [entry(2, None, "b_cell", 5), entry(3, "s", None, 5)]
 
     def start():
-        return entries.upsert_counts(stream_parquet(spark, str(inbox), COUNT_ENTRIES), stored, folder)
+        log = stream_parquet(spark, str(inbox), COUNT_ENTRIES)
+        return entries.upsert_counts(log, stored, folder)
 
     deliver(inbox, COUNT_ENTRIES, [entry(1, "s", "b_cell", 5), *nameless])
     before = tuples(start().wait())
@@ -180,5 +182,6 @@ def test_each_uploaded_file_counts_once(spark, built_studies, tmp_path):
     ]
     assert_same_rows(run(files[3:]), expected)
     rejected = spark.read.parquet(str(output / "rejected"))
-    assert rejected.count() + len(expected) / 5 == sum(bool(x) for _, lines in files for x in lines[1:])
+    delivered = sum(bool(line) for _, lines in files for line in lines[1:])
+    assert rejected.count() + len(expected) / 5 == delivered
     assert {row.reason for row in rejected.collect()} == {"bad_header", "malformed", "bad_number"}
