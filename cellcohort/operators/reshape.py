@@ -1,4 +1,8 @@
-"""Between the wide sheet, with a column per population, and the long tables of the store."""
+"""Between the wide sheet, with a column per population, and the long tables of the store.
+
+One subject, such as a control donor, may hold much of ``samples``. The joins on ``subject_id`` take
+both sides straight from their tables, so that adaptive execution splits that key over many tasks.
+"""
 
 from collections.abc import Sequence
 

@@ -60,7 +60,7 @@ def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved cohort: samples per project, and subjects per response and per sex."""
-    return enrolment.breakdown(cohort_members(spark, data_dir), ["cohort_name"])
+    return enrolment.saved_cohort_breakdowns(*_store_and_definitions(spark, data_dir))
 
 
 def cohort_average_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,18 @@ A null is an empty field and an empty text is ``""``. White space is kept and in
 doubled.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cellcohort.functions.fields import null_if_missing, parse_integer
 from cellcohort.schemas import FREQUENCIES, INTEGER, SAMPLE_SHEET, TEXT
+from cellcohort.sources.filesystem import literal_path
 
-ROWS_PER_FILE = 5_000_000
+# Written files are read back by one task each, since their fields may span lines.
+ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
     "header": True,
@@ -29,54 +33,78 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
-    """All columns of CSV files that share one header, as text.
-
-    ``multiline`` says whether quoted fields may span lines, in which case each file is read by one
-    task. If it is not given, a scan of the raw lines finds out.
-    """
-    if multiline is None:
-        multiline = _has_open_quotes(spark.read.text(path))
-    reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARK, enforceSchema=False)
-    return reader.option("multiLine", multiline).csv(path)
-
-
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    multiline: bool | None = None,
-    missing_text_as_null: bool = False,
+    spark: SparkSession, path: str, schema: StructType, missing_text_as_null: bool = False
 ) -> DataFrame:
-    """The columns of ``schema`` from CSV files that share one header.
-
-    The header may have any order and further columns. A missing column, a file with another header
-    or a value that is not of its declared type fails the job; see :mod:`..operators.uploads` for
-    input that has to be sorted into good and bad.
+    """The columns of ``schema`` from the CSV files at ``path``, each read by its own header.
 
+    Headers may have any order and further columns. A missing column or a value that is not of its
+    declared type fails the job; :mod:`..operators.uploads` sorts such input into good and bad.
     Tokens such as ``NA`` are null in columns that are not text, and with ``missing_text_as_null``
     in text columns too.
     """
-    raw = read_csv_text(spark, path, multiline)
-    if absent := [name for name in schema.names if name not in raw.columns]:
-        raise ValueError(f"the header of {path} lacks or repeats {', '.join(absent)}")
-    return raw.select([_typed(field, missing_text_as_null).alias(field.name) for field in schema])
+    parts = [
+        _declared(_read_text(spark, files, multiline), schema, missing_text_as_null)
+        for files, multiline in _files_by_layout(spark, path)
+    ]
+    return reduce(DataFrame.union, parts)
 
 
-def read_sheet_csv(spark: SparkSession, path: str, **options: bool | None) -> DataFrame:
-    """The wide lab export; ``options`` are those of :func:`read_csv`."""
-    return read_csv(spark, path, SAMPLE_SHEET.schema, **options)
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """What :func:`write_csv` wrote, as text or as the columns of ``schema``."""
+    raw = _read_text(spark, [path], multiline=True)
+    return raw if schema is None else _declared(raw, schema, missing_text_as_null=False)
+
+
+def read_sheet_csv(spark: SparkSession, path: str, missing_text_as_null: bool = False) -> DataFrame:
+    """The wide lab export."""
+    return read_csv(spark, path, SAMPLE_SHEET.schema, missing_text_as_null)
 
 
 def read_frequencies_csv(spark: SparkSession, path: str) -> DataFrame:
     """The frequency table as the frequency job saved it."""
-    return read_csv(spark, path, FREQUENCIES.schema, multiline=True)
+    return read_written_csv(spark, path, FREQUENCIES.schema)
+
 
+def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """Group the files by their header and by whether a quoted field spans lines.
 
-def _has_open_quotes(lines: DataFrame) -> bool:
+    Spark reads one column order at a time, and splits a file over tasks only if it may assume one
+    record per line. One scan of the raw lines settles both.
+    """
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return lines.where(line.contains('"') & (F.bit_get(quotes, F.lit(0)) == 1)).count() > 0
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    files = (
+        spark.read.text(path)
+        .select(
+            F.col("_metadata.file_path").alias("address"),
+            F.when(in_first_block, F.monotonically_increasing_id()).alias("read_order"),
+            F.xxhash64(line).alias("digest"),
+            (line.contains('"') & (quotes.bitwiseAND(1) == 1)).alias("open_quote"),
+        )
+        .groupBy("address")
+        .agg(
+            F.min_by("digest", "read_order").alias("header"),
+            F.bool_or("open_quote").alias("multiline"),
+        )
+    )
+    layouts = files.select("header", "multiline").distinct().take(2)
+    if len(layouts) < 2:
+        return [([path], any(layout.multiline for layout in layouts))]
+    listed = files.groupBy("header", "multiline").agg(F.collect_list("address")).collect()
+    return [(list(map(literal_path, found)), multiline) for _, multiline, found in listed]
+
+
+def _read_text(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARK, enforceSchema=False)
+    return reader.option("multiLine", multiline).csv(paths)
+
+
+def _declared(raw: DataFrame, schema: StructType, missing_text_as_null: bool) -> DataFrame:
+    if absent := [name for name in schema.names if name not in raw.columns]:
+        raise ValueError(f"the header {raw.columns} lacks or repeats {', '.join(absent)}")
+    return raw.select([_typed(field, missing_text_as_null).alias(field.name) for field in schema])
 
 
 def _typed(field: StructField, missing_text_as_null: bool) -> Column:

@@ -1,12 +1,19 @@
 """Small file operations on any file system that Spark can reach."""
 
 import hashlib
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+def literal_path(address: str) -> str:
+    """The path that names exactly the file at a URL, even if its name looks like a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(address))
+
+
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 

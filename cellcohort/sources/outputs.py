@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cellcohort.sources.csv_files import read_csv, write_csv
+from cellcohort.sources.csv_files import read_written_csv, write_csv
 
 
 @dataclass
@@ -30,8 +30,7 @@ class OutputFolder:
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         write_csv(rows, self.path(name))
-        spark = rows.sparkSession
-        self.written[name] = read_csv(spark, self.path(name), rows.schema, multiline=True)
+        self.written[name] = read_written_csv(rows.sparkSession, self.path(name), rows.schema)
         return self[name]
 
     def report(self, name: str, rows: DataFrame, *order: str) -> DataFrame:

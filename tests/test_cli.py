@@ -37,6 +37,18 @@ def test_a_named_query_is_written_as_parquet(small_study, tmp_path):
     assert pq.read_table(tmp_path / "frequency_preview").num_rows == 10
 
 
+@pytest.mark.usefixtures("spark")
+def test_uploads_are_ingested_once_or_watched(tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "site.csv").write_text(f"{HEADER}\n{RECORD}\n{RECORD},surplus\n")
+    run("ingest", inbox=inbox, out=tmp_path / "once")
+    (report,) = pq.read_table(tmp_path / "once/file_report").to_pylist()
+    assert (report["file_name"], report["accepted"], report["malformed"]) == ("site.csv", 1, 1)
+    run("watch-uploads", inbox=inbox, out=tmp_path / "live")
+    assert pq.read_table(tmp_path / "live/upload_counts").num_rows == 5
+
+
 def test_every_command_and_query_explains_itself():
     assert all(function.__doc__ for function in [*cli.COMMANDS, *catalog().values()])
     assert "watch-uploads" in cli.build_parser().format_help()

@@ -5,9 +5,19 @@ from pyspark.sql import functions as F
 
 from cellcohort import workspace
 from cellcohort.operators.integrity import flag_key_problems
+from cellcohort.operators.reshape import described_counts
 from cellcohort.queries import cohorts, comparisons, distributions, frequencies, prediction
+from cellcohort.sources.store import Store
 from tests.support import executed_plan, settings
 
+SMALL_SKEW_THRESHOLDS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
+}
+
 
 def test_sheet_frequencies_read_six_columns_and_shuffle_nothing(spark, small_study):
     plan = executed_plan(frequencies.sheet_frequencies(spark, small_study))
@@ -41,17 +51,19 @@ def test_no_rows_are_paired_off_or_gathered_in_one_task(spark, small_study, quer
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 
+def test_a_control_donors_samples_are_joined_by_several_tasks(spark):
+    donor = F.when(F.col("id") < 60_000, 0).otherwise(F.col("id")).alias("subject_id")
+    numbers = spark.range(0, 120_000, numPartitions=8)
+    samples = numbers.select(F.col("id").alias("sample_id"), donor)
+    store = Store(*map(workspace.materialize, [numbers.toDF("subject_id"), samples, samples]))
+    with settings(spark, SMALL_SKEW_THRESHOLDS):
+        assert "skew=true" in executed_plan(described_counts(store))
+
+
 def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(spark, monkeypatch):
     subject = F.when(F.col("id") < 60_000, 0).otherwise(F.floor(F.col("id") / 2))
     rows = spark.range(0, 120_000, numPartitions=8).withColumn("subject", subject)
-    thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
-    }
-    with settings(spark, thresholds):
+    with settings(spark, SMALL_SKEW_THRESHOLDS):
         assert "BroadcastHashJoin" in executed_plan(flag_key_problems(rows, {"subject": None}))
         monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 1000)
         plan = executed_plan(flag_key_problems(rows, {"subject": None}))
