@@ -35,6 +35,7 @@ from cellcohort.streaming.sinks import StreamFolder
 
 OPTIONS = {
     "sheet": {"required": True, "help": "the lab export: a headed CSV file, folder or pattern"},
+    "na_text": {"action": "store_true", "help": "read NA, None and the like in text as null"},
     "frequencies": {"help": "a saved CSV frequency table to take the percentages from"},
     "store": {"required": True, "help": "the store's folder"},
     "inbox": {"required": True, "help": "the folder of uploaded CSV files"},
@@ -51,7 +52,8 @@ OPTIONS = {
     "sample_type": {"default": TRIAL.sample_type, "help": "default: %(default)s"},
 }
 TRIAL_OPTIONS = tuple(vars(TRIAL))
-ANALYSIS_OPTIONS = ("sheet", "frequencies", "out", *TRIAL_OPTIONS)
+SHEET_OPTIONS = ("sheet", "na_text")
+ANALYSIS_OPTIONS = (*SHEET_OPTIONS, "frequencies", "out", *TRIAL_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class Given:
     options: argparse.Namespace
 
     def sheet(self) -> DataFrame:
-        return read_sheet_csv(self.spark, self.options.sheet)
+        return read_sheet_csv(self.spark, self.options.sheet, self.options.na_text)
 
     def store(self) -> Store:
         return Store.open(self.spark, self.options.store)
@@ -104,22 +106,26 @@ def command(*options: str):
     return register
 
 
-@command("sheet", "out", *TRIAL_OPTIONS)
+@command(*SHEET_OPTIONS, "out", *TRIAL_OPTIONS)
 def study(given: Given) -> None:
     """Run the five main jobs in order, resuming after a stop."""
-    Study(given.spark, given.options.sheet, given.options.out, given.trial()).run().show()
+    paths, na_text = (given.options.sheet, given.options.out), given.options.na_text
+    Study(given.spark, *paths, given.trial(), missing_text_as_null=na_text).run().show()
 
 
-@command("sheet", "store", "strict")
+@command(*SHEET_OPTIONS, "store", "strict")
 def load(given: Given) -> None:
     """Replace the store with a sheet's subjects, samples and counts."""
     loading.load_store(given.sheet(), given.options.store, given.options.strict)
 
 
-@command("sheet", "store")
+@command(*SHEET_OPTIONS, "store")
 def merge(given: Given) -> None:
-    """Upsert a sheet into a loaded store."""
-    loading.merge_sheet(given.sheet(), VersionedTables(given.spark, given.options.store))
+    """Upsert a sheet into a store; one of plain Parquet tables is first made versioned."""
+    tables = VersionedTables(given.spark, given.options.store)
+    if not tables.version:
+        tables.replace(given.store().tables())
+    loading.merge_sheet(given.sheet(), tables)
 
 
 @command("inbox", "out")
@@ -141,7 +147,7 @@ def partition(given: Given) -> None:
     exports.partition_by_project(given.store(), given.options.out)
 
 
-@command("sheet", "out")
+@command(*SHEET_OPTIONS, "out")
 def save_frequencies(given: Given) -> None:
     """Write a sheet's frequency table as sorted CSV."""
     frequencies.save_sheet_frequencies(given.sheet(), given.options.out)

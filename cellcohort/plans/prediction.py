@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.models import logistic
-from cellcohort.models.forest import ForestSettings, TrainingSet, fit_forest, importance_table
+from cellcohort.models.forest import ForestSettings, fit_forest, importance_table
 from cellcohort.models.forest_search import GRID, cross_validate
+from cellcohort.models.training_set import TrainingSet
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.features import (
     CLINICAL_FEATURES,

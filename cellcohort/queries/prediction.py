@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.models.forest import ForestSettings, TrainingSet, fit_forest, importance_table
+from cellcohort.models.forest import ForestSettings, fit_forest, importance_table
 from cellcohort.models.forest_search import cross_validate
 from cellcohort.models.grouped_logistic import fit_per_group
 from cellcohort.models.logistic import coefficient_table, fit_logistic
+from cellcohort.models.training_set import TrainingSet
 from cellcohort.operators import features, metrics
 from cellcohort.operators.cohorts import EVERYONE, TRIAL, Trial
 from cellcohort.operators.integrity import undisputed_samples

@@ -2,9 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellcohort.models import forest as forest_module
-from cellcohort.models.forest import ForestSettings, TrainingSet, fit_forest, grow_forests
+from cellcohort.models import training_set
+from cellcohort.models.forest import ForestSettings, fit_forest, grow_forests
 from cellcohort.models.forest_search import cross_validate, settings_grid
+from cellcohort.models.training_set import TrainingSet
 from cellcohort.models.trees import NO_FOLD, NO_SPLIT, Variant
 from cellcohort.operators.features import CLINICAL_FEATURES, with_folds
 from cellcohort.plans.prediction import forest_samples
@@ -63,7 +64,8 @@ def test_size_limits_hold_at_every_node(data):
 
 def test_a_forest_does_not_depend_on_partitions_or_blocks(planted, data, monkeypatch):
     settings = ForestSettings(max_depth=4, trees=12)
-    monkeypatch.setattr(forest_module, "BLOCK_ROWS", 70)
+    monkeypatch.setattr(training_set, "BLOCK_ROWS", 70)
+    monkeypatch.setattr(training_set, "BLOCKS_AT_ONCE", 2)
     scattered = fit_forest(TrainingSet.of(planted.repartition(13)), settings)
     for name, values in fit_forest(data, settings).nodes.items():
         assert np.array_equal(values, scattered.nodes[name])

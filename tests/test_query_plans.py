@@ -51,6 +51,17 @@ def test_no_rows_are_paired_off_or_gathered_in_one_task(spark, small_study, quer
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize(
+    "query", [prediction.stratified_folds, comparisons.marker_threshold_curves]
+)
+def test_lost_shuffle_output_is_recomputed_to_the_same_rows(spark, small_study, query):
+    result = query(spark, small_study)
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_a_control_donors_samples_are_joined_by_several_tasks(spark):
     donor = F.when(F.col("id") < 60_000, 0).otherwise(F.col("id")).alias("subject_id")
     numbers = spark.range(0, 120_000, numPartitions=8)
