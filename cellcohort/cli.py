@@ -287,13 +287,24 @@ def watch_entries(given: Given) -> None:
     entries.count_daily_entries(given.entry_stream(), store.samples, store.subjects, folder).wait()
 
 
+def _query_list() -> str:
+    described = (f"  {name}\n      {inspect.getdoc(run)}" for name, run in catalog().items())
+    return "\n".join(["queries:", *described])
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellcohort", description="Immune-cell cohort analytics.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, options in COMMANDS.items():
         summary = inspect.getdoc(run)
         name = run.__name__.replace("_", "-")
-        sub = subcommands.add_parser(name, help=summary, description=summary)
+        sub = subcommands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_query_list() if run is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         for option in options:
             sub.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])

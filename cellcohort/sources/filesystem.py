@@ -1,6 +1,5 @@
 """Small file operations on any file system that Spark can reach."""
 
-import hashlib
 import re
 from urllib.parse import unquote
 from uuid import uuid4
@@ -35,16 +34,6 @@ class SharedPath:
         """Bytes in the file, or in everything below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def fingerprint(self) -> str:
-        """A digest that changes when a file matching this path is added, removed or rewritten."""
-        versions = []
-        for match in self._files.globStatus(self._path) or ():
-            files = self._files.listFiles(match.getPath(), True)
-            while files.hasNext():
-                file = files.next()
-                versions.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(versions)).encode()).hexdigest()
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
