@@ -64,16 +64,24 @@ def welch_t_test(values: DataFrame, keys: Sequence[str], value: str = "percentag
 
 
 def levene_test(
-    values: DataFrame, keys: Sequence[str], value: str = "percentage", alpha: float = ALPHA
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str = "percentage",
+    alpha: float = ALPHA,
+    medians: DataFrame | None = None,
 ) -> DataFrame:
-    """Do the arms vary equally? This is the Brown-Forsythe form, centred on exact medians."""
+    """Do the arms vary equally? This is the Brown-Forsythe form, centred on exact medians.
+
+    ``medians`` are the arms' :func:`~.quantiles.quantile_rows` at 0.5, if already found.
+    """
     arm = [*keys, "response"]
     values = values.where(F.col("response").isin(*ARMS)).dropna(subset=value)
     x, lower, upper = map(F.col, (value, "lower", "upper"))
     # Measured from the two middle values, so that both are exactly equally far from the median.
     distance = F.greatest(lower - x, x - upper) + (upper - lower) / 2
-    medians = lookup(quantile_rows(values, arm, [0.5], value))
-    distances = values.join(medians, arm).withColumn("distance", distance)
+    if medians is None:
+        medians = quantile_rows(values, arm, [0.5], value)
+    distances = values.join(lookup(medians), arm).withColumn("distance", distance)
 
     n_yes, n_no = F.col("n_yes").cast("double"), F.col("n_no").cast("double")
     df = n_yes + n_no - 2

@@ -1,6 +1,7 @@
 """Keys: which sheet rows can be trusted, and where the store's keys and links are broken."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cellcohort.operators.cohorts import EVERYONE, Cohort
 from cellcohort.schemas import COUNT_COLUMNS, SAMPLE_DETAILS, SUBJECT_DETAILS
 from cellcohort.sources.store import Store
-from cellcohort.workspace import lookup
+from cellcohort.workspace import concurrently, lookup
 
 
 def undisputed_samples(sheet: DataFrame, cohort: Cohort = EVERYONE) -> DataFrame:
@@ -38,12 +39,17 @@ def flag_key_problems(rows: DataFrame, keys: Mapping[str, Sequence[str] | None])
     ``keys`` maps each key to the columns that it must determine, or to None for the whole row. The
     reason lists ``null_<key>`` and ``conflicting_<key>`` as they apply.
     """
+
+    def disputed(key: str) -> DataFrame:
+        versions = rows if keys[key] is None else rows.select(key, *keys[key]).distinct()
+        repeated = versions.dropna(subset=key).groupBy(key).count().where(F.col("count") > 1)
+        return lookup(repeated.select(key, F.lit(True).alias(f"conflicting_{key}")))
+
+    disputes = concurrently(rows.sparkSession, *(partial(disputed, key) for key in keys))
     flagged, reasons = rows, []
-    for key, details in keys.items():
-        versions = rows if details is None else rows.select(key, *details).distinct()
+    for key, found in zip(keys, disputes):
         conflict = f"conflicting_{key}"
-        counted = versions.dropna(subset=key).groupBy(key).agg((F.count("*") > 1).alias(conflict))
-        flagged = flagged.join(lookup(counted.where(conflict)), key, "left")
+        flagged = flagged.join(found, key, "left")
         reasons.append(F.when(F.isnull(key), f"null_{key}").when(F.col(conflict), conflict))
     reason = F.nullif(F.concat_ws(", ", *reasons), F.lit(""))
     return flagged.select(*rows.columns, reason.alias("reason"))

@@ -4,7 +4,9 @@ Spark's ``percentile`` gathers a group's distinct values in one task. Here a cou
 slices (see :mod:`.ranks`) that hold the wanted positions, and only those slices are sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from cellcohort.operators.ranks import SLICE, slice_by_value, slice_offsets
 from cellcohort.workspace import lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+FIVE_NUMBERS = {"min": 0.0, **QUARTILES, "max": 1.0}
 
 # Gives the position, from 1, of a probability's quantile among n sorted values.
 PositionRule = Callable[[Column, Column], Column]
@@ -31,7 +34,7 @@ def hazen(probability: Column, n: Column) -> Column:
 def quantile_rows(
     values: DataFrame,
     keys: Sequence[str],
-    probabilities: Sequence[float],
+    probabilities: Collection[float],
     value: str = "percentage",
     rule: PositionRule = linear,
 ) -> DataFrame:
@@ -51,21 +54,46 @@ def quantile_rows(
         .where(holds_position(F.col("n_before"), F.col("n_inside")))
     )
     smaller = F.sum("ties").over(Window.partitionBy(place).orderBy(value)) - F.col("ties")
-    lower, upper = F.min(value), F.max(value)
-    return (
+    neighbours = (
         sliced.join(wanted, place, "left_semi")
         .groupBy(*place, value)
         .agg(F.count("*").alias("ties"))
         .withColumn("smaller", smaller)
         .join(wanted, place)
         .where(holds_position(F.col("n_before") + F.col("smaller"), F.col("ties")))
-        .groupBy(*keys, "probability")
-        .agg(
-            F.max("n_total").alias("n"),
-            (lower + (upper - lower) * F.max(position - F.floor(position))).alias("quantile"),
-            lower.alias("lower"),
-            upper.alias("upper"),
-        )
+    )
+    return _interpolate(neighbours.withColumnRenamed("n_total", "n"), keys, value, position)
+
+
+def quantile_rows_of_ordered(
+    ordered: DataFrame,
+    keys: Sequence[str],
+    probabilities: Collection[float],
+    value: str = "percentage",
+) -> DataFrame:
+    """:func:`quantile_rows` in one scan, of values that have their ``position`` and ``n``."""
+    n, probability = F.col("n"), F.col("probability")
+
+    def is_beside(level: Column) -> Column:
+        return F.abs(F.col("position") - linear(level, n)) < 1
+
+    neighbours = (
+        ordered.where(reduce(or_, (is_beside(F.lit(level)) for level in probabilities)))
+        .withColumn("probability", F.explode(F.lit(list(probabilities))))
+        .where(is_beside(probability))
+    )
+    return _interpolate(neighbours, keys, value, linear(probability, n))
+
+
+def _interpolate(
+    neighbours: DataFrame, keys: Sequence[str], value: str, position: Column
+) -> DataFrame:
+    lower, upper = F.min(value), F.max(value)
+    return neighbours.groupBy(*keys, "probability").agg(
+        F.max("n").alias("n"),
+        (lower + (upper - lower) * F.max(position - F.floor(position))).alias("quantile"),
+        lower.alias("lower"),
+        upper.alias("upper"),
     )
 
 
@@ -77,9 +105,13 @@ def quantiles(
     rule: PositionRule = linear,
 ) -> DataFrame:
     """One row per group with values: its size ``n`` and a column per ``named`` probability."""
+    return as_columns(quantile_rows(values, keys, named.values(), value, rule), keys, named)
+
+
+def as_columns(rows: DataFrame, keys: Sequence[str], named: Mapping[str, float]) -> DataFrame:
+    """Turn :func:`quantile_rows` into :func:`quantiles`."""
     columns = [
         F.max(F.when(F.col("probability") == probability, F.col("quantile"))).alias(name)
         for name, probability in named.items()
     ]
-    rows = quantile_rows(values, keys, list(named.values()), value, rule)
     return rows.groupBy(*keys).agg(F.max("n").alias("n"), *columns)

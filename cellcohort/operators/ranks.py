@@ -2,8 +2,8 @@
 
 A window over a whole group runs in one task, and there may be only five groups. So the ordering
 column is first cut into *slices*: consecutive ranges that hold about equally many rows. Windows run
-within a group's slice and are then shifted by what the earlier slices hold. The cuts come from a
-sketch, but they only balance the work; results don't depend on them.
+within a group's slice and are then shifted by what the earlier slices hold. The cuts are estimates,
+but they only balance the work; every row is ranked, and results don't depend on them.
 
 These functions read their input more than once, so give them a written table. Group keys must not
 be null.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SLICE = "slice"
 SLICES_PER_PARTITION = 4
+PROBES_PER_SLICE = 200
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -26,28 +27,33 @@ def slice_count(rows: DataFrame) -> int:
 
 
 def _cuts(rows: DataFrame, value: str) -> list[float]:
+    """Place the cuts by random probes, as Spark does for a sort.
+
+    A sketch of all values that is fine enough for thousands of slices takes megabytes per input
+    task, and one task would have to merge them all.
+    """
     slices = slice_count(rows)
-    probabilities = [step / slices for step in range(1, slices)]
-    return [cut + 0.0 for cut in rows.approxQuantile(value, probabilities, 0.25 / slices)] or [0.0]
+    share = min(PROBES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+    probes = rows.select(value).sample(share, seed=0)
+    levels = [step / slices for step in range(1, slices)]
+    return [cut + 0.0 for cut in probes.approxQuantile(value, levels, 0.1 / slices)] or [0.0]
 
 
 def _between_cuts(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     # Adding 0.0 turns -0.0 into 0.0, which the bucket search would otherwise tell apart.
-    unsigned = rows.withColumn(value, F.col(value) + 0.0)
+    unsigned = rows.dropna(subset=value).withColumn(value, F.col(value) + 0.0)
     sliced = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(unsigned)
     return sliced.withColumn(SLICE, F.floor(SLICE))
 
 
 def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
     """Add the ``slice`` of each non-null ``value``. Equal values share a slice."""
-    rows = rows.dropna(subset=value)
     return _between_cuts(rows, value, _cuts(rows, value))
 
 
 def slice_through_ties(rows: DataFrame, value: str, row_id: Column) -> DataFrame:
     """Like :func:`slice_by_value`, but a value that fills several slices is dealt over as many."""
-    rows = rows.dropna(subset=value)
     cuts = _cuts(rows, value)
     crowded = {cut: times for cut, times in Counter(cuts).items() if times > 1}
     shares = F.map_from_arrays(

@@ -14,8 +14,18 @@ from cellcohort.workspace import parameter_table
 ARMS = (RESPONDER, NON_RESPONDER)
 
 
-def describe(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
-    """Count, mean, sample deviation, exact median and range per group, to three decimals."""
+def describe(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str = "percentage",
+    medians: DataFrame | None = None,
+) -> DataFrame:
+    """Count, mean, sample deviation, exact median and range per group, to three decimals.
+
+    ``medians`` are the groups' :func:`~.quantiles.quantile_rows` at 0.5, if already found.
+    """
+    if medians is None:
+        medians = quantile_rows(values, keys, [0.5], value)
     moments = values.groupBy(*keys).agg(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
@@ -23,8 +33,7 @@ def describe(values: DataFrame, keys: Sequence[str], value: str = "percentage")
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    midpoint = (F.col("lower") + F.col("upper")) / 2
-    medians = quantile_rows(values, keys, [0.5], value).withColumn("median", midpoint)
+    medians = medians.withColumn("median", (F.col("lower") + F.col("upper")) / 2)
     rounded = [
         round_half_even(F.col(name), 3).alias(name)
         for name in ("mean", "std", "median", "min", "max")

@@ -1,10 +1,20 @@
 """The responder analysis: do responders' cell frequencies differ from non-responders'?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellcohort.operators import distributions, inference, summaries
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.frequencies import written_cohort_values
+from cellcohort.operators.quantiles import (
+    FIVE_NUMBERS,
+    QUARTILES,
+    as_columns,
+    quantile_rows,
+    quantile_rows_of_ordered,
+)
 from cellcohort.operators.summaries import for_every_population
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.workspace import concurrently, materialize, scratch_scope
@@ -17,8 +27,9 @@ def normality_report(ordered: DataFrame) -> DataFrame:
     return for_every_population(inference.shapiro_wilk(ordered, POOLED), calibrated=False)
 
 
-def equal_variance_report(values: DataFrame) -> DataFrame:
-    return for_every_population(inference.levene_test(values, POOLED), verdict=inference.NO_VERDICT)
+def equal_variance_report(values: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    tests = inference.levene_test(values, POOLED, medians=medians)
+    return for_every_population(tests, verdict=inference.NO_VERDICT)
 
 
 def save_effect_sizes(values: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -37,33 +48,50 @@ def analyse_response(
     """
     values = written_cohort_values(sheet, trial.analysis, "sample", "response", saved=saved)
     outputs = OutputFolder(output_dir)
+    steps = _save_pooled_checks, _save_arm_summaries, _save_tests, save_effect_sizes
+    concurrently(sheet.sparkSession, *(partial(step, values, outputs) for step in steps))
+    return outputs
 
-    def describe() -> None:
-        outputs.report("summary_statistics", summaries.describe(values, BY_RESPONSE), *BY_RESPONSE)
-        save_effect_sizes(values, outputs)
+
+def _save_pooled_checks(values: DataFrame, outputs: OutputFolder) -> None:
+    """One ordering of each population serves its normality test, Q-Q points and histogram."""
+    ordered = materialize(distributions.ordered_values(values, POOLED))
 
     def draw_shapes() -> None:
-        bins = outputs.parquet("histogram", distributions.histogram(values, POOLED))
-        curves = distributions.kernel_density(values, POOLED)
+        found = quantile_rows_of_ordered(ordered, POOLED, FIVE_NUMBERS.values())
+        five_numbers = as_columns(found, POOLED, FIVE_NUMBERS)
+        bins, curves = concurrently(
+            values.sparkSession,
+            lambda: distributions.histogram(values, POOLED, five_numbers=five_numbers),
+            lambda: distributions.kernel_density(values, POOLED),
+        )
+        bins = outputs.parquet("histogram", bins)
         outputs.parquet("density", distributions.over_histogram(curves, bins, POOLED))
 
-    def draw_boxes() -> None:
-        fenced = distributions.with_fences(values, BY_RESPONSE)
-        outputs.parquet("boxes", distributions.box_summary(fenced, BY_RESPONSE))
-        outputs.parquet("box_outliers", distributions.box_outliers(fenced, BY_RESPONSE))
-
-    def check_normality() -> None:
-        ordered = materialize(distributions.ordered_values(values, POOLED))
-        outputs.report("normality", normality_report(ordered), *POOLED)
-        outputs.parquet("normal_qq", distributions.normal_qq(ordered, POOLED))
-
-    def check_variances() -> None:
-        outputs.report("equal_variance", equal_variance_report(values), *POOLED)
-
-    def test() -> None:
-        tests = for_every_population(inference.compare_responses(values))
-        outputs.report("test_report", tests, *POOLED)
-
-    steps = describe, draw_shapes, draw_boxes, check_normality, check_variances, test
-    concurrently(sheet.sparkSession, *steps)
-    return outputs
+    concurrently(
+        values.sparkSession,
+        draw_shapes,
+        lambda: outputs.report("normality", normality_report(ordered), *POOLED),
+        lambda: outputs.parquet("normal_qq", distributions.normal_qq(ordered, POOLED)),
+    )
+
+
+def _save_arm_summaries(values: DataFrame, outputs: OutputFolder) -> None:
+    """One search for the quartiles serves the summary, the variance test and the boxes."""
+    found = materialize(quantile_rows(values, BY_RESPONSE, QUARTILES.values()))
+    medians = found.where(F.col("probability") == QUARTILES["median"])
+    quartiles = as_columns(found, BY_RESPONSE, QUARTILES)
+    summary = summaries.describe(values, BY_RESPONSE, medians=medians)
+    fenced = distributions.with_fences(values, BY_RESPONSE, quartiles=quartiles)
+    concurrently(
+        values.sparkSession,
+        lambda: outputs.report("summary_statistics", summary, *BY_RESPONSE),
+        lambda: outputs.report("equal_variance", equal_variance_report(values, medians), *POOLED),
+        lambda: outputs.parquet("boxes", distributions.box_summary(fenced, BY_RESPONSE)),
+        lambda: outputs.parquet("box_outliers", distributions.box_outliers(fenced, BY_RESPONSE)),
+    )
+
+
+def _save_tests(values: DataFrame, outputs: OutputFolder) -> None:
+    tests = for_every_population(inference.compare_responses(values))
+    outputs.report("test_report", tests, *POOLED)

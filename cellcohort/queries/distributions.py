@@ -9,6 +9,7 @@ from cellcohort.operators.sketches import approximate_quartiles
 from cellcohort.plans.dashboard import SELECTABLE, SELECTION
 from cellcohort.plans.response import BY_RESPONSE, POOLED, normality_report
 from cellcohort.sources.tables import read_sheet
+from cellcohort.workspace import materialize
 
 
 def _analysis_values(spark: SparkSession, data_dir: str, trial: Trial, *carry: str) -> DataFrame:
@@ -43,7 +44,7 @@ def histogram_overlay(spark: SparkSession, data_dir: str, trial: Trial = TRIAL)
 
 def normal_qq(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """Each population's ordered frequencies against normal quantiles, with the fitted line."""
-    return distributions.normal_qq(_ordered_values(spark, data_dir, trial), POOLED)
+    return distributions.normal_qq(materialize(_ordered_values(spark, data_dir, trial)), POOLED)
 
 
 def shapiro_wilk(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:

@@ -6,7 +6,7 @@ doubled.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,16 +44,15 @@ def read_csv(
     in text columns too.
     """
     parts = [
-        _declared(_read_text(spark, files, multiline), schema, missing_text_as_null)
+        _declared(_reader(spark, multiline).csv(files), schema, missing_text_as_null)
         for files, multiline in _files_by_layout(spark, path)
     ]
     return reduce(DataFrame.union, parts)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """What :func:`write_csv` wrote, as text or as the columns of ``schema``."""
-    raw = _read_text(spark, [path], multiline=True)
-    return raw if schema is None else _declared(raw, schema, missing_text_as_null=False)
+    """What :func:`write_csv` wrote, as text or with the ``schema`` that it was written with."""
+    return _reader(spark, multiline=True).csv(path, schema, mode="FAILFAST")
 
 
 def read_sheet_csv(spark: SparkSession, path: str, missing_text_as_null: bool = False) -> DataFrame:
@@ -62,8 +61,8 @@ def read_sheet_csv(spark: SparkSession, path: str, missing_text_as_null: bool =
 
 
 def read_frequencies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The frequency table as the frequency job saved it."""
-    return read_written_csv(spark, path, FREQUENCIES.schema)
+    """A saved frequency table, in the frequency job's part files or in one file of any size."""
+    return read_csv(spark, path, FREQUENCIES.schema)
 
 
 def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
@@ -96,9 +95,9 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bo
     return [(list(map(literal_path, found)), multiline) for _, multiline, found in listed]
 
 
-def _read_text(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARK, enforceSchema=False)
-    return reader.option("multiLine", multiline).csv(paths)
+    return reader.option("multiLine", multiline)
 
 
 def _declared(raw: DataFrame, schema: StructType, missing_text_as_null: bool) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from cellcohort.sources.filesystem import SharedPath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 4 << 20
+BROADCAST_LIMIT_BYTES = 8 << 20
+# Repeated text packs a thousandfold, so only an unpacked table's size bounds its size in memory.
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 Result = TypeVar("Result")
 
@@ -74,14 +76,14 @@ def lookup(rows: DataFrame) -> DataFrame:
     plain shuffle of both sides, the shape in which adaptive execution can split a hot key; it
     cannot do that for a join fed straight from an aggregation.
     """
-    table, path = _write_scratch(rows)
+    table, path = _write_scratch(rows, **_UNPACKED)
     small = SharedPath(rows.sparkSession, path).size() <= BROADCAST_LIMIT_BYTES
     return F.broadcast(table) if small else table
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+def _write_scratch(rows: DataFrame, **options: str) -> tuple[DataFrame, str]:
     path = scratch_dir(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), path
 
 

@@ -86,7 +86,8 @@ def test_student_tails(spark):
 def test_orderings_are_counted_as_by_listing_them(small, large, u):
     placings = combinations(range(small + large), small)
     statistics = (sum(ranks) - sum(range(small)) for ranks in placings)
-    assert probability._orderings_up_to(u, small, large) == sum(found <= u for found in statistics)
+    counted = probability._orderings_up_to(u, small, large, probability._denominator_series(small))
+    assert counted == sum(found <= u for found in statistics)
 
 
 def test_exact_rank_sum_handles_any_size_of_the_larger_arm(spark):

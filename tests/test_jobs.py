@@ -6,8 +6,17 @@ from cellcohort.models.forest_search import settings_grid
 from cellcohort.operators.integrity import orphans
 from cellcohort.plans import dashboard, exports, frequencies, loading, prediction, structure
 from cellcohort.plans import study as study_module
+from cellcohort.plans.response import analyse_response
 from cellcohort.plans.study import StageFailed, Study
-from cellcohort.queries import cohorts_sql, comparisons_sql, frequencies_sql, shared_sql
+from cellcohort.queries import (
+    cohorts_sql,
+    comparisons,
+    comparisons_sql,
+    distributions,
+    distributions_sql,
+    frequencies_sql,
+    shared_sql,
+)
 from cellcohort.schemas import (
     COUNT_ENTRIES,
     FREQUENCIES,
@@ -157,6 +166,26 @@ def test_saved_frequencies_give_the_same_outputs(spark, awkward, saved, tmp_path
         assert_same_rows(from_table[name], records(rows), near=1e-9)
 
 
+def test_the_responder_analysis_shares_passes_without_changing_a_figure(spark, awkward, tmp_path):
+    outputs = analyse_response(read_sheet(spark, awkward), str(tmp_path))
+    statements = {
+        "summary_statistics": distributions_sql.GROUP_SUMMARIES,
+        "histogram": distributions_sql.HISTOGRAMS,
+        "density": distributions_sql.HISTOGRAM_OVERLAYS,
+        "boxes": distributions_sql.BOXES,
+        "box_outliers": distributions_sql.OUTLIERS,
+    }
+    for name, statement in statements.items():
+        assert_same_rows(outputs[name], run_sql(awkward, statement))
+    run_alone = {
+        "equal_variance": comparisons.levene_test,
+        "normality": distributions.shapiro_wilk,
+        "normal_qq": distributions.normal_qq,
+    }
+    for name, query in run_alone.items():
+        assert_same_rows(outputs[name], records(query(spark, awkward)))
+
+
 def test_the_dashboard_is_looked_up_by_selection(spark, awkward, saved, tmp_path):
     sheet, store = read_sheet(spark, awkward), Store.open(spark, awkward)
     outputs = dashboard.refresh_dashboard(sheet, store, str(tmp_path), saved)

@@ -79,3 +79,11 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(spark, monkeypatch)
         monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 1000)
         plan = executed_plan(flag_key_problems(rows, {"subject": None}))
     assert "Broadcast" not in plan and "skew=true" in plan
+
+
+def test_a_lookup_that_merely_packs_well_is_not_broadcast(spark):
+    rows = spark.range(20_000, numPartitions=1)
+    wordy = rows.withColumn("condition", F.repeat(F.lit("x"), 1000))
+    joined = rows.join(workspace.lookup(wordy), "id").select(F.length("condition"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" not in executed_plan(joined)

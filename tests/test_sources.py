@@ -6,9 +6,15 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellcohort.schemas import FLAG, INTEGER, REAL, SAMPLE_SHEET, TEXT, Table
+from cellcohort.schemas import FLAG, FREQUENCIES, INTEGER, REAL, SAMPLE_SHEET, TEXT, Table
 from cellcohort.sources import versioned
-from cellcohort.sources.csv_files import read_csv, read_sheet_csv, read_written_csv, write_csv
+from cellcohort.sources.csv_files import (
+    read_csv,
+    read_frequencies_csv,
+    read_sheet_csv,
+    read_written_csv,
+    write_csv,
+)
 from cellcohort.sources.upload_files import read_upload_lines
 from cellcohort.sources.versioned import VersionedTables
 from cellcohort.workspace import materialize, scratch_dir, scratch_scope
@@ -90,6 +96,15 @@ def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path):
     assert sheet.schema == SAMPLE_SHEET.schema
 
 
+def test_one_large_frequency_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = [",".join(FREQUENCIES.columns), *["s1,80,b_cell,10,12.5"] * 8000]
+    (tmp_path / "frequencies.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        table = read_frequencies_csv(spark, str(tmp_path))
+        assert table.rdd.getNumPartitions() > 10
+    assert tuples(table) == [("s1", 80, "b_cell", 10, 12.5)] * 8000
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {
         "big.csv": [f"line {number}" if number % 9 else "" for number in range(3000)],
