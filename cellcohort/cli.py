@@ -17,7 +17,9 @@ from cellcohort.plans import (
     frequencies,
     loading,
     prediction,
+    quality,
     response,
+    scoring,
     structure,
 )
 from cellcohort.plans.study import Study
@@ -38,6 +40,7 @@ OPTIONS = {
     "na_text": {"action": "store_true", "help": "read NA, None and the like in text as null"},
     "frequencies": {"help": "a saved CSV frequency table to take the percentages from"},
     "store": {"required": True, "help": "the store's folder"},
+    "model": {"required": True, "help": "the output folder of logistic, forest, pca or subtypes"},
     "inbox": {"required": True, "help": "the folder of uploaded CSV files"},
     "arrivals": {"required": True, "help": "the folder that Parquet files of sheet rows arrive in"},
     "entries": {"required": True, "help": "the folder of Parquet files with the count entry log"},
@@ -113,6 +116,12 @@ def study(given: Given) -> None:
     Study(given.spark, *paths, given.trial(), missing_text_as_null=na_text).run().show()
 
 
+@command(*SHEET_OPTIONS, "out", *TRIAL_OPTIONS)
+def check(given: Given) -> None:
+    """Report a sheet's broken keys, lost rows, stray spellings and measurement noise."""
+    quality.check_sheet(given.sheet(), given.options.out, given.trial())["label_variants"].show()
+
+
 @command(*SHEET_OPTIONS, "store", "strict")
 def load(given: Given) -> None:
     """Replace the store with a sheet's subjects, samples and counts."""
@@ -205,6 +214,18 @@ def subtypes(given: Given) -> None:
     structure.run_subtypes(**given.analysis())["profiles"].show(truncate=False)
 
 
+@command("model", *ANALYSIS_OPTIONS)
+def score(given: Given) -> None:
+    """Apply a saved model to a sheet's samples, without training again."""
+    scoring.score_sheet(model_dir=given.options.model, **given.analysis()).show()
+
+
+@command("store", *ANALYSIS_OPTIONS)
+def validate_on_store(given: Given) -> None:
+    """Train both models on a sheet and test them on the store's other subjects."""
+    scoring.validate_on_store(store=given.store(), **given.analysis())["metrics"].show()
+
+
 @command("store", "out", *TRIAL_OPTIONS)
 def baseline(given: Given) -> None:
     """Answer the baseline cohort questions from the store."""

@@ -35,12 +35,18 @@ class Cohort:
         """Only responders and non-responders, without variants such as ``Yes`` or ``pending``."""
         return self.where(response=(RESPONDER, NON_RESPONDER))
 
-    def predicate(self) -> Column:
-        matches = [
-            F.col(column).isin(*value) if isinstance(value, tuple) else F.col(column) == value
+    def rules(self) -> dict[str, Column]:
+        """What a member must meet, each rule under the name of the way to fail it."""
+        matches = {
+            f"other_{column}": (
+                F.col(column).isin(*value) if isinstance(value, tuple) else F.col(column) == value
+            )
             for column, value in self.criteria.items()
-        ]
-        return reduce(and_, matches + [F.isnotnull(column) for column in self.known], F.lit(True))
+        }
+        return matches | {f"null_{column}": F.isnotnull(column) for column in self.known}
+
+    def predicate(self) -> Column:
+        return reduce(and_, self.rules().values(), F.lit(True))
 
 
 EVERYONE = Cohort()

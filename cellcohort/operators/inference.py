@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.numbers import polynomial
 from cellcohort.functions.probability import (
+    chi_square_upper_tail,
     exact_rank_sum_two_sided,
     f1_upper_tail,
     normal_upper_tail,
@@ -20,7 +21,7 @@ from cellcohort.functions.probability import (
 )
 from cellcohort.functions.text import verdict
 from cellcohort.operators.cohorts import RESPONDER
-from cellcohort.operators.metrics import pairs_won, sweep_thresholds, tally_scores
+from cellcohort.operators.metrics import pairs_won, sweep_thresholds, tally_scores, tie_term
 from cellcohort.operators.quantiles import quantile_rows
 from cellcohort.operators.ranks import least_from_here, positions, slice_through_ties
 from cellcohort.operators.summaries import ARMS, arm_moments
@@ -103,18 +104,17 @@ def sweep_arms(values: DataFrame, keys: Sequence[str], value: str = "percentage"
     return sweep_thresholds(tallies, keys)
 
 
-def mann_whitney_u(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
-    """Does one arm tend to rank higher? ``u`` counts the pairs that the responder wins.
-
-    The ``method`` is ``exact`` if nothing ties and an arm has at most eight values, and otherwise
-    ``asymptotic``: normal, with tie and continuity corrections.
-    """
-    ties = (F.col("tied_positives") + F.col("tied_negatives")).cast("double")
+def rank_sums(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
+    """Per group: the arms' sizes and means, the number of ``distinct_values``, the pairs ``u`` that
+    the responder wins, and the ``u_variance`` that chance alone would give."""
 
     def mean(weight: str) -> Column:
         return F.try_divide(F.sum(F.col(weight) * F.col("threshold")), F.sum(weight))
 
-    sums = (
+    n_yes, n_no = F.col("n_yes").cast("double"), F.col("n_no")
+    n = n_yes + n_no
+    variance = n_yes * n_no / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
+    return (
         sweep_arms(values, keys, value)
         .groupBy(*keys)
         .agg(
@@ -124,17 +124,26 @@ def mann_whitney_u(values: DataFrame, keys: Sequence[str], value: str = "percent
             mean("tied_negatives").alias("mean_no"),
             pairs_won().alias("u"),
             F.count("*").alias("distinct_values"),
-            F.sum((ties - 1) * ties * (ties + 1)).alias("tie_term"),
+            tie_term(),
         )
+        .withColumn("u_variance", variance)
     )
+
+
+def mann_whitney_u(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
+    """Does one arm tend to rank higher? ``u`` counts the pairs that the responder wins.
+
+    The ``method`` is ``exact`` if nothing ties and an arm has at most eight values, and otherwise
+    ``asymptotic``: normal, with tie and continuity corrections.
+    """
+    sums = rank_sums(values, keys, value)
     u, n_yes, n_no, distinct = map(F.col, ("u", "n_yes", "n_no", "distinct_values"))
     n, pairs = (n_yes + n_no).cast("double"), n_yes.cast("double") * n_no
     small_and_untied = (distinct == n) & (F.least(n_yes, n_no) <= EXACT_RANK_SUM_ARM)
     method = F.when(
         (pairs > 0) & (distinct > 1), F.when(small_and_untied, "exact").otherwise("asymptotic")
     )
-    variance = pairs / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
-    z = F.try_divide(F.abs(u - pairs / 2) - 0.5, F.sqrt(variance))
+    z = F.try_divide(F.abs(u - pairs / 2) - 0.5, F.sqrt("u_variance"))
     p_value = F.when(
         F.col("method") == "asymptotic", F.least(2 * normal_upper_tail(z), F.lit(1.0))
     ).otherwise(exact_rank_sum_two_sided(F.when(F.col("method") == "exact", u), n_yes, n_no))
@@ -143,6 +152,31 @@ def mann_whitney_u(values: DataFrame, keys: Sequence[str], value: str = "percent
     )
 
 
+def independence_test(rows: DataFrame, group: str) -> DataFrame:
+    """Does the share of responders differ between the few values of ``group``?
+
+    One row, or none without responses: Pearson's ``chi_square`` test without a continuity
+    correction, and ``cramers_v``, the strength of the link from 0 to 1.
+    """
+    n, yes, everyone = F.col("n"), F.col("yes"), Window.partitionBy()
+    share = F.sum(yes).over(everyone) / F.sum(n).over(everyone)
+    chi_square = F.col("chi_square")
+    return (
+        rows.where(F.col("response").isin(*ARMS))
+        .groupBy(group)
+        .agg(F.count("*").alias("n"), F.count_if(F.col("response") == RESPONDER).alias("yes"))
+        .withColumn("term", F.try_divide((yes - n * share) ** 2, n * share * (1 - share)))
+        .agg(
+            F.sum(n).alias("n"),
+            (F.count("*") - 1).alias("df"),
+            F.when(F.count("*") > 1, F.sum("term")).alias("chi_square"),
+        )
+        .dropna(subset="n")
+        .withColumn("p_value", chi_square_upper_tail(chi_square, F.col("df")))
+        .withColumn("cramers_v", F.sqrt(chi_square / n))
+    )
+
+
 def shapiro_wilk(
     ordered: DataFrame, keys: Sequence[str], value: str = "percentage", alpha: float = ALPHA
 ) -> DataFrame:

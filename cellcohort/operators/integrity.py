@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellcohort.operators.cohorts import EVERYONE, Cohort
 from cellcohort.schemas import COUNT_COLUMNS, SAMPLE_DETAILS, SUBJECT_DETAILS
 from cellcohort.sources.store import Store
-from cellcohort.workspace import concurrently, lookup
+from cellcohort.workspace import concurrently, lookup, materialize
 
 
 def undisputed_samples(sheet: DataFrame, cohort: Cohort = EVERYONE) -> DataFrame:
@@ -55,6 +55,12 @@ def flag_key_problems(rows: DataFrame, keys: Mapping[str, Sequence[str] | None])
     return flagged.select(*rows.columns, reason.alias("reason"))
 
 
+def judge_sheet(sheet: DataFrame) -> DataFrame:
+    """The sheet's distinct rows, with a ``reason`` where the sample or subject can't be stored."""
+    keys = {"sample": None, "subject": SUBJECT_DETAILS}
+    return flag_key_problems(materialize(sheet.distinct()), keys)
+
+
 def primary_key_problems(sheet: DataFrame) -> DataFrame:
     """The null and repeated keys among the subject, sample and count rows that a sheet implies."""
 

@@ -49,6 +49,12 @@ def pairs_won() -> Column:
     return F.sum(F.col("tied_positives") * beaten)
 
 
+def tie_term() -> Column:
+    """Over a sweep: the sum of t³ - t over ties of size t, which lowers a rank test's variance."""
+    ties = (F.col("tied_positives") + F.col("tied_negatives")).cast("double")
+    return F.sum((ties - 1) * ties * (ties + 1)).alias("tie_term")
+
+
 def _precision() -> Column:
     return F.col("true_positives") / (F.col("true_positives") + F.col("false_positives"))
 
@@ -89,6 +95,20 @@ def probability_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFram
     return curve_areas(sweep_thresholds(tallies, keys), keys)
 
 
+def with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
+def calibration(scored: DataFrame, keys: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per occupied ``bin`` of probability: the ``predicted`` and ``observed`` share of label 1."""
+    index = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(*keys, index.alias("bin")).agg(
+        F.count("*").alias("samples"),
+        F.avg("probability").alias("predicted"),
+        F.avg("label").alias("observed"),
+    )
+
+
 def with_fold_summary(fold_metrics: DataFrame) -> DataFrame:
     """Add to each fold's row the ``mean_`` and population ``std_`` of both areas over the folds."""
     folds = Window.partitionBy()

@@ -1,6 +1,7 @@
 """Jobs that predict treatment response from cell frequencies.
 
 They take the sheet and, optionally, the ``saved`` frequency table to take the percentages from.
+A trained model is saved beside its results, for :func:`.scoring.score_sheet`.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.models import logistic
-from cellcohort.models.forest import ForestSettings, fit_forest, importance_table
+from cellcohort.models.forest import ForestModel, ForestSettings, fit_forest, importance_table
 from cellcohort.models.forest_search import GRID, cross_validate
+from cellcohort.models.saved import save_model
 from cellcohort.models.training_set import TrainingSet
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.features import (
@@ -20,14 +22,17 @@ from cellcohort.operators.features import (
     with_group_folds,
     with_split,
 )
-from cellcohort.operators.metrics import classification_report, probability_metrics
+from cellcohort.operators.metrics import classification_report, probability_metrics, with_prediction
 from cellcohort.schemas import POPULATIONS
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.workspace import concurrently, materialize, parameter_table, scratch_scope
 
 
-def _with_prediction(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+def predict(model: logistic.LogisticModel | ForestModel | None, samples: DataFrame) -> DataFrame:
+    """Add the ``probability`` of response and the ``prediction``; no rows without a model."""
+    if model is None:
+        return with_prediction(samples.where(F.lit(False)).select("*", logistic.probability(None)))
+    return with_prediction(model.with_probability(samples))
 
 
 def logistic_samples(
@@ -51,7 +56,7 @@ def hold_out_logistic(samples: DataFrame) -> tuple[logistic.LogisticModel | None
     rows = materialize(with_split(samples))
     model = logistic.fit_logistic(rows.where(F.col("split") == "train"))
     scored = rows.select("sample", "split", "label", logistic.probability(model))
-    return model, _with_prediction(scored)
+    return model, with_prediction(scored)
 
 
 def held_out(predictions: DataFrame) -> DataFrame:
@@ -66,6 +71,7 @@ def run_logistic(
     ``metrics`` and ``classification_report``."""
     spark = sheet.sparkSession
     model, predictions = hold_out_logistic(logistic_samples(sheet, saved, trial))
+    save_model(spark, output_dir, model)
     outputs = OutputFolder(output_dir)
     test = held_out(outputs.parquet("predictions", predictions))
     coefficients = logistic.coefficient_table(spark, model)
@@ -95,13 +101,17 @@ def run_forest(
     data = TrainingSet.of(materialize(with_folds(forest_samples(sheet, saved, trial))))
     search = cross_validate(data, grid)
     refitted = fit_forest(data, search.best) if search.best else None
+    save_model(spark, output_dir, refitted.model() if refitted else None)
     class_sizes = [data.training_sizes().tolist()]
     sizes = parameter_table(spark, class_sizes, "negatives bigint, positives bigint")
     outputs = OutputFolder(output_dir)
-    outputs.report("cohort", sizes)
-    outputs.report("candidates", search.candidate_table(spark))
-    outputs.report("folds", search.fold_table(spark), "fold")
-    outputs.report("importances", importance_table(spark, refitted), "position")
+    concurrently(
+        spark,
+        lambda: outputs.report("cohort", sizes),
+        lambda: outputs.report("candidates", search.candidate_table(spark)),
+        lambda: outputs.report("folds", search.fold_table(spark), "fold"),
+        lambda: outputs.report("importances", importance_table(spark, refitted), "position"),
+    )
     return outputs
 
 
@@ -173,8 +183,5 @@ def score_unassessed(
         complete_features(sheet, trial.sampled, *carry, features=CLINICAL_FEATURES, saved=saved)
     )
     forest = fit_forest(TrainingSet.of(samples.dropna(subset="label")), settings)
-    if forest is None:
-        scored = samples.where(F.lit(False)).withColumn("probability", F.lit(None).cast("double"))
-    else:
-        scored = forest.with_probability(samples.where(F.isnull("response")))
-    return _with_prediction(scored.select("sample", "subject", "probability"))
+    scored = predict(forest.model() if forest else None, samples.where(F.isnull("response")))
+    return scored.select("sample", "subject", "probability", "prediction")

@@ -1,8 +1,12 @@
-"""Jobs that look for structure in the analysis cohort without using its responses."""
+"""Jobs that look for structure in the analysis cohort without using its responses.
+
+Each saves its model beside its results, for :func:`.scoring.score_sheet`.
+"""
 
 from pyspark.sql import DataFrame
 
 from cellcohort.models.pca import PrincipalComponents
+from cellcohort.models.saved import save_model
 from cellcohort.models.subtypes import SUBTYPES, Subtypes
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.features import complete_features
@@ -22,11 +26,16 @@ def run_pca(
     sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
 ) -> OutputFolder:
     """Write the samples' ``scores`` on two principal components, and the explained ``variance``."""
+    spark = sheet.sparkSession
     samples = analysis_samples(sheet, saved, trial)
     components = PrincipalComponents.fit(samples)
+    save_model(spark, output_dir, components if components.scaler.samples > 1 else None)
     outputs = OutputFolder(output_dir)
-    outputs.report("variance", components.variance_table(sheet.sparkSession), "component")
-    outputs.parquet("scores", components.scores(samples, "response"))
+    concurrently(
+        spark,
+        lambda: outputs.report("variance", components.variance_table(spark), "component"),
+        lambda: outputs.parquet("scores", components.scores(samples, "response")),
+    )
     return outputs
 
 
@@ -42,6 +51,7 @@ def run_subtypes(
     spark = sheet.sparkSession
     samples = analysis_samples(sheet, saved, trial)
     subtypes = Subtypes.fit(samples, count)
+    save_model(spark, output_dir, subtypes if subtypes.sizes else None)
     outputs = OutputFolder(output_dir)
     concurrently(
         spark,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOPICS = (
     "store",
+    "quality",
     "frequencies",
     "cohorts",
     "distributions",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellcohort.operators import inference, metrics, summaries
+from cellcohort.operators import adjusted, inference, longitudinal, metrics, summaries
 from cellcohort.operators.cohorts import BLOOD, EVERYONE, TRIAL, Trial
 from cellcohort.operators.frequencies import (
     cohort_percentages,
@@ -11,6 +11,7 @@ from cellcohort.operators.frequencies import (
     stored_cohort_values,
     written_cohort_values,
 )
+from cellcohort.operators.longitudinal import TIME
 from cellcohort.operators.reshape import to_long
 from cellcohort.operators.sketches import approximate_roc_auc
 from cellcohort.operators.summaries import for_every_population
@@ -26,8 +27,6 @@ from cellcohort.sources.store import Store
 from cellcohort.sources.tables import read_sheet
 from cellcohort.workspace import scratch_dir
 
-TIME = "time_from_treatment_start"
-
 
 def _arm_values(spark: SparkSession, data_dir: str, trial: Trial, *groups: str) -> DataFrame:
     cohort = trial.compared.with_known(*groups)
@@ -81,6 +80,28 @@ def subject_level_comparison(spark: SparkSession, data_dir: str, trial: Trial =
     return for_every_population(inference.with_q_values(tests.drop("t", "df")))
 
 
+def effect_size_intervals(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """The gap between the arms' means, with a 95% interval that allows for repeated samples."""
+    return adjusted.difference_intervals(_arm_values(spark, data_dir, trial, "subject"), POOLED)
+
+
+def project_adjusted_comparison(
+    spark: SparkSession, data_dir: str, trial: Trial = TRIAL
+) -> DataFrame:
+    """A rank test within projects, so that labs which measure differently can't fake an effect."""
+    values = _arm_values(spark, data_dir, trial, "project")
+    tests = adjusted.stratified_rank_test(values, POOLED, strata=["project"])
+    return _with_significance(inference.with_q_values(tests))
+
+
+def paired_change_test(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """Whether subjects' frequencies moved from their own baseline, per response and time point."""
+    samples = cohort_percentages(read_sheet(spark, data_dir), trial.compared)
+    changes = longitudinal.visit_changes(longitudinal.visit_means(samples))
+    tests = longitudinal.signed_rank_test(changes, ["response", TIME, "population"])
+    return _with_significance(inference.with_pooled_q_values(tests))
+
+
 def treatment_response_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test report for every condition, treatment and sample type at once."""
     family = ["condition", "treatment", "sample_type"]
@@ -93,8 +114,8 @@ def project_visit_fdr_screen(spark: SparkSession, data_dir: str, trial: Trial =
     """A rank test per project, time point and population, all adjusted as one family."""
     keys = ["project", TIME, "population"]
     tests = inference.mann_whitney_u(_arm_values(spark, data_dir, trial, "project", TIME), keys)
-    adjusted = inference.with_pooled_q_values(tests.select(*keys, "n_yes", "n_no", "p_value"))
-    return _with_significance(adjusted)
+    pooled = inference.with_pooled_q_values(tests.select(*keys, "n_yes", "n_no", "p_value"))
+    return _with_significance(pooled)
 
 
 def panel_response_screen(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:

@@ -11,6 +11,9 @@ from cellcohort.operators import features, metrics
 from cellcohort.operators.cohorts import EVERYONE, TRIAL, Trial
 from cellcohort.operators.integrity import undisputed_samples
 from cellcohort.plans import prediction
+from cellcohort.plans.scoring import validate_on_store
+from cellcohort.sources.outputs import OutputFolder
+from cellcohort.sources.store import Store
 from cellcohort.sources.tables import read_sheet
 from cellcohort.workspace import materialize, scratch_dir
 
@@ -20,6 +23,17 @@ def _labels(spark: SparkSession, data_dir: str, trial: Trial) -> DataFrame:
     return materialize(samples.select("sample", features.response_label()))
 
 
+def _held_out_predictions(spark: SparkSession, data_dir: str, trial: Trial) -> DataFrame:
+    samples = prediction.logistic_samples(read_sheet(spark, data_dir), trial=trial)
+    _, predictions = prediction.hold_out_logistic(samples)
+    return prediction.held_out(predictions)
+
+
+def _store_validation(spark: SparkSession, data_dir: str, trial: Trial) -> OutputFolder:
+    sheet, store = read_sheet(spark, data_dir), Store.open(spark, data_dir)
+    return validate_on_store(sheet, store, scratch_dir(spark, "validation"), trial=trial)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """One row per analysis sample: five percentages, age, a male indicator and the response."""
     matrix = features.feature_matrix(read_sheet(spark, data_dir), trial.analysis)
@@ -52,9 +66,12 @@ def logistic_response_model(spark: SparkSession, data_dir: str, trial: Trial = T
 
 def classification_report(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """The logistic model's held-out precision, recall and F1 per class, with averages."""
-    samples = prediction.logistic_samples(read_sheet(spark, data_dir), trial=trial)
-    _, predictions = prediction.hold_out_logistic(samples)
-    return metrics.classification_report(prediction.held_out(predictions))
+    return metrics.classification_report(_held_out_predictions(spark, data_dir, trial))
+
+
+def logistic_holdout_metrics(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """The logistic model's held-out ROC-AUC and average precision."""
+    return metrics.probability_metrics(_held_out_predictions(spark, data_dir, trial))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
@@ -122,3 +139,13 @@ def model_comparison(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -
     """Run both prediction jobs and set the tuned forest's scores against the logistic model's."""
     sheet, output_dir = read_sheet(spark, data_dir), scratch_dir(spark, "models")
     return prediction.compare_models(sheet, output_dir, trial=trial)["model_metrics"]
+
+
+def store_model_validation(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """Both models' ROC-AUC and average precision on stored subjects that they have never seen."""
+    return _store_validation(spark, data_dir, trial)["metrics"]
+
+
+def model_calibration(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """Predicted against observed response rates of both models, on unseen stored subjects."""
+    return _store_validation(spark, data_dir, trial)["calibration"]

@@ -1,23 +1,33 @@
 """Structure in the analysis cohort: principal components and immune subtypes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellcohort.models.pca import PrincipalComponents
 from cellcohort.models.scaling import Scaler
 from cellcohort.models.subtypes import Subtypes, inertia_by_count
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.distributions import grid_counts
-from cellcohort.operators.features import stored_features
+from cellcohort.operators.features import complete_features, stored_features
+from cellcohort.operators.inference import independence_test
+from cellcohort.operators.longitudinal import PERSON, TIME, transitions, visit_means
 from cellcohort.plans.structure import analysis_samples, run_pca, run_subtypes
 from cellcohort.schemas import CELL_COUNTS
 from cellcohort.sources.tables import read_sheet, read_table
-from cellcohort.workspace import scratch_dir
+from cellcohort.workspace import materialize, scratch_dir
 
 
 def _samples(spark: SparkSession, data_dir: str, trial: Trial) -> DataFrame:
     return analysis_samples(read_sheet(spark, data_dir), trial=trial)
 
 
+def _visit_subtypes(spark: SparkSession, data_dir: str, trial: Trial) -> DataFrame:
+    """Each subject's visits, placed into the subtypes of the analysis samples."""
+    sheet = read_sheet(spark, data_dir)
+    samples = materialize(complete_features(sheet, trial.analysis, *PERSON, TIME))
+    return Subtypes.fit(samples).members(visit_means(samples))
+
+
 def standardize_features(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """The analysis samples' five frequencies as z-scores."""
     samples = _samples(spark, data_dir, trial)
@@ -62,6 +72,17 @@ def subtype_response_crosstab(
     return Subtypes.fit(samples).response_shares(samples)
 
 
+def subtype_response_test(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """Whether a subject's subtype at baseline predicts response, each subject counting once."""
+    baselines = _visit_subtypes(spark, data_dir, trial).where(F.col(TIME) == 0)
+    return independence_test(baselines, "cluster").withColumnRenamed("n", "subjects")
+
+
+def subtype_transitions(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """How subjects move between subtypes during treatment, per response and time point."""
+    return transitions(_visit_subtypes(spark, data_dir, trial), "cluster")
+
+
 def subtype_count_sweep(
     spark: SparkSession, data_dir: str, trial: Trial = TRIAL, most: int = 8
 ) -> DataFrame:

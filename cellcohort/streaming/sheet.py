@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.models.logistic import LogisticModel, fit_logistic, probability
+from cellcohort.models.saved import load_model, model_file, to_json
 from cellcohort.operators.cohorts import BLOOD, TRIAL, Trial
 from cellcohort.operators.enrolment import per_measure
 from cellcohort.operators.features import response_label, stored_features
@@ -16,7 +17,6 @@ from cellcohort.operators.inference import with_welch_test
 from cellcohort.operators.reshape import described_samples
 from cellcohort.operators.summaries import arm_moments
 from cellcohort.schemas import FREQUENCIES, POPULATIONS, STORE_NAMES, SUBJECT_DETAILS
-from cellcohort.sources.filesystem import SharedPath
 from cellcohort.sources.store import Store
 from cellcohort.streaming.dedupe import first_arrivals
 from cellcohort.streaming.sinks import LiveTable, StreamFolder
@@ -89,14 +89,13 @@ def score_arrivals(
     use that one, so all scores are comparable. If the store lacks a class, no input is consumed.
     """
     spark = sheet.sparkSession
-    model_file = SharedPath(spark, folder.path("model.json"))
-    if not model_file.exists():
+    if not model_file(spark, folder.root).exists():
         trained = train_on_store(store, trial)
         if trained is None:
             no_scores = parameter_table(spark, [], "sample string, probability double")
             return LiveTable([], lambda: no_scores)
-        model_file.publish_text(trained.to_json())
-    model = LogisticModel.from_json(model_file.read_text())
+        model_file(spark, folder.root).publish_text(to_json(trained))
+    model = load_model(spark, folder.root)
     new_rows = first_arrivals(sheet.where(trial.treated.with_known("sample").predicate()))
     features = as_percentages(new_rows).dropna(subset=list(POPULATIONS))
     return folder.append("scores", features.select("sample", probability(model)))

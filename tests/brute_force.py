@@ -69,6 +69,44 @@ def mann_whitney(yes: list[float], no: list[float]) -> dict:
     return {"u": u, "p_value": min(1.0, math.erfc(z / math.sqrt(2))), "method": "asymptotic"}
 
 
+def mid_ranks(values: list[float]) -> np.ndarray:
+    x = np.array(values)
+    return np.array([np.sum(x < value) + (np.sum(x == value) + 1) / 2 for value in x])
+
+
+def normal_test(surplus: float, spread: float) -> dict:
+    z = float(surplus / math.sqrt(spread))
+    return {"z": z, "p_value": math.erfc(abs(z) / math.sqrt(2))}
+
+
+def van_elteren(strata: list[tuple[list[float], list[float]]]) -> dict:
+    """The responders' summed rank scores against drawing them without replacement."""
+    surplus = spread = 0.0
+    for yes, no in strata:
+        scores = mid_ranks(yes + no) / (len(yes + no) + 1)
+        surplus += np.sum(scores[: len(yes)] - 0.5)
+        spread += len(yes) * len(no) / len(scores) * scores.var(ddof=1)
+    return normal_test(surplus, spread)
+
+
+def signed_rank(changes: list[float]) -> dict:
+    """The rises' summed ranks against tossing a coin for each sign."""
+    ranks, rose = mid_ranks(np.abs(changes)), np.array(changes) > 0
+    counts = {"rises": int(rose.sum()), "falls": int((~rose).sum()), "w": float(ranks[rose].sum())}
+    return counts | normal_test(counts["w"] - ranks.sum() / 2, np.sum(ranks**2) / 4)
+
+
+def clustered_slope(x: list[bool], y: list[float], clusters: list[str]) -> tuple[float, float]:
+    """The least-squares slope and its sandwich standard error."""
+    design, names = np.column_stack([np.ones(len(x)), x]), np.array(clusters, object)
+    bread = np.linalg.inv(design.T @ design)
+    fitted = bread @ design.T @ y
+    scores = design * (y - design @ fitted)[:, None]
+    sums = np.array([scores[names == name].sum(axis=0) for name in set(clusters)])
+    covariance = bread @ sums.T @ sums @ bread * len(sums) / (len(sums) - 1)
+    return float(fitted[1]), math.sqrt(covariance[1, 1])
+
+
 def shapiro(values: list[float]) -> dict:
     n, x = len(values), np.sort(values)
     if n < 3 or x[0] == x[-1]:

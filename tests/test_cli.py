@@ -49,6 +49,20 @@ def test_uploads_are_ingested_once_or_watched(tmp_path):
     assert pq.read_table(tmp_path / "live/upload_counts").num_rows == 5
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_check_shows_the_rows_that_a_stray_spelling_loses(tmp_path):
+    stray = RECORD.replace("PBMC", " pbmc").replace("s1", "s2")
+    (tmp_path / "sheet.csv").write_text("\n".join([HEADER, RECORD, RECORD, stray]), "utf-8")
+    run("check", sheet=tmp_path / "sheet.csv", out=tmp_path)
+
+    def report(name: str) -> list[str]:
+        (file,) = tmp_path.glob(f"{name}/*.csv")
+        return file.read_text().splitlines()[1:]
+
+    assert report("label_variants") == ["sample_type, pbmc,1,PBMC"]
+    assert report("attrition") == ["p1,kept,1", "p1,other_sample_type,1", "p1,repeated_row,1"]
+
+
 def test_every_command_and_query_explains_itself():
     assert all(function.__doc__ for function in [*cli.COMMANDS, *catalog().values()])
     assert "watch-uploads" in cli.build_parser().format_help()

@@ -49,7 +49,7 @@ def test_a_candidate_read_off_a_larger_forest_equals_one_grown_alone(planted, da
     grid = settings_grid(trees=[10, 20], max_depth=[3, 5], min_split=[2, 200], min_leaf=[1, 30])
     nested = cross_validate(data, grid).scores[small][2]
     alone = grow_forests(data, [Variant(2, small.min_leaf, small.min_split)], 10, 3)
-    scored = alone.with_probability(planted.where("fold = 2")).toPandas()
+    scored = alone.model().with_probability(planted.where("fold = 2")).toPandas()
     assert (nested.fold, nested.positives + nested.negatives) == (2, len(scored))
     expected = brute_force.areas(scored.label, scored.probability)
     assert (nested.roc_auc, nested.pr_auc) == pytest.approx(expected, abs=1e-4)

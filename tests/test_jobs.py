@@ -7,6 +7,7 @@ from cellcohort.operators.integrity import orphans
 from cellcohort.plans import dashboard, exports, frequencies, loading, prediction, structure
 from cellcohort.plans import study as study_module
 from cellcohort.plans.response import analyse_response
+from cellcohort.plans.scoring import score_sheet
 from cellcohort.plans.study import StageFailed, Study
 from cellcohort.queries import (
     cohorts_sql,
@@ -166,6 +167,34 @@ def test_saved_frequencies_give_the_same_outputs(spark, awkward, saved, tmp_path
         assert_same_rows(from_table[name], records(rows), near=1e-9)
 
 
+@pytest.mark.parametrize(
+    "job, output, columns",
+    [
+        (prediction.run_logistic, "predictions", ["sample", "probability", "prediction"]),
+        (structure.run_pca, "scores", ["sample", "pc1", "pc2"]),
+        (structure.run_subtypes, "assignments", ["sample", "cluster", "cluster_name"]),
+    ],
+)
+def test_a_saved_model_repeats_its_jobs_results(spark, awkward, tmp_path, job, output, columns):
+    sheet, folder = read_sheet(spark, awkward), str(tmp_path)
+    trained = job(sheet, folder)[output].select(columns)
+    scored = score_sheet(sheet, folder, folder)
+    assert_same_rows(scored.join(trained, "sample", "left_semi").select(columns), records(trained))
+    assert scored.count() > trained.count()
+
+    job(sheet.limit(0), folder)
+    with pytest.raises(ValueError, match="too few samples"):
+        score_sheet(sheet, folder, folder)
+
+
+def test_a_saved_forest_scores_like_a_fresh_one(spark, awkward, tmp_path):
+    sheet, folder = read_sheet(spark, awkward), str(tmp_path)
+    prediction.run_forest(sheet, folder, grid=SMALL_GRID[:1])
+    fresh = prediction.score_unassessed(sheet, settings=SMALL_GRID[0])
+    scored = score_sheet(sheet, folder, folder).join(fresh, "sample", "left_semi")
+    assert tuples(scored) == tuples(fresh) != []
+
+
 def test_the_responder_analysis_shares_passes_without_changing_a_figure(spark, awkward, tmp_path):
     outputs = analyse_response(read_sheet(spark, awkward), str(tmp_path))
     statements = {

@@ -5,7 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cellcohort.operators import distributions, features, inference, metrics, ranks, summaries
+from cellcohort.operators import (
+    adjusted,
+    distributions,
+    features,
+    inference,
+    metrics,
+    ranks,
+    summaries,
+)
 from cellcohort.operators.quantiles import hazen, linear, quantiles
 from cellcohort.operators.reshape import to_long, to_wide
 from cellcohort.operators.sketches import approximate_cohort_sizes, approximate_roc_auc
@@ -61,6 +69,36 @@ def test_two_sample_tests_on_small_and_degenerate_groups(spark, operator, plain,
         assert {column: found[name][column] for column in expected} == pytest.approx(expected), name
 
 
+def test_a_difference_between_labs_is_no_effect_within_them(spark):
+    labs = {"high": ([11, 12, 13] * 9, [11, 12, 13]), "low": ([1, 2, 3], [1, 2, 3] * 9)}
+    labs |= {"one arm": ([50, 60], []), "all equal": ([5], [5, 5])}
+    values = long_values(spark, labs).withColumn("population", F.lit("b_cell"))
+    assert inference.mann_whitney_u(values, ["population"]).first().p_value < 1e-6
+    within = adjusted.stratified_rank_test(values, ["population"], ["g"])
+    assert tuples(within) == [("b_cell", 2, 30, 30, 0.5, 0.0, 1.0)]
+
+
+def test_copies_of_every_sample_do_not_narrow_an_interval(spark):
+    values = long_values(spark, ARMS).withColumnRenamed("sample", "subject")
+    once = by_group(adjusted.difference_intervals(values, ["g"]))
+    twice = by_group(adjusted.difference_intervals(values.union(values), ["g"]))
+    assert once.keys() == ARMS.keys() - {"one arm", "single value"}
+    assert twice == {name: pytest.approx(row) for name, row in once.items()}
+
+
+@pytest.mark.parametrize(
+    "groups, expected",
+    [
+        ({"a": ([0] * 30, [0] * 10), "b": ([0] * 10, [0] * 30)}, (80, 1, 20.0, 7.744216e-6, 0.5)),
+        ({"a": ([0], [0])}, (2, 0, None, None, None)),
+        ({"a": ([0], []), "b": ([0], [])}, (2, 1, None, None, None)),
+    ],
+)
+def test_independence_needs_two_groups_and_both_responses(spark, groups, expected):
+    found = inference.independence_test(long_values(spark, groups), "g")
+    assert tuples(found) == [pytest.approx(expected)]
+
+
 def test_shapiro_wilk_for_every_small_size(spark):
     rng = np.random.default_rng(2)
     groups = {str(n): rng.gamma(2, size=n) for n in range(1, 15)}

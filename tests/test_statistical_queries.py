@@ -160,6 +160,45 @@ def test_subject_level_comparison(spark, study, arm_values):
     assert_agrees(comparisons.subject_level_comparison(spark, study), expected)
 
 
+def test_effect_size_intervals(spark, study, arm_values):
+    known, expected = [row for row in arm_values if row["subject"] is not None], []
+    for (population,), rows in grouped(known, "population").items():
+        arms, subjects = zip(*((row["response"] == "yes", row["subject"]) for row in rows))
+        gap, error = brute_force.clustered_slope(arms, percentages(rows), subjects)
+        reach = error * brute_force.NORMAL.inv_cdf(0.975)
+        interval = {"difference": gap, "std_error": error, "low": gap - reach, "high": gap + reach}
+        expected.append({"population": population, "subjects": len(set(subjects))} | interval)
+    assert_same_rows(comparisons.effect_size_intervals(spark, study), expected, near=1e-9)
+
+
+def test_project_adjusted_comparison(spark, study, arm_values):
+    known, expected = [row for row in arm_values if row["project"] is not None], []
+    for (population,), rows in grouped(known, "population").items():
+        projects = grouped(rows, "project").values()
+        arms = [(percentages(found, "yes"), percentages(found, "no")) for found in projects]
+        strata = [(yes, no) for yes, no in arms if yes and no and len(set(yes + no)) > 1]
+        m, n, u = np.array([(*map(len, both), brute_force.pairs_won(*both)) for both in strata]).T
+        share = float(np.average(u / m / n, weights=m * n / (m + n + 1)))
+        sizes = {"strata": len(strata), "n_yes": int(m.sum()), "n_no": int(n.sum())}
+        test = brute_force.van_elteren(strata)
+        expected.append({"population": population, "win_share": share} | sizes | test)
+    found = comparisons.project_adjusted_comparison(spark, study)
+    assert_same_rows(found, adjusted(expected), rel=1e-7)
+
+
+def test_paired_change_test(spark, study, arm_values):
+    keys = ["response", sql.TIME, "population"]
+    visits = grouped(arm_values, "subject", *keys).items()
+    means = {key: np.mean(percentages(rows)) for key, rows in visits if None not in key}
+    changes = {}
+    for (subject, response, time, population), later in means.items():
+        first = means.get((subject, response, 0, population))
+        if time > 0 and first is not None and (change := np.round(later - first, 9)):
+            changes.setdefault((response, time, population), []).append(change)
+    tests = [dict(zip(keys, key)) | brute_force.signed_rank(changes[key]) for key in changes]
+    assert_same_rows(comparisons.paired_change_test(spark, study), adjusted(tests), rel=1e-7)
+
+
 def test_stream_response_monitor(spark, study):
     keys = ["condition", "treatment", "population"]
     values = f"""

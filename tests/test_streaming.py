@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cellcohort.models.logistic import LogisticModel
+from cellcohort.models.saved import load_model
 from cellcohort.queries import frequencies_sql, streams, streams_sql
 from cellcohort.queries.store_sql import ACCEPTED_RECORDS
 from cellcohort.schemas import CELL_COUNTS, COUNT_COLUMNS, COUNT_ENTRIES, SAMPLE_SHEET, Table
@@ -157,7 +157,7 @@ def test_scoring_resumes_with_the_saved_model(spark, built_studies, tmp_path):
     deliver(inbox, SAMPLE_SHEET, [sheet_row("second")])
     (_, first), (_, second) = tuples(run(built_studies["empty"]))
     assert first == second
-    assert LogisticModel.from_json((output / "model.json").read_text()).scaler.samples > 0
+    assert load_model(spark, str(output)).scaler.samples > 0
 
 
 def test_each_uploaded_file_counts_once(spark, built_studies, tmp_path):
