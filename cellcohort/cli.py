@@ -36,7 +36,8 @@ from cellcohort.streaming import entries, sheet, uploads
 from cellcohort.streaming.sinks import StreamFolder
 
 OPTIONS = {
-    "sheet": {"required": True, "help": "the lab export: a headed CSV file, folder or pattern"},
+    "sheet": {"required": True, "help": "the lab export: a file, folder or pattern"},
+    "format": {"choices": ("csv", "parquet"), "default": "csv", "help": "default: headed CSV"},
     "na_text": {"action": "store_true", "help": "read NA, None and the like in text as null"},
     "frequencies": {"help": "a saved CSV frequency table to take the percentages from"},
     "store": {"required": True, "help": "the store's folder"},
@@ -55,7 +56,7 @@ OPTIONS = {
     "sample_type": {"default": TRIAL.sample_type, "help": "default: %(default)s"},
 }
 TRIAL_OPTIONS = tuple(vars(TRIAL))
-SHEET_OPTIONS = ("sheet", "na_text")
+SHEET_OPTIONS = ("sheet", "format", "na_text")
 ANALYSIS_OPTIONS = (*SHEET_OPTIONS, "frequencies", "out", *TRIAL_OPTIONS)
 
 
@@ -67,6 +68,9 @@ class Given:
     options: argparse.Namespace
 
     def sheet(self) -> DataFrame:
+        if self.options.format == "parquet":
+            rows = self.spark.read.parquet(self.options.sheet)
+            return rows.select(SAMPLE_SHEET.columns).to(SAMPLE_SHEET.schema)
         return read_sheet_csv(self.spark, self.options.sheet, self.options.na_text)
 
     def store(self) -> Store:
@@ -109,9 +113,9 @@ def command(*options: str):
     return register
 
 
-@command(*SHEET_OPTIONS, "out", *TRIAL_OPTIONS)
+@command("sheet", "na_text", "out", *TRIAL_OPTIONS)
 def study(given: Given) -> None:
-    """Run the five main jobs in order, resuming after a stop."""
+    """Run the five main jobs in order on a CSV sheet, resuming after a stop."""
     paths, na_text = (given.options.sheet, given.options.out), given.options.na_text
     Study(given.spark, *paths, given.trial(), missing_text_as_null=na_text).run().show()
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcohort.functions.numbers import percentage, row_total, zero_below
+from cellcohort.functions.numbers import percentage, row_total
 from cellcohort.operators.cohorts import Cohort
 from cellcohort.operators.integrity import undisputed_samples
 from cellcohort.operators.reshape import described_samples, to_long, to_wide
@@ -67,8 +67,20 @@ def sample_metadata(sheet: DataFrame, metadata: Sequence[str] = METADATA) -> Dat
 
 
 def frequencies_with_metadata(sheet: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
-    """Each frequency row with each version of its sample's metadata, joined while still wide."""
-    described = sheet.drop(*metadata).join(sample_metadata(sheet, metadata), "sample")
+    """Each frequency row with each version of its sample's metadata.
+
+    Most samples have one version, the row's own, so only the other samples' versions are joined.
+    They are usually few enough to broadcast, and then no sample's rows meet in one task.
+    """
+    rows, own = sheet.dropna(subset="sample"), F.struct(*metadata)
+    samples = rows.groupBy("sample").agg((F.min(own) != F.max(own)).alias("varies"))
+    varying = rows.join(lookup(samples.where("varies").select("sample")), "sample", "left_semi")
+    versions = lookup(sample_metadata(varying, metadata).select("sample", own.alias("version")))
+    described = (
+        rows.join(versions, "sample", "left")
+        .withColumn("version", F.coalesce("version", own))
+        .select("sample", *POPULATIONS, "version.*")
+    )
     return wide_frequencies(described, carry=metadata)
 
 
@@ -114,38 +126,3 @@ def stored_cohort_values(store: Store, cohort: Cohort, *carry: str) -> DataFrame
     members = described_samples(store).where(cohort.predicate()).select("sample_id", *carry)
     frequencies = long_frequencies(store.cell_counts.join(members, "sample_id"), carry)
     return frequencies.dropna(subset="percentage").select(*carry, "population", "percentage")
-
-
-def change_from_baseline(samples: DataFrame, cell_counts: DataFrame) -> DataFrame:
-    """Each follow-up percentage against the subject's mean at time 0 in the same sample type.
-
-    Baselines are averaged before the join, so a donor with very many of them multiplies no rows.
-    """
-    time = F.col("time_from_treatment_start")
-    details = ["subject_id", "sample_type", "time_from_treatment_start"]
-    series = ["subject_id", "sample_type", "population"]
-    visits = samples.dropna(subset=details).where(time >= 0)
-    frequencies = long_frequencies(cell_counts.join(visits, "sample_id"), details)
-    values = materialize(frequencies.dropna(subset="percentage").drop("count", "total_count"))
-    baselines = (
-        values.where(time == 0)
-        .groupBy(series)
-        .agg(
-            F.count("*").alias("baseline_samples"), F.avg("percentage").alias("baseline_percentage")
-        )
-    )
-    change = zero_below(F.col("percentage") - F.col("baseline_percentage"), 1e-9)
-    return (
-        values.where(time > 0)
-        .join(lookup(baselines), series)
-        .select(
-            F.col("sample").alias("sample_id"),
-            "population",
-            "subject_id",
-            time,
-            "baseline_samples",
-            "baseline_percentage",
-            "percentage",
-            change.alias("change"),
-        )
-    )

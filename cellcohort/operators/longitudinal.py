@@ -5,18 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcohort.functions.numbers import percentage, round_half_even
+from cellcohort.functions.numbers import percentage, round_half_even, zero_below
 from cellcohort.functions.probability import normal_upper_tail
+from cellcohort.operators.frequencies import long_frequencies
 from cellcohort.operators.metrics import pairs_won, sweep_thresholds, tally_scores, tie_term
 from cellcohort.operators.reshape import to_long
-from cellcohort.schemas import POPULATIONS
-from cellcohort.workspace import materialize
+from cellcohort.schemas import POPULATIONS, TIME
+from cellcohort.workspace import lookup, materialize
 
-TIME = "time_from_treatment_start"
 # A subject recorded with two responses is followed separately under each.
 PERSON = ("subject", "response")
 
 
+def change_from_baseline(samples: DataFrame, cell_counts: DataFrame) -> DataFrame:
+    """Each follow-up percentage against the subject's mean at time 0 in the same sample type.
+
+    Baselines are averaged before the join, so a donor with very many of them multiplies no rows.
+    """
+    time = F.col(TIME)
+    details = ["subject_id", "sample_type", TIME]
+    series = ["subject_id", "sample_type", "population"]
+    visits = samples.dropna(subset=details).where(time >= 0)
+    frequencies = long_frequencies(cell_counts.join(visits, "sample_id"), details)
+    values = materialize(frequencies.dropna(subset="percentage").drop("count", "total_count"))
+    baselines = (
+        values.where(time == 0)
+        .groupBy(series)
+        .agg(
+            F.count("*").alias("baseline_samples"), F.avg("percentage").alias("baseline_percentage")
+        )
+    )
+    change = zero_below(F.col("percentage") - F.col("baseline_percentage"), 1e-9)
+    return (
+        values.where(time > 0)
+        .join(lookup(baselines), series)
+        .select(
+            F.col("sample").alias("sample_id"),
+            "population",
+            "subject_id",
+            time,
+            "baseline_samples",
+            "baseline_percentage",
+            "percentage",
+            change.alias("change"),
+        )
+    )
+
+
 def visit_means(samples: DataFrame) -> DataFrame:
     """One row per person and time from 0 on, with the mean percentages of that visit's samples.
 

@@ -99,8 +99,8 @@ def run_forest(
     """
     spark = sheet.sparkSession
     data = TrainingSet.of(materialize(with_folds(forest_samples(sheet, saved, trial))))
-    search = cross_validate(data, grid)
-    refitted = fit_forest(data, search.best) if search.best else None
+    search = cross_validate(data, grid, refit=True)
+    refitted = search.refitted
     save_model(spark, output_dir, refitted.model() if refitted else None)
     class_sizes = [data.training_sizes().tolist()]
     sizes = parameter_table(spark, class_sizes, "negatives bigint, positives bigint")

@@ -11,7 +11,6 @@ from cellcohort.operators.frequencies import (
     stored_cohort_values,
     written_cohort_values,
 )
-from cellcohort.operators.longitudinal import TIME
 from cellcohort.operators.reshape import to_long
 from cellcohort.operators.sketches import approximate_roc_auc
 from cellcohort.operators.summaries import for_every_population
@@ -21,7 +20,7 @@ from cellcohort.plans.response import (
     equal_variance_report,
     save_effect_sizes,
 )
-from cellcohort.schemas import POPULATIONS
+from cellcohort.schemas import POPULATIONS, TIME
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.sources.store import Store
 from cellcohort.sources.tables import read_sheet

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.operators import frequencies
+from cellcohort.operators import frequencies, longitudinal
 from cellcohort.operators.reshape import to_wide_panel
 from cellcohort.plans.frequencies import apply_corrections, save_stored_frequencies
 from cellcohort.schemas import CELL_COUNTS, COUNT_ENTRIES, SAMPLES
@@ -56,4 +56,4 @@ def panel_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored follow-up's frequencies moved from the same subject's baseline."""
     samples, counts = (read_table(spark, data_dir, table) for table in (SAMPLES, CELL_COUNTS))
-    return frequencies.change_from_baseline(samples, counts)
+    return longitudinal.change_from_baseline(samples, counts)

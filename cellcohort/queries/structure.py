@@ -10,9 +10,9 @@ from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.distributions import grid_counts
 from cellcohort.operators.features import complete_features, stored_features
 from cellcohort.operators.inference import independence_test
-from cellcohort.operators.longitudinal import PERSON, TIME, transitions, visit_means
+from cellcohort.operators.longitudinal import PERSON, transitions, visit_means
 from cellcohort.plans.structure import analysis_samples, run_pca, run_subtypes
-from cellcohort.schemas import CELL_COUNTS
+from cellcohort.schemas import CELL_COUNTS, TIME
 from cellcohort.sources.tables import read_sheet, read_table
 from cellcohort.workspace import materialize, scratch_dir
 
@@ -73,7 +73,7 @@ def subtype_response_crosstab(
 
 
 def subtype_response_test(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
-    """Whether a subject's subtype at baseline predicts response, each subject counting once."""
+    """Whether a subject's subtype at baseline predicts response; subjects count, not samples."""
     baselines = _visit_subtypes(spark, data_dir, trial).where(F.col(TIME) == 0)
     return independence_test(baselines, "cluster").withColumnRenamed("n", "subjects")
 

@@ -15,9 +15,12 @@ INSTANT = T.TimestampType()
 COUNT_COLUMNS = ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte")
 POPULATIONS = tuple(sorted(COUNT_COLUMNS))
 
+# In days: 0 is the baseline, and screening comes before it.
+TIME = "time_from_treatment_start"
+
 # The sheet columns that describe a subject, and those that describe a sample.
 SUBJECT_DETAILS = ("project", "condition", "age", "sex", "treatment", "response")
-SAMPLE_DETAILS = ("subject", "sample_type", "time_from_treatment_start")
+SAMPLE_DETAILS = ("subject", "sample_type", TIME)
 
 # What the store calls the sheet's identifier columns.
 STORE_NAMES = {"project": "project_id", "subject": "subject_id", "sample": "sample_id"}

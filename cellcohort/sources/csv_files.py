@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cellcohort.functions.fields import null_if_missing, parse_integer
+from cellcohort.functions.fields import ends_inside_quotes, null_if_missing, parse_integer
 from cellcohort.schemas import FREQUENCIES, INTEGER, SAMPLE_SHEET, TEXT
 from cellcohort.sources.filesystem import literal_path
 
@@ -72,7 +72,6 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bo
     record per line. One scan of the raw lines settles both.
     """
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     in_first_block = F.col("_metadata.file_block_start") == 0
     files = (
         spark.read.text(path)
@@ -80,7 +79,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bo
             F.col("_metadata.file_path").alias("address"),
             F.when(in_first_block, F.monotonically_increasing_id()).alias("read_order"),
             F.xxhash64(line).alias("digest"),
-            (line.contains('"') & (quotes.bitwiseAND(1) == 1)).alias("open_quote"),
+            ends_inside_quotes(line).alias("open_quote"),
         )
         .groupBy("address")
         .agg(

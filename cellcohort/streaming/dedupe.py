@@ -13,8 +13,8 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row once, when it first arrives, however far apart its copies come.
 
     Spark's stateful deduplication shuffles every copy to the one task that holds the row's state.
-    Copies are therefore thinned out where they are read, in case one row floods the stream. The state
-    is never pruned, so it keeps a row's 32-byte SHA-256 digest instead of the row.
+    Copies are therefore thinned out where they are read, in case one row floods the stream. The
+    state is never pruned, so it keeps a row's 32-byte SHA-256 digest instead of the row.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), _EXACT_JSON), 256))
     thinned = rows.mapInArrow(_distinct_per_batch, rows.schema).withColumn("row_digest", digest)

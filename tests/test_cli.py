@@ -45,6 +45,9 @@ def test_uploads_are_ingested_once_or_watched(tmp_path):
     run("ingest", inbox=inbox, out=tmp_path / "once")
     (report,) = pq.read_table(tmp_path / "once/file_report").to_pylist()
     assert (report["file_name"], report["accepted"], report["malformed"]) == ("site.csv", 1, 1)
+    run("load", sheet=tmp_path / "once/accepted", format="parquet", store=tmp_path / "store")
+    run("sql", store=tmp_path / "store", out=tmp_path, statement="SELECT sample_id FROM {samples}")
+    assert pq.read_table(tmp_path / "result").to_pylist() == [{"sample_id": "s1"}]
     run("watch-uploads", inbox=inbox, out=tmp_path / "live")
     assert pq.read_table(tmp_path / "live/upload_counts").num_rows == 5
 
@@ -63,6 +66,15 @@ def test_a_check_shows_the_rows_that_a_stray_spelling_loses(tmp_path):
     assert report("attrition") == ["p1,kept,1", "p1,other_sample_type,1", "p1,repeated_row,1"]
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_model_trained_on_one_sheet_scores_the_next(small_study, tmp_path):
+    run("logistic", sheet=f"{small_study}/sample_sheet.parquet", format="parquet", out=tmp_path)
+    (tmp_path / "next.csv").write_text(f"{HEADER}\n{RECORD.replace('yes', '')}\n")
+    run("score", model=tmp_path, sheet=tmp_path / "next.csv", out=tmp_path)
+    (scored,) = pq.read_table(tmp_path / "scored_samples").to_pylist()
+    assert scored["sample"] == "s1" and 0 < scored["probability"] < 1
+
+
 def test_every_command_and_query_explains_itself():
     assert all(function.__doc__ for function in [*cli.COMMANDS, *catalog().values()])
     assert "watch-uploads" in cli.build_parser().format_help()

@@ -55,6 +55,22 @@ def test_a_candidate_read_off_a_larger_forest_equals_one_grown_alone(planted, da
     assert (nested.roc_auc, nested.pr_auc) == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_refit_from_the_searchs_own_passes_equals_one_grown_alone(planted, data):
+    def scores(forest) -> list[tuple]:
+        return tuples(forest.model().with_probability(planted).select("sample", "probability"))
+
+    grid = settings_grid(trees=[6, 12], max_depth=[2, 4], min_split=[2, 300], min_leaf=[1, 30])
+    search = cross_validate(data, grid, refit=True)
+    assert search.scores == cross_validate(data, grid).scores
+    small = ForestSettings(max_depth=3, min_leaf=30, min_split=300, trees=6)
+    whole = Variant(NO_FOLD, small.min_leaf, min_split=2)
+    pruned = grow_forests(data, [Variant(0, 1, 2), whole], 12, 4).cut_to(whole, small)
+    for forest, settings in ((search.refitted, search.best), (pruned, small)):
+        alone = fit_forest(data, settings)
+        assert forest.importances() == pytest.approx(alone.importances())
+        assert scores(forest) == scores(alone)
+
+
 def test_size_limits_hold_at_every_node(data):
     nodes = grow_forests(data, [Variant(NO_FOLD, min_leaf=25, min_split=120)], 10, 5).nodes
     rows, splits = nodes["rows"][:, 0], nodes["cut"][:, 0] != NO_SPLIT

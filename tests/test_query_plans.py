@@ -71,6 +71,12 @@ def test_a_control_donors_samples_are_joined_by_several_tasks(spark):
         assert "skew=true" in executed_plan(described_counts(store))
 
 
+def test_a_hot_samples_rows_get_their_metadata_where_they_are_read(spark, built_studies):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(frequencies.frequencies_with_metadata(spark, built_studies["awkward"]))
+    assert "hashpartitioning" not in plan
+
+
 def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(spark, monkeypatch):
     subject = F.when(F.col("id") < 60_000, 0).otherwise(F.floor(F.col("id") / 2))
     rows = spark.range(0, 120_000, numPartitions=8).withColumn("subject", subject)

@@ -87,8 +87,16 @@ def test_a_bad_sheet_fails_instead_of_losing_values(spark, tmp_path, files, comp
         read_sheet_csv(spark, str(tmp_path)).collect()
 
 
-def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path):
-    quoted = RECORD.replace("melanoma", '"a, ""b"""')
+def test_a_stray_quote_does_not_hide_a_field_that_spans_lines(spark, tmp_path):
+    record = RECORD.replace("p1", '5" rack').replace("melanoma", '"two\nlines"')
+    (tmp_path / "sheet.csv").write_text(f"{HEADER}\n{record}\n")
+    expected = sheet_row("s1", subject="u1", project='5" rack', condition="two\nlines")
+    assert records(read_sheet_csv(spark, str(tmp_path))) == [expected]
+
+
+@pytest.mark.parametrize("condition", ['"a, ""b"""', '2" lesion'])
+def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path, condition):
+    quoted = RECORD.replace("melanoma", condition)
     (tmp_path / "sheet.csv").write_text("\n".join([HEADER, *[quoted] * 2000]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
         sheet = read_sheet_csv(spark, str(tmp_path))
