@@ -49,7 +49,8 @@ def difference_intervals(
     keys = list(keys)
     in_arm = {arm: F.when(F.col("response") == arm, F.col(value)) for arm in ARMS}
     subjects = materialize(
-        values.dropna(subset=value)
+        values.where(F.col("response").isin(*ARMS))
+        .dropna(subset=[value, "subject"])
         .groupBy(*keys, "subject")
         .agg(
             *(F.count(x).alias(f"n_{arm}") for arm, x in in_arm.items()),

@@ -81,7 +81,8 @@ def test_a_difference_between_labs_is_no_effect_within_them(spark):
 def test_copies_of_every_sample_do_not_narrow_an_interval(spark):
     values = long_values(spark, ARMS).withColumnRenamed("sample", "subject")
     once = by_group(adjusted.difference_intervals(values, ["g"]))
-    twice = by_group(adjusted.difference_intervals(values.union(values), ["g"]))
+    undecided = values.withColumns({"response": F.lit("pending"), "subject": F.lit("another")})
+    twice = by_group(adjusted.difference_intervals(values.union(values).union(undecided), ["g"]))
     assert once.keys() == ARMS.keys() - {"one arm", "single value"}
     assert twice == {name: pytest.approx(row) for name, row in once.items()}
 
