@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,11 @@ def scaling_moments(features: Sequence[str]) -> list[Column]:
 def z_scores(
     features: Sequence[str], means: Column | Sequence[float], deviations: Column | Sequence[float]
 ) -> dict[str, Column]:
-    """Each feature standardised by its entry in two lists or array columns."""
-    return {name: (F.col(name) - means[at]) / deviations[at] for at, name in enumerate(features)}
+    """Each feature standardised by its entry in two lists or array columns; a gap scores 0."""
+    return {
+        name: F.coalesce((F.col(name) - means[at]) / deviations[at], F.lit(0.0))
+        for at, name in enumerate(features)
+    }
 
 
 @dataclass(frozen=True)
@@ -50,3 +54,6 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(z_scores(self.features, self.means, self.deviations))
+
+    def transform_matrix(self, x: np.ndarray) -> np.ndarray:
+        return np.nan_to_num((x - self.means) / self.deviations)
