@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcohort.operators.ranks import SLICE, running_totals, slice_by_value, windowed_totals
+from cellcohort.operators.ranks import SLICE, running_totals, slice_by_value
 from cellcohort.workspace import materialize
 
 
@@ -21,12 +21,11 @@ def tally_scores(rows: DataFrame, keys: Sequence[str], score: str, positive: Col
     )
 
 
-def sweep_thresholds(tallies: DataFrame, keys: Sequence[str], bounded: bool = False) -> DataFrame:
+def sweep_thresholds(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Walk each group's tallies from the highest threshold down.
 
     Adds the threshold's ``position``, the ``true_positives`` and ``false_positives`` at or above
-    it, and the group's ``positives`` and ``negatives``. Groups are cut into slices, unless their
-    number of thresholds is known to be ``bounded``.
+    it, and the group's ``positives`` and ``negatives``. Groups may be of any size.
     """
     order = F.desc("threshold")
     amounts = {
@@ -34,11 +33,8 @@ def sweep_thresholds(tallies: DataFrame, keys: Sequence[str], bounded: bool = Fa
         "true_positives": F.col("tied_positives"),
         "false_positives": F.col("tied_negatives"),
     }
-    if bounded:
-        swept = windowed_totals(tallies, keys, [order], **amounts)
-    else:
-        sliced = slice_by_value(materialize(tallies), "threshold").withColumn(SLICE, -F.col(SLICE))
-        swept = running_totals(sliced, keys, [order], **amounts).drop(SLICE)
+    sliced = slice_by_value(materialize(tallies), "threshold").withColumn(SLICE, -F.col(SLICE))
+    swept = running_totals(sliced, keys, [order], **amounts).drop(SLICE)
     totals = {"true_positives_total": "positives", "false_positives_total": "negatives"}
     return swept.withColumnsRenamed(totals).drop("position_total")
 

@@ -26,7 +26,7 @@ def slice_count(rows: DataFrame) -> int:
     return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _cuts(rows: DataFrame, value: str) -> list[float]:
+def value_cuts(rows: DataFrame, value: str) -> list[float]:
     """Place the cuts by random probes, as Spark does for a sort.
 
     A sketch of all values that is fine enough for thousands of slices takes megabytes per input
@@ -47,14 +47,17 @@ def _between_cuts(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFra
     return sliced.withColumn(SLICE, F.floor(SLICE))
 
 
-def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
-    """Add the ``slice`` of each non-null ``value``. Equal values share a slice."""
-    return _between_cuts(rows, value, _cuts(rows, value))
+def slice_by_value(rows: DataFrame, value: str, cuts: Sequence[float] = ()) -> DataFrame:
+    """Add the ``slice`` of each non-null ``value``. Equal values share a slice.
+
+    Steps over the same values can share their :func:`value_cuts`.
+    """
+    return _between_cuts(rows, value, cuts or value_cuts(rows, value))
 
 
 def slice_through_ties(rows: DataFrame, value: str, row_id: Column) -> DataFrame:
     """Like :func:`slice_by_value`, but a value that fills several slices is dealt over as many."""
-    cuts = _cuts(rows, value)
+    cuts = value_cuts(rows, value)
     crowded = {cut: times for cut, times in Counter(cuts).items() if times > 1}
     shares = F.map_from_arrays(
         F.lit(list(crowded)).cast("array<double>"), F.lit(list(crowded.values())).cast("array<int>")

@@ -93,7 +93,15 @@ def signed_rank(changes: list[float]) -> dict:
     """The rises' summed ranks against tossing a coin for each sign."""
     ranks, rose = mid_ranks(np.abs(changes)), np.array(changes) > 0
     counts = {"rises": int(rose.sum()), "falls": int((~rose).sum()), "w": float(ranks[rose].sum())}
-    return counts | normal_test(counts["w"] - ranks.sum() / 2, np.sum(ranks**2) / 4)
+    surplus = counts["w"] - ranks.sum() / 2
+    tested = counts | normal_test(surplus, np.sum(ranks**2) / 4) | {"method": "asymptotic"}
+    if len(ranks) > 50:
+        return tested
+    patterns = Counter([-ranks.sum() / 2])
+    for rank in ranks:
+        patterns += Counter({total + rank: times for total, times in patterns.items()})
+    as_far = sum(times for total, times in patterns.items() if abs(total) >= abs(surplus))
+    return tested | {"p_value": as_far / 2 ** len(ranks), "method": "exact"}
 
 
 def clustered_slope(x: list[bool], y: list[float], clusters: list[str]) -> tuple[float, float]:
@@ -230,3 +238,60 @@ def forest(x, y, rows, trees=100, max_depth=6, min_split=2, min_leaf=1):
         grow(np.flatnonzero(draws), np.arange(len(rows)), 0)
         importances += gains / gains.sum() / trees
     return probabilities, importances
+
+
+def decision_tree(columns: dict, y: np.ndarray, max_depth: int = 6) -> list[dict]:
+    """The nodes of a class-balanced Gini tree, by trying every midpoint of every feature."""
+    if len(set(y)) < 2:
+        return []
+    weights, nodes = 1 / np.bincount(y)[y], []
+
+    def impurity(sides: np.ndarray) -> np.ndarray:
+        total, yes = sides @ weights, sides @ (weights * y)
+        return 2 * yes * (total - yes) / total
+
+    def grow(node: int, inside: np.ndarray) -> None:
+        depth, splits = node.bit_length() - 1, []
+        for name, column in columns.items() if depth < max_depth and np.ptp(y[inside]) else ():
+            values = np.unique(column[inside])
+            middles = (values[1:] + values[:-1]) / 2
+            left = np.asarray(column) <= middles[:, None]
+            mean = (impurity(inside & left) + impurity(inside & ~left)) / weights[inside].sum()
+            splits += [(value, name, float(middle)) for value, middle in zip(mean, middles)]
+        least = min(splits, default=[0])[0]
+        tied = [split[1:] for split in splits if split[0] <= least + 1e-12]
+        name, threshold = min(tied, default=(None, None))
+        share = float(weights[inside] @ y[inside] / weights[inside].sum())
+        sizes = {"n_yes": int(y[inside].sum()), "n_no": int((1 - y[inside]).sum())}
+        rule = {"feature": name, "threshold": threshold}
+        nodes.append({"node": node, "depth": depth, "probability": share} | rule | sizes)
+        if name:
+            left = np.asarray(columns[name]) <= threshold
+            grow(2 * node, inside & left)
+            grow(2 * node + 1, inside & ~left)
+
+    grow(1, np.ones(len(y), bool))
+    return nodes
+
+
+def csv_records(text: str) -> list[tuple[int, list[str] | None]]:
+    """Each record's first line and fields. A broken one has None, and is the last."""
+    records, fields, state, first, line = [], [""], "start", 1, 1
+    for character in text + "\n":
+        line += character == "\n"
+        if state == "quoted" and character == '"':
+            state = "shut"
+        elif state == "quoted":
+            fields[-1] += character
+        elif character == '"' and state != "plain":
+            state, fields[-1] = "quoted", fields[-1] + '"' * (state == "shut")
+        elif character == ",":
+            state, fields = "start", [*fields, ""]
+        elif character == "\n":
+            records.append((first, fields))
+            state, fields, first = "start", [""], line
+        elif state == "shut":
+            break
+        else:
+            state, fields[-1] = "plain", fields[-1] + character
+    return records if state == "start" else [*records, (first, None)]

@@ -2,11 +2,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellcohort.models import training_set
+from cellcohort.models import forest, training_set
+from cellcohort.models.decision_tree import fit_decision_tree
 from cellcohort.models.forest import ForestSettings, fit_forest, grow_forests
 from cellcohort.models.forest_search import cross_validate, settings_grid
 from cellcohort.models.training_set import TrainingSet
-from cellcohort.models.trees import NO_FOLD, NO_SPLIT, Variant
 from cellcohort.operators.features import CLINICAL_FEATURES, with_folds
 from cellcohort.plans.prediction import forest_samples
 from cellcohort.queries import prediction
@@ -39,7 +39,7 @@ def test_planted_signal_is_found_on_held_out_rows(data):
     grid = settings_grid(trees=[40], max_depth=[1, 6], min_split=[2], min_leaf=[1])
     search = cross_validate(data, grid)
     assert search.best.max_depth == 6 and search.mean_roc_auc(search.best) > 0.88
-    importances = dict(zip(FEATURES, fit_forest(data, search.best).importances()))
+    importances = dict(zip(FEATURES, fit_forest(data, search.best).importances))
     assert sorted(importances, key=importances.get)[-2:] == ["age", "b_cell"]
     assert sum(importances.values()) == pytest.approx(1)
 
@@ -48,43 +48,57 @@ def test_a_candidate_read_off_a_larger_forest_equals_one_grown_alone(planted, da
     small = ForestSettings(max_depth=3, min_leaf=30, min_split=200, trees=10)
     grid = settings_grid(trees=[10, 20], max_depth=[3, 5], min_split=[2, 200], min_leaf=[1, 30])
     nested = cross_validate(data, grid).scores[small][2]
-    alone = grow_forests(data, [Variant(2, small.min_leaf, small.min_split)], 10, 3)
-    scored = alone.model().with_probability(planted.where("fold = 2")).toPandas()
+    alone = grow_forests(data, [small], held_out=[2]).forest(small, held_out=2)
+    scored = alone.with_probability(planted.where("fold = 2")).toPandas()
     assert (nested.fold, nested.positives + nested.negatives) == (2, len(scored))
     expected = brute_force.areas(scored.label, scored.probability)
-    assert (nested.roc_auc, nested.pr_auc) == pytest.approx(expected, abs=1e-4)
+    assert (nested.roc_auc, nested.pr_auc) == pytest.approx(expected, abs=1e-12)
 
 
 def test_a_refit_from_the_searchs_own_passes_equals_one_grown_alone(planted, data):
-    def scores(forest) -> list[tuple]:
-        return tuples(forest.model().with_probability(planted).select("sample", "probability"))
+    def scores(model) -> list[tuple]:
+        return tuples(model.with_probability(planted).select("sample", "probability"))
 
     grid = settings_grid(trees=[6, 12], max_depth=[2, 4], min_split=[2, 300], min_leaf=[1, 30])
     search = cross_validate(data, grid, refit=True)
-    assert search.scores == cross_validate(data, grid).scores
+    for settings, folds in cross_validate(data, grid).scores.items():
+        assert np.allclose(search.scores[settings], folds, rtol=0, atol=1e-12)
     small = ForestSettings(max_depth=3, min_leaf=30, min_split=300, trees=6)
-    whole = Variant(NO_FOLD, small.min_leaf, min_split=2)
-    pruned = grow_forests(data, [Variant(0, 1, 2), whole], 12, 4).cut_to(whole, small)
-    for forest, settings in ((search.refitted, search.best), (pruned, small)):
+    pruned = grow_forests(data, grid, held_out=[0, forest.NO_FOLD]).forest(small)
+    for model, settings in ((search.refitted, search.best), (pruned, small)):
         alone = fit_forest(data, settings)
-        assert forest.importances() == pytest.approx(alone.importances())
-        assert scores(forest) == scores(alone)
+        assert model.importances == pytest.approx(alone.importances)
+        assert scores(model) == scores(alone)
 
 
 def test_size_limits_hold_at_every_node(data):
-    nodes = grow_forests(data, [Variant(NO_FOLD, min_leaf=25, min_split=120)], 10, 5).nodes
-    rows, splits = nodes["rows"][:, 0], nodes["cut"][:, 0] != NO_SPLIT
-    assert splits[:, 16:].any() and rows[splits].min() >= 120
-    assert rows[np.repeat(splits[:, :16], 2, axis=1)].min() >= 25
+    model = fit_forest(data, ForestSettings(max_depth=5, min_leaf=25, min_split=120, trees=10))
+    splits = model.left != np.arange(len(model.left))
+    assert model.depth == 5 and model.rows[splits].min() >= 120 and model.rows.min() >= 25
+    left = model.left[splits]
+    assert np.array_equal(model.rows[splits], model.rows[left] + model.rows[left + 1])
 
 
-def test_a_forest_does_not_depend_on_partitions_or_blocks(planted, data, monkeypatch):
+def test_a_deep_forest_stores_only_its_own_nodes_and_agrees_with_exact_trees(planted, data):
+    settings = ForestSettings(max_depth=12)
+    model = grow_forests(data, [settings], held_out=[0]).forest(settings, held_out=0)
+    assert model.depth == 12 and len(model.left) < 400 * settings.trees
+    rows = model.with_probability(planted).toPandas()
+    train, test = rows[rows.fold != 0], rows[rows.fold == 0]
+    x, y = train[FEATURES].to_numpy(), train.label.to_numpy()
+    expected, _ = brute_force.forest(x, y, test[FEATURES].to_numpy(), max_depth=12)
+    assert np.abs(test.probability - expected).mean() < 0.04
+
+
+def test_a_forest_does_not_depend_on_partitions_blocks_or_merges(planted, data, monkeypatch):
     settings = ForestSettings(max_depth=4, trees=12)
+    expected = vars(fit_forest(data, settings))
     monkeypatch.setattr(training_set, "BLOCK_ROWS", 70)
     monkeypatch.setattr(training_set, "BLOCKS_AT_ONCE", 2)
+    monkeypatch.setattr(forest, "NODES_PER_ROW", 3)
+    monkeypatch.setattr(forest, "PARTS_PER_MERGE", 4)
     scattered = fit_forest(TrainingSet.of(planted.repartition(13)), settings)
-    for name, values in fit_forest(data, settings).nodes.items():
-        assert np.array_equal(values, scattered.nodes[name])
+    assert all(np.array_equal(values, expected[name]) for name, values in vars(scattered).items())
 
 
 def test_constant_features_give_even_odds_and_no_importance(spark, tmp_path):
@@ -133,20 +147,57 @@ def test_binned_forest_agrees_with_trees_that_try_every_threshold(spark, medium_
     assert_same_rows(found.drop("position"), expected, near=0.04)
 
 
-def test_cross_validation_agrees_with_trees_that_try_every_threshold(spark, medium_study):
-    rows = with_folds(forest_samples(read_sheet(spark, medium_study))).toPandas()
+def assert_folds_agree_with_trees_that_try_every_threshold(spark, study, tolerance):
+    rows = with_folds(forest_samples(read_sheet(spark, study))).toPandas()
     rows, expected = rows.sort_values("sample"), []
     for fold in range(5):
         train, test = rows[rows.fold != fold], rows[rows.fold == fold]
         x, y = train[FEATURES].to_numpy(), train.label.to_numpy()
         probabilities, _ = brute_force.forest(x, y, test[FEATURES].to_numpy())
         expected.append(brute_force.areas(test.label, probabilities))
-    found = prediction.forest_cross_validation(spark, medium_study).toPandas().sort_values("fold")
+    found = prediction.forest_cross_validation(spark, study).toPandas().sort_values("fold")
     assert found.positives.tolist() == rows.groupby("fold").label.sum().tolist()
-    assert np.allclose(found[["mean_roc_auc", "mean_pr_auc"]], np.mean(expected, axis=0), atol=0.01)
+    means = found[["mean_roc_auc", "mean_pr_auc"]]
+    assert np.allclose(means, np.mean(expected, axis=0), atol=tolerance)
     assert np.allclose(found.std_roc_auc, found.roc_auc.std(ddof=0))
 
 
+def test_cross_validation_agrees_with_trees_that_try_every_threshold(spark, medium_study):
+    assert_folds_agree_with_trees_that_try_every_threshold(spark, medium_study, 0.01)
+
+
+@pytest.mark.parametrize("responders", [slice(-42, None), slice(0, 42)])
+def test_responders_in_a_markers_rare_tail_are_found(spark, tmp_path, responders):
+    rng = np.random.default_rng(4)
+    counts, ages = rng.integers(500, 9000, (6000, 5)), rng.integers(20, 80, 6000).tolist()
+    responses = np.full(6000, "no", object)
+    responses[np.argsort(counts[:, 0] / counts.sum(axis=1))[responders]] = "yes"
+    sheet = [
+        sheet_row(f"s{n}", row, age=ages[n], sex="MF"[n % 2], response=responses[n])
+        for n, row in enumerate(counts.tolist())
+    ]
+    study = write_study(tmp_path, sample_sheet=sheet)
+    assert_folds_agree_with_trees_that_try_every_threshold(spark, study, 0.03)
+
+
+def test_the_decision_tree_matches_an_exhaustive_search(spark, study):
+    rows = pd.DataFrame(run_sql(study, FEATURE_MATRIX), columns=[*FEATURES, "label"]).dropna()
+    expected = brute_force.decision_tree(dict(rows[FEATURES].items()), rows.label.to_numpy(int))
+    assert_same_rows(prediction.response_decision_tree(spark, study), expected)
+
+
+def test_tied_splits_go_to_the_first_feature_and_equal_rows_stay_together(spark):
+    rows = pd.DataFrame({"b": [1, 2, 3, 3, 3], "a": [9, 8, 7, 7, 7], "label": [1, 0, 1, 1, 0]})
+    found = fit_decision_tree(spark.createDataFrame(rows), ["b", "a"], max_depth=40)
+    assert tuples(found.select("node", "feature", "threshold", "n_yes", "n_no")) == [
+        (1, "a", 8.5, 3, 2),
+        (2, "a", 7.5, 2, 2),
+        (3, None, None, 1, 0),
+        (4, None, None, 2, 1),
+        (5, None, None, 0, 1),
+    ]
+
+
 def test_the_comparison_repeats_both_jobs_scores(spark, built_studies):
     study = built_studies["awkward"]
     candidates = records(prediction.forest_response_model(spark, study))
