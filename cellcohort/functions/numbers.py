@@ -13,8 +13,8 @@ def add_all(terms: Iterable[Column]) -> Column:
 
 
 def row_total(columns: Iterable[str]) -> Column:
-    """The sum across ``columns``, skipping nulls; 0 if all are null."""
-    return add_all(F.coalesce(column, F.lit(0)) for column in columns)
+    """The sum across ``columns``, skipping nulls; 0 if all are null, and null beyond 64 bits."""
+    return reduce(F.try_add, (F.coalesce(column, F.lit(0)) for column in columns))
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
@@ -38,7 +38,8 @@ def polynomial(x: Column, coefficients: Sequence[float | Column]) -> Column:
 
 
 def dot(columns: Sequence[Column], weights: Sequence[float]) -> Column:
-    return add_all(column * float(weight) for column, weight in zip(columns, weights, strict=True))
+    terms = [column * float(weight) for column, weight in zip(columns, weights, strict=True)]
+    return add_all(terms or [F.lit(0.0)])
 
 
 def zero_below(value: Column, noise: float) -> Column:

@@ -1,11 +1,11 @@
 """Raw lines of uploaded CSV files, each file read by its own header, as typed sheet rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.functions.fields import null_if_missing, parse_integer, split_fields
+from cellcohort.functions.fields import null_if_missing, parse_integer, written_fields
 from cellcohort.schemas import INTEGER, SAMPLE_SHEET
-from cellcohort.workspace import lookup
+from cellcohort.sources.csv_records import file_layouts, named_fields
 
 # Why a record is rejected; the first that applies is reported.
 REASONS = ("bad_header", "malformed", "bad_number")
@@ -13,34 +13,13 @@ REASONS = ("bad_header", "malformed", "bad_number")
 _NUMBERS = [name for name, kind in SAMPLE_SHEET.types.items() if kind == INTEGER]
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """What each file's readable header says.
-
-    That is its ``width``, the index ``<column>_at`` of each sheet column, and the ``bad_columns``
-    that it lacks or repeats.
-    """
-    header = split_fields(F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", ""))
-    width = F.size("names")
-
-    def not_once(column: Column) -> Column:
-        return F.size(F.array_remove("names", column)) != width - 1
-
-    places = [
-        (F.array_position("names", name) - 1).cast("int").alias(f"{name}_at")
-        for name in SAMPLE_SHEET.columns
-    ]
-    bad_columns = F.filter(F.lit(sorted(SAMPLE_SHEET.columns)), not_once)
-    return lookup(
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", header.alias("names"))
-        .dropna(subset="names")
-        .select("file_name", width.alias("width"), *places, bad_columns.alias("bad_columns"))
-    )
-
-
-def parse_records(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def parse_records(
+    lines: DataFrame, layouts: DataFrame | None = None, stray_quotes: bool = False
+) -> DataFrame:
     """Every record as sheet columns, with a ``reason`` and its ``line_text`` if it is rejected."""
-    fields = {name: F.get("fields", F.col(f"{name}_at")) for name in SAMPLE_SHEET.columns}
+    if layouts is None:
+        layouts = file_layouts(lines, SAMPLE_SHEET.columns, stray_quotes)
+    fields = named_fields(SAMPLE_SHEET.columns)
     written = F.array_compact(F.array(*_NUMBERS))
     bad_header, malformed, bad_number = REASONS
     reason = (
@@ -50,8 +29,8 @@ def parse_records(lines: DataFrame, layouts: DataFrame | None = None) -> DataFra
     )
     return (
         lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        .join(file_layouts(lines) if layouts is None else layouts, "file_name", "left")
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .join(layouts, "file_name", "left")
+        .withColumn("fields", written_fields(F.col("line_text"), stray_quotes))
         .withColumns(fields)
         .withColumns({name: null_if_missing(F.col(name)) for name in fields})
         .withColumn("numbers", F.transform(F.array(*_NUMBERS), parse_integer))
@@ -72,7 +51,7 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: the columns that its header gets wrong, and its records counted by outcome."""
-    layouts = file_layouts(lines)
+    layouts = file_layouts(lines, SAMPLE_SHEET.columns, stray_quotes=False)
     outcomes = (
         parse_records(lines, layouts)
         .groupBy("file_name")

@@ -1,5 +1,6 @@
 """The declared tables: a project enrols subjects, who give samples, whose cells are counted."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -70,6 +71,14 @@ SAMPLE_SHEET = Table.of(
     **dict.fromkeys(COUNT_COLUMNS, INTEGER),
 )
 
+
+def sheet_schema(populations: Sequence[str] = COUNT_COLUMNS) -> T.StructType:
+    """The columns of a sheet that counts these populations."""
+    others = set(COUNT_COLUMNS) - set(populations)
+    counted = SAMPLE_SHEET.with_columns(**dict.fromkeys(populations, INTEGER))
+    return T.StructType([column for column in counted.schema if column.name not in others])
+
+
 UPLOAD_LINES = Table.of(
     "upload_lines", key=("file_name", "line_no"), file_name=TEXT, line_no=INTEGER, line_text=TEXT
 )
@@ -135,6 +144,42 @@ SUBJECT_QUARANTINE = Table.of("subject_quarantine", **SUBJECTS.types, reason=TEX
 
 SAMPLE_QUARANTINE = Table.of("sample_quarantine", **QUARANTINE.types)
 
+UPLOAD_QUARANTINE = Table.of(
+    "upload_quarantine", file_name=TEXT, line_no=INTEGER, reason=TEXT, line_text=TEXT
+)
+
+UPLOAD_REPORT = Table.of(
+    "upload_report",
+    file_name=TEXT,
+    status=TEXT,
+    fault_line=INTEGER,
+    **dict.fromkeys(("records", "bad_number", "merged_samples", "new_samples"), INTEGER),
+)
+
+COUNT_HISTORY = Table.of(
+    "count_history",
+    key=(*CELL_COUNTS.key, "version"),
+    sample_id=TEXT,
+    population=TEXT,
+    version=INTEGER,
+    cell_count=INTEGER,
+    retracted=FLAG,
+    entry_id=INTEGER,
+    technician=TEXT,
+    valid_from=INSTANT,
+    valid_to=INSTANT,
+)
+
+# The entry that each count of a corrected frequency table stands on, retractions included.
+APPLIED_ENTRIES = Table.of(
+    "applied_entries",
+    key=CELL_COUNTS.key,
+    sample_id=TEXT,
+    population=TEXT,
+    entered_at=INSTANT,
+    entry_id=INTEGER,
+)
+
 FREQUENCIES = Table.of(
     "frequencies",
     key=("sample", "population"),

@@ -4,15 +4,21 @@ A null is an empty field and an empty text is ``""``. White space is kept and in
 doubled.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cellcohort.functions.fields import ends_inside_quotes, null_if_missing, parse_integer
-from cellcohort.schemas import FREQUENCIES, INTEGER, SAMPLE_SHEET, TEXT
-from cellcohort.sources.filesystem import literal_path
+from cellcohort.functions.fields import (
+    field_count,
+    null_if_missing,
+    parse_integer,
+    written_fields,
+)
+from cellcohort.schemas import COUNT_COLUMNS, FREQUENCIES, INTEGER, TEXT, sheet_schema
+from cellcohort.sources import csv_records
+from cellcohort.sources.upload_files import read_lines_with_ends
 
 # Written files are read back by one task each, since their fields may span lines.
 ROWS_PER_FILE = 2_000_000
@@ -38,16 +44,20 @@ def read_csv(
 ) -> DataFrame:
     """The columns of ``schema`` from the CSV files at ``path``, each read by its own header.
 
-    Headers may have any order and further columns. A missing column or a value that is not of its
-    declared type fails the job; :mod:`..operators.uploads` sorts such input into good and bad.
-    Tokens such as ``NA`` are null in columns that are not text, and with ``missing_text_as_null``
-    in text columns too.
+    Headers may have any order and further columns, quoted fields may span lines, and short records
+    end in nulls. A missing column, broken quoting or a surplus field raises an error with the
+    file's name and line before any row is returned; a value that is not of its declared type fails
+    the job. Tokens such as ``NA`` are null in columns that are not text, and with
+    ``missing_text_as_null`` in text columns too. A file of any kind is read by many tasks.
     """
-    parts = [
-        _declared(_reader(spark, multiline).csv(files), schema, missing_text_as_null)
-        for files, multiline in _files_by_layout(spark, path)
-    ]
-    return reduce(DataFrame.union, parts)
+    raw = _reader(spark, multiline=False).csv(path) if _is_plain(spark, path) else None
+    if raw is not None and set(schema.names) <= set(raw.columns):
+        texts = {name: F.col(f"`{name}`") for name in schema.names}
+    else:
+        raw = _checked_records(spark, path, schema.names)
+        texts = csv_records.named_fields(schema.names)
+    typed = [_typed(texts[field.name], field, missing_text_as_null) for field in schema]
+    return raw.select(typed).toDF(*schema.names)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -55,9 +65,14 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | None =
     return _reader(spark, multiline=True).csv(path, schema, mode="FAILFAST")
 
 
-def read_sheet_csv(spark: SparkSession, path: str, missing_text_as_null: bool = False) -> DataFrame:
-    """The wide lab export."""
-    return read_csv(spark, path, SAMPLE_SHEET.schema, missing_text_as_null)
+def read_sheet_csv(
+    spark: SparkSession,
+    path: str,
+    missing_text_as_null: bool = False,
+    populations: Sequence[str] = COUNT_COLUMNS,
+) -> DataFrame:
+    """The wide lab export, with a count column for each of the ``populations``."""
+    return read_csv(spark, path, sheet_schema(populations), missing_text_as_null)
 
 
 def read_frequencies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -65,33 +80,42 @@ def read_frequencies_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, FREQUENCIES.schema)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
-    """Group the files by their header and by whether a quoted field spans lines.
+def _is_plain(spark: SparkSession, path: str) -> bool:
+    """Whether all files have one header and every line is a whole record that fits it.
 
-    Spark reads one column order at a time, and splits a file over tasks only if it may assume one
-    record per line. One scan of the raw lines settles both.
+    Only then can Spark's own reader split the files and lose nothing. This takes one scan.
     """
     line = F.col("value")
     in_first_block = F.col("_metadata.file_block_start") == 0
     files = (
         spark.read.text(path)
+        .where(F.trim(line) != "")
         .select(
             F.col("_metadata.file_path").alias("address"),
             F.when(in_first_block, F.monotonically_increasing_id()).alias("read_order"),
             F.xxhash64(line).alias("digest"),
-            ends_inside_quotes(line).alias("open_quote"),
+            field_count(line).alias("fields"),
         )
         .groupBy("address")
         .agg(
             F.min_by("digest", "read_order").alias("header"),
-            F.bool_or("open_quote").alias("multiline"),
+            (F.max("fields") == F.min_by("fields", "read_order")).alias("fits"),
+            F.every(F.isnotnull("fields")).alias("whole"),
         )
     )
-    layouts = files.select("header", "multiline").distinct().take(2)
-    if len(layouts) < 2:
-        return [([path], any(layout.multiline for layout in layouts))]
-    listed = files.groupBy("header", "multiline").agg(F.collect_list("address")).collect()
-    return [(list(map(literal_path, found)), multiline) for _, multiline, found in listed]
+    one_header = F.min("header") == F.max("header")
+    return bool(files.agg(one_header & F.every(F.col("fits") & F.col("whole"))).first()[0])
+
+
+def _checked_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The written ``fields`` of every record, with its file's layout."""
+    records = csv_records.join_lines(read_lines_with_ends(spark, path))
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
+    # A file whose lines end in bare carriage returns would pass for one long header.
+    layouts = csv_records.file_layouts(records.where(~text.rlike(r"\r(?!\n)")), columns)
+    csv_records.refuse_malformed(csv_records.first_faults(records, layouts), layouts)
+    filled = records.where(~is_header & (F.trim(text) != ""))
+    return filled.join(layouts, "file_name").withColumn("fields", written_fields(text))
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
@@ -99,14 +123,7 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return reader.option("multiLine", multiline)
 
 
-def _declared(raw: DataFrame, schema: StructType, missing_text_as_null: bool) -> DataFrame:
-    if absent := [name for name in schema.names if name not in raw.columns]:
-        raise ValueError(f"the header {raw.columns} lacks or repeats {', '.join(absent)}")
-    return raw.select([_typed(field, missing_text_as_null).alias(field.name) for field in schema])
-
-
-def _typed(field: StructField, missing_text_as_null: bool) -> Column:
-    text = F.col(f"`{field.name}`")
+def _typed(text: Column, field: StructField, missing_text_as_null: bool) -> Column:
     if field.dataType == TEXT:
         return null_if_missing(text) if missing_text_as_null else text
     present = null_if_missing(text)

@@ -1,28 +1,22 @@
 """Small file operations on any file system that Spark can reach."""
 
-import re
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def literal_path(address: str) -> str:
-    """The path that names exactly the file at a URL, even if its name looks like a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(address))
-
-
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession | SparkContext, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, path = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
 
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+        return self._path.toUri().getPath()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -42,21 +36,30 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        self._write(self._path, text)
+        """Create or replace the file by a rename, so that nobody sees it half written."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = SparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._draft(text), self._path, options)
 
     def publish_text(self, text: str) -> None:
-        """Create the file in one step, so that nobody sees it half written."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        self._write(draft, text)
+        """Like :meth:`write_text`, but fail if the file exists.
+
+        That excludes a simultaneous writer only where a rename refuses to overwrite, as on HDFS.
+        """
+        draft = self._draft(text)
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path} was written by another job")
 
-    def _write(self, path, text: str) -> None:
-        stream = self._files.create(path, True)
+    def _draft(self, text: str):
+        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        return draft
 
 
 class TemporaryFolder(SharedPath):

@@ -44,7 +44,11 @@ class _Layout(NamedTuple):
 
 
 class VersionedTables:
-    """The tables below ``root`` as of their latest commit. Of two racing writers, one fails."""
+    """The tables below ``root`` as of their latest commit.
+
+    Let one job write at a time. A writer that another has overtaken fails, but two that commit at
+    the same moment are told apart only on HDFS.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -41,15 +41,30 @@ def test_amounts_round_the_exact_double(spark):
     assert evaluate(spark, text.amount_text, [0.0, None]) == ["N/A", "N/A"]
 
 
+def split(spark, lines: list[str], stray_quotes: bool) -> list:
+    def texts(line):
+        return F.transform(fields.written_fields(line, stray_quotes), fields.unquote)
+
+    return evaluate(spark, texts, lines)
+
+
 def test_fields_are_split_and_unquoted(spark):
-    lines = ["", ",", 'a,"b,""c""",', '""', '"open', 'a"b', '"a"b', ' "a"']
-    expected = [[""], ["", ""], ["a", 'b,"c"', ""], [""], None, None, None, None]
-    assert evaluate(spark, fields.split_fields, lines) == expected
+    lines = ["", ",", 'a,"b,""c""",', '""', '"open', '"a"b', 'a"b', ' "a"']
+    expected = [[None], [None, None], ["a", 'b,"c"', None], [""], None, None]
+    assert split(spark, lines, stray_quotes=False) == [*expected, None, None]
+    assert split(spark, lines, stray_quotes=True) == [*expected, ['a"b'], [' "a"']]
+    assert evaluate(spark, fields.field_count, lines) == [1, 2, 3, 1, None, None, 1, 1]
 
 
-def test_a_very_long_line_is_split_whole(spark):
+@pytest.mark.parametrize("stray_quotes", [False, True])
+def test_a_very_long_line_is_split_whole(spark, stray_quotes):
     line = ",".join(['"' + '""x' * 200_000 + '"', *["y"] * 50_000])
-    assert evaluate(spark, fields.split_fields, [line]) == [['"x' * 200_000, *["y"] * 50_000]]
+    assert split(spark, [line], stray_quotes) == [['"x' * 200_000, *["y"] * 50_000]]
+
+
+def test_a_total_beyond_64_bits_is_null(spark):
+    totals = evaluate(spark, lambda *counts: numbers.row_total(counts), [2**63 - 1] * 2, [1, None])
+    assert totals == [None, 2**63 - 1]
 
 
 def test_integers_are_parsed_strictly(spark):

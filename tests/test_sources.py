@@ -1,4 +1,6 @@
 from pathlib import Path
+from random import Random
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import HealthCheck, example, given
@@ -6,8 +8,17 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellcohort.schemas import FLAG, FREQUENCIES, INTEGER, REAL, SAMPLE_SHEET, TEXT, Table
-from cellcohort.sources import versioned
+from cellcohort.schemas import (
+    FLAG,
+    FREQUENCIES,
+    INTEGER,
+    REAL,
+    SAMPLE_SHEET,
+    TEXT,
+    UPLOAD_LINES,
+    Table,
+)
+from cellcohort.sources import csv_records, versioned
 from cellcohort.sources.csv_files import (
     read_csv,
     read_frequencies_csv,
@@ -17,7 +28,8 @@ from cellcohort.sources.csv_files import (
 )
 from cellcohort.sources.upload_files import read_upload_lines
 from cellcohort.sources.versioned import VersionedTables
-from cellcohort.workspace import materialize, scratch_dir, scratch_scope
+from cellcohort.workspace import SHARED_FOLDER_SETTING, materialize, scratch_dir, scratch_scope
+from tests import brute_force
 from tests.studies import HEADER, RECORD, sheet_row, upload_rows
 from tests.support import frame, records, settings, tuples
 
@@ -78,6 +90,10 @@ def test_each_sheet_file_is_read_by_its_own_header(spark, tmp_path):
         ([[HEADER.replace("age", "years"), RECORD]], "lacks or repeats age"),
         ([[HEADER, RECORD.replace("50", "n.d.")]], "age is no bigint: n.d."),
         ([[HEADER, RECORD], [HEADER.replace("sex", "age"), RECORD]], "repeats age, sex"),
+        ([[HEADER], [HEADER, RECORD, '"' + RECORD, RECORD]], "1.csv, line 3: broken_quoting"),
+        ([[HEADER, '"two', 'lines"late', RECORD]], "0.csv, line 2: broken_quoting"),
+        ([[HEADER, "", RECORD.replace("10", "12,480")]], "0.csv, line 3: surplus_fields"),
+        ([[f"{HEADER},x\r{RECORD}"], [HEADER]], "0.csv, line 1: bad_header"),
     ],
 )
 def test_a_bad_sheet_fails_instead_of_losing_values(spark, tmp_path, files, complaint):
@@ -94,8 +110,9 @@ def test_a_stray_quote_does_not_hide_a_field_that_spans_lines(spark, tmp_path):
     assert records(read_sheet_csv(spark, str(tmp_path))) == [expected]
 
 
-@pytest.mark.parametrize("condition", ['"a, ""b"""', '2" lesion'])
-def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path, condition):
+@pytest.mark.parametrize("condition", ['"a, ""b"""', '2" lesion', '"two\nlines"'])
+def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path, condition, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 101)
     quoted = RECORD.replace("melanoma", condition)
     (tmp_path / "sheet.csv").write_text("\n".join([HEADER, *[quoted] * 2000]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
@@ -104,6 +121,30 @@ def test_one_large_sheet_is_read_by_many_tasks(spark, tmp_path, condition):
     assert sheet.schema == SAMPLE_SHEET.schema
 
 
+def test_records_are_joined_across_blocks_as_one_scan_finds_them(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 3)
+    random, fields = Random(0), ["a", '5"', '""', '"\n"', '",\n\n\n\n,"', '"x""\n""\ny"', "\n"]
+    ends = [",", "\n"] * 40 + ["", '"']
+    texts = [
+        "".join(random.choice(fields) + random.choice(ends) for _ in range(30)) for _ in range(80)
+    ]
+    lines = upload_rows({str(number): text.split("\n") for number, text in enumerate(texts)})
+    found = csv_records.join_lines(frame(spark, UPLOAD_LINES, lines)).collect()
+    for number, text in enumerate(texts):
+        own = sorted(row[1:] for row in found if row.file_name == str(number))
+        expected = brute_force.csv_records(text)
+        again = [(no, None if t is None else brute_force.csv_records(t)[0][1]) for no, t in own]
+        assert (again if expected[-1][1] else again[: len(expected)]) == expected
+
+
+def test_short_records_end_in_nulls_in_files_of_any_kind(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text(f"{HEADER}\np1,u1\n\n")
+    (tmp_path / "spanning.csv").write_text(f'{HEADER},"a\nb"\r\np1,u1\r\n\r\n')
+    expected = dict.fromkeys(SAMPLE_SHEET.columns) | {"project": "p1", "subject": "u1"}
+    for file in tmp_path.iterdir():
+        assert records(read_sheet_csv(spark, str(file))) == [expected]
+
+
 def test_one_large_frequency_file_is_read_by_many_tasks(spark, tmp_path):
     lines = [",".join(FREQUENCIES.columns), *["s1,80,b_cell,10,12.5"] * 8000]
     (tmp_path / "frequencies.csv").write_text("\n".join(lines))
@@ -166,3 +207,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
         assert passing.exists()
     assert kept.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert kept.exists() and not passing.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "step")
