@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellcohort.operators.frequencies import long_frequencies
 from cellcohort.schemas import CELL_COUNTS, Table
 from cellcohort.sources.versioned import DELETED
+from cellcohort.workspace import matching
 
 
 def with_outcome(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -22,8 +23,9 @@ def with_outcome(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 
 def changed_rows(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The rows that are new or differ from the stored row of their key."""
-    return with_outcome(rows, stored, table).where(F.col("outcome") != "unchanged").drop("outcome")
+    """The written rows that are new or differ from the stored row of their key."""
+    compared = with_outcome(rows, matching(stored, rows, *table.key), table)
+    return compared.where(F.col("outcome") != "unchanged").drop("outcome")
 
 
 def names_a_count() -> Column:
@@ -46,12 +48,20 @@ def winning_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def newer_entries(winners: DataFrame, applied: DataFrame) -> DataFrame:
+    """The written ``winners`` that beat the entry last ``applied`` to their count, if any."""
+    key, rank = list(CELL_COUNTS.key), F.struct("entered_at", "entry_id")
+    holders = matching(applied, winners, *key).select(*key, rank.alias("holder"))
+    beats = F.isnull("holder") | (rank > F.col("holder"))
+    return winners.join(holders, key, "left").where(beats).drop("holder")
+
+
 def frequency_changes(frequencies: DataFrame, winners: DataFrame) -> DataFrame:
     """New frequency rows for the samples that ``winners`` touch; retracted ones are ``deleted``."""
     key = list(CELL_COUNTS.key)
+    counts = frequencies.withColumnsRenamed({"sample": "sample_id", "count": "cell_count"})
     untouched_counts = (
-        frequencies.withColumnsRenamed({"sample": "sample_id", "count": "cell_count"})
-        .join(winners.select("sample_id"), "sample_id", "left_semi")
+        matching(counts, winners, "sample_id")
         .join(winners.select(key), key, "left_anti")
         .select(*CELL_COUNTS.columns, F.lit(False).alias(DELETED))
     )

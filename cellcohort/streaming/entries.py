@@ -5,16 +5,18 @@ a maximum: entries that come twice or out of order change nothing.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.functions.numbers import add_all, percentage
+from cellcohort.functions.numbers import percentage
 from cellcohort.operators.changes import names_a_count, ranked_entry, winning_entries
 from cellcohort.schemas import CELL_COUNTS, DATE, INTEGER, POPULATIONS, TEXT, Table
 from cellcohort.sources.versioned import DELETED, VersionedTables
 from cellcohort.streaming.dedupe import first_arrivals
 from cellcohort.streaming.sinks import LiveTable, StreamFolder
+from cellcohort.workspace import matching, materialize
 
 CURRENT_COUNTS = Table.of("current_counts", CELL_COUNTS.key, **CELL_COUNTS.types, entry_id=INTEGER)
 
@@ -67,7 +69,7 @@ def assemble_samples(entries: DataFrame, folder: StreamFolder) -> LiveTable:
         )
     )
     counts = {name: F.when(~F.col(name).retracted, F.col(name).cell_count) for name in POPULATIONS}
-    total = add_all(counts.values())
+    total = reduce(F.try_add, counts.values())
     samples = winners.select(
         "sample_id",
         total.alias("total_count"),
@@ -102,15 +104,20 @@ def count_daily_entries(
     }
 
     def increments(new_facts: DataFrame) -> DataFrame:
-        """Counts are summed before each join, so neither join sees a hot sample or subject."""
-        per_sample = new_facts.groupBy("entry_date", "sample_id").agg(
-            *(count.alias(name) for name, count in counts.items())
+        """Counts are summed before each join, so neither join sees a hot sample or subject. Of
+        the stored tables, only the rows that the batch names are shuffled."""
+        per_sample = materialize(
+            new_facts.groupBy("entry_date", "sample_id").agg(
+                *(count.alias(name) for name, count in counts.items())
+            )
         )
-        return (
-            per_sample.join(samples.select("sample_id", "subject_id"), "sample_id", "left")
+        owners = matching(samples.select("sample_id", "subject_id"), per_sample, "sample_id")
+        per_subject = materialize(
+            per_sample.join(owners, "sample_id", "left")
             .groupBy("entry_date", "subject_id")
             .agg(*(F.sum(name).alias(name) for name in counts))
-            .join(subjects.select("subject_id", "project_id"), "subject_id", "left")
         )
+        projects = matching(subjects.select("subject_id", "project_id"), per_subject, "subject_id")
+        return per_subject.join(projects, "subject_id", "left")
 
     return folder.accumulate(DAILY_ENTRIES, first_arrivals(facts), increments)

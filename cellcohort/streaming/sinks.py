@@ -4,12 +4,14 @@ without losing or doubling input."""
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellcohort.schemas import INTEGER, Table
+from cellcohort.session import STATE_ON_DISK, unless_set
 from cellcohort.sources.versioned import DELETED, VersionedTables
+from cellcohort.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,17 @@ class StreamFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query. Its state goes to RocksDB unless the session names another store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.path(f"_checkpoints/{name}")
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        with unless_set(spark, STATE_ON_DISK):
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def append(self, name: str, rows: DataFrame) -> LiveTable:
         """Append each row exactly once to a Parquet table."""
-        query = self.start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
+        writer = rows.writeStream.format("parquet").option("path", self.path(name))
+        query = self.start(rows.sparkSession, name, writer)
         reader = rows.sparkSession.read.schema(rows.schema)
         return LiveTable([query], lambda: reader.parquet(self.path(name)))
 
@@ -80,6 +85,7 @@ class StreamFolder:
         stamped = table.with_columns(batch=INTEGER)
         sums = [F.sum(name).alias(name) for name in table.values]
 
+        @scratch_scope()
         def add(tables: VersionedTables, new_rows: DataFrame, batch_id: int) -> None:
             so_far = tables.read(stamped)
             if so_far.where(F.col("batch") >= batch_id).isEmpty():
@@ -99,4 +105,5 @@ class StreamFolder:
         writer = rows.writeStream.outputMode(mode).foreachBatch(
             lambda batch, batch_id: write(tables(), batch, batch_id)
         )
-        return LiveTable([self.start(table.name, writer)], lambda: tables().read(table))
+        query = self.start(rows.sparkSession, table.name, writer)
+        return LiveTable([query], lambda: tables().read(table))

@@ -44,4 +44,4 @@ def append_upload_counts(
         return rows.select(UPLOAD_COUNTS.columns)
 
     arrivals = watch_inbox(spark, inbox, batch_bytes).writeStream.foreachBatch(ingest)
-    return LiveTable([folder.start(UPLOAD_COUNTS.name, arrivals)], read)
+    return LiveTable([folder.start(spark, UPLOAD_COUNTS.name, arrivals)], read)

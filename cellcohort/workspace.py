@@ -81,6 +81,14 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
+def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The rows of a large ``table`` whose key occurs in ``rows``; if those are few, it stays put.
+
+    An outer join cannot broadcast its preserved side, so narrow the other side with this first.
+    """
+    return table.join(lookup(rows.select(*key)), list(key), "left_semi")
+
+
 def _write_scratch(rows: DataFrame, **options: str) -> tuple[DataFrame, str]:
     path = scratch_dir(rows.sparkSession, "step")
     rows.write.options(**options).parquet(path)

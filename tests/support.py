@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import duckdb
@@ -92,3 +92,14 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before

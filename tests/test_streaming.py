@@ -185,3 +185,12 @@ def test_each_uploaded_file_counts_once(spark, built_studies, tmp_path):
     delivered = sum(bool(line) for _, lines in files for line in lines[1:])
     assert rejected.count() + len(expected) / 5 == delivered
     assert {row.reason for row in rejected.collect()} == {"bad_header", "malformed", "bad_number"}
+
+
+def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
+    deliver(tmp_path / "in", SAMPLE_SHEET, [sheet_row("s1")])
+    rows = stream_parquet(spark, str(tmp_path / "in"), SAMPLE_SHEET)
+    live = sheet.append_frequencies(rows, StreamFolder(str(tmp_path / "out")))
+    live.wait()
+    assert "rocksdbPutCount" in live.queries[0].lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
