@@ -1,13 +1,15 @@
 """Loading, checking, merging and exporting the store."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import integrity, reshape, uploads
 from cellcohort.operators.changes import with_outcome
-from cellcohort.plans import exports, loading
-from cellcohort.schemas import CELL_COUNTS, SAMPLES, SUBJECTS, UPLOAD_LINES, Table
-from cellcohort.sources.store import Store
+from cellcohort.plans import exports, history, loading
+from cellcohort.schemas import CELL_COUNTS, COUNT_ENTRIES, SAMPLES, SUBJECTS, UPLOAD_LINES, Table
+from cellcohort.sources.store import STORE_TABLES, Store
 from cellcohort.sources.tables import read_sheet, read_table
 from cellcohort.sources.versioned import VersionedTables
 from cellcohort.workspace import scratch_dir
@@ -73,6 +75,32 @@ def merge_sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*CELL_COUNTS.types | SAMPLES.types, "outcome")
 
 
+def merge_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of a copy of the store after one atomic merge, and what happened to each."""
+    tables = _working_copy(spark, data_dir, *STORE_TABLES)
+    before = {table: tables.read(table) for table in STORE_TABLES}
+    loading.merge_sheet(read_sheet(spark, data_dir), tables)
+    judged = [
+        with_outcome(tables.read(table), stored, table).withColumn("table_name", F.lit(table.name))
+        for table, stored in before.items()
+    ]
+    values = [name for table in STORE_TABLES for name in table.values if name != "subject_id"]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), judged)
+    return stacked.select("table_name", "subject_id", *CELL_COUNTS.key, *values, "outcome")
+
+
+def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each uploaded file fared on its way into a copy of the store: loaded or refused."""
+    tables = _working_copy(spark, data_dir, *STORE_TABLES)
+    return loading.load_upload_files(read_table(spark, data_dir, UPLOAD_LINES), tables)
+
+
+def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each count has held, who entered it and when it applied."""
+    counts, entries = (read_table(spark, data_dir, table) for table in (CELL_COUNTS, COUNT_ENTRIES))
+    return history.save_count_history(counts, entries, scratch_dir(spark, "history"))
+
+
 def partition_store_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's rows and cells, measured after rewriting the store partitioned by project."""
     output_dir = scratch_dir(spark, "projects")

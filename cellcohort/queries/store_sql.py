@@ -97,6 +97,32 @@ MERGED_COUNTS = f"""
     FROM cell_counts o FULL JOIN new_counts n USING (sample_id, population)
     LEFT JOIN merged_samples USING (sample_id)"""
 
+MERGED_STORE = f"""
+    WITH changed AS (
+        SELECT sample AS sample_id, subject AS subject_id, sample_type, {TIME} FROM {UNDISPUTED}
+        EXCEPT FROM samples)
+    SELECT 'subjects' AS table_name, * FROM ({MERGED_SUBJECTS})
+    UNION ALL BY NAME
+    SELECT 'samples' AS table_name, *,
+           if(sample_id IN (SELECT sample_id FROM samples), 'updated', 'inserted') AS outcome
+    FROM changed
+    UNION ALL BY NAME
+    SELECT 'samples' AS table_name, *, 'unchanged' AS outcome
+    FROM samples ANTI JOIN changed USING (sample_id)
+    UNION ALL BY NAME
+    SELECT 'cell_counts' AS table_name, sample_id, population, cell_count, outcome
+    FROM ({MERGED_COUNTS})"""
+
+COUNT_VERSIONS = """
+    SELECT *, row_number() OVER in_order AS version, lead(valid_from) OVER in_order AS valid_to
+    FROM (SELECT *, false AS retracted FROM cell_counts
+          UNION ALL BY NAME
+          SELECT DISTINCT sample_id, population, if(retracted, NULL, cell_count) AS cell_count,
+                 retracted, entry_id, technician, entered_at AS valid_from
+          FROM count_entries WHERE sample_id IS NOT NULL AND population IS NOT NULL)
+    WINDOW in_order AS (
+        PARTITION BY sample_id, population ORDER BY valid_from NULLS FIRST, entry_id)"""
+
 ROWS_PER_PROJECT = """
     SELECT project_id, count(*) FILTER (kind = 'subject') AS subject_rows,
            count(*) FILTER (kind = 'sample') AS sample_rows,
