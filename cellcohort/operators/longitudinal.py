@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcohort.functions.numbers import percentage, round_half_even, zero_below
-from cellcohort.functions.probability import normal_upper_tail
+from cellcohort.functions.probability import exact_signed_rank_two_sided, normal_upper_tail
 from cellcohort.operators.frequencies import long_frequencies
 from cellcohort.operators.metrics import pairs_won, sweep_thresholds, tally_scores, tie_term
 from cellcohort.operators.reshape import to_long
@@ -15,6 +15,7 @@ from cellcohort.workspace import lookup, materialize
 
 # A subject recorded with two responses is followed separately under each.
 PERSON = ("subject", "response")
+EXACT_SIGNED_RANKS = 50
 
 
 def change_from_baseline(samples: DataFrame, cell_counts: DataFrame) -> DataFrame:
@@ -79,14 +80,21 @@ def visit_changes(visits: DataFrame) -> DataFrame:
 def signed_rank_test(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Do the ``rises`` outweigh the ``falls``, or the reverse? Changes of 0 are left out.
 
-    ``w`` sums the rises' ranks by size (Wilcoxon, 1945). The two-sided p-value is the normal
-    approximation with a tie correction, which is rough below about 25 changes.
+    ``w`` sums the rises' mid-ranks by size (Wilcoxon, 1945). For up to 50 changes the ``method`` of
+    the two-sided p-value is ``exact``, ties included, and otherwise ``asymptotic``: normal, with a
+    tie correction.
     """
-    change = F.col("change")
+    change, w = F.col("change"), F.col("w")
     sized = changes.where(change != 0).withColumn("size", F.abs(change))
+    size = F.col("positives") + F.col("negatives")
+    ties = F.col("tied_positives") + F.col("tied_negatives")
+    doubled_rank = 2 * (size - F.col("true_positives") - F.col("false_positives")) + ties + 1
+    ranks = F.when(size <= EXACT_SIGNED_RANKS, F.array_repeat(doubled_rank, ties.cast("int")))
+
     rises = F.max("positives")
     n = (F.col("rises") + F.col("falls")).cast("double")
     variance = n * (n + 1) * (2 * n + 1) / 24 - F.col("tie_term") / 48
+    p_value = F.coalesce(exact_signed_rank_two_sided(w, "ranks"), 2 * normal_upper_tail(F.abs("z")))
     return (
         sweep_thresholds(tally_scores(sized, keys, "size", change > 0), keys)
         .groupBy(*keys)
@@ -95,10 +103,12 @@ def signed_rank_test(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("negatives").alias("falls"),
             (pairs_won() + rises / 2 * (rises + 1)).alias("w"),
             tie_term(),
+            F.flatten(F.collect_list(ranks)).alias("ranks"),
         )
-        .withColumn("z", (F.col("w") - n * (n + 1) / 4) / F.sqrt(variance))
-        .withColumn("p_value", 2 * normal_upper_tail(F.abs("z")))
-        .drop("tie_term")
+        .withColumn("z", (w - n * (n + 1) / 4) / F.sqrt(variance))
+        .withColumn("p_value", p_value)
+        .withColumn("method", F.when(n <= EXACT_SIGNED_RANKS, "exact").otherwise("asymptotic"))
+        .drop("tie_term", "ranks")
     )
 
 

@@ -1,5 +1,7 @@
 """Ranks, quantiles, tests and metrics on worked examples and degenerate groups."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from cellcohort.operators import (
     distributions,
     features,
     inference,
+    longitudinal,
     metrics,
     ranks,
     summaries,
@@ -263,3 +266,17 @@ def test_sketches_keep_their_bounds_once_they_have_to_compress(spark):
     assert (sizes.samples, sizes.subjects) == pytest.approx((200_000, 50_000), rel=0.05)
     again = approximate_cohort_sizes(sheet.union(sheet).repartition(5), ["sex"]).first()
     assert (again.samples, again.subjects) == (sizes.samples, sizes.subjects)
+
+
+def test_small_signed_rank_tests_match_a_listing_of_all_sign_patterns(spark):
+    rng = np.random.default_rng(0)
+    shapes = product(range(1, 13), (4, 999))
+    groups = [rng.integers(1, top, n) * rng.choice([-1, 1, 1], n) for n, top in shapes]
+    rows = [(number, float(change)) for number, changes in enumerate(groups) for change in changes]
+    table = parameter_table(spark, rows, "g int, change double")
+    found = longitudinal.signed_rank_test(table, ["g"])
+    for row, changes in zip(sorted(found.collect()), groups, strict=True):
+        sizes = brute_force.mid_ranks(np.abs(changes))
+        sums = np.array([*product((-1, 1), repeat=len(changes))]) @ sizes
+        assert row.p_value == np.mean(np.abs(sums) >= abs(np.sign(changes) @ sizes))
+        assert row.method == "exact"
