@@ -48,6 +48,16 @@ def objective_sums(features: Sequence[str]) -> Column:
     )
 
 
+def matrix_sums(z: np.ndarray, labels: np.ndarray, trial: Sequence[float]) -> np.ndarray:
+    """The three :func:`objective_sums` of rows in memory, one after the other."""
+    x = np.column_stack([np.ones(len(z)), z])
+    margin = x @ trial
+    chance = (1 + np.tanh(margin / 2)) / 2
+    loss = np.sum(np.logaddexp(0, margin) - labels * margin)
+    hessian = (x.T * (chance * (1 - chance)) @ x)[np.triu_indices(len(trial))]
+    return np.concatenate([[loss], (chance - labels) @ x, hessian])
+
+
 def advance(search: Mapping, sums: Mapping) -> dict:
     """Take a Newton step from the trial, or halve the last step if it made the loss worse."""
     trial = np.asarray(search["trial"])

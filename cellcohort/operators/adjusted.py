@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.probability import normal_upper_tail
 from cellcohort.operators.cohorts import NON_RESPONDER, RESPONDER
-from cellcohort.operators.inference import rank_sums
+from cellcohort.operators.inference import rank_sums, sweep_arms
 from cellcohort.operators.summaries import ARMS
 from cellcohort.workspace import lookup, materialize
 
@@ -25,7 +25,7 @@ def stratified_rank_test(
     weight = 1 / (F.col("n_yes") + F.col("n_no") + 1)
     z = F.sum(weight * (u - pairs / 2)) / F.sqrt(F.sum(weight**2 * F.col("u_variance")))
     return (
-        rank_sums(values, [*keys, *strata], value)
+        rank_sums(sweep_arms(values, [*keys, *strata], value), [*keys, *strata])
         .where((pairs > 0) & (F.col("distinct_values") > 1))
         .groupBy(*keys)
         .agg(

@@ -13,7 +13,8 @@ from cellcohort.operators.reshape import to_wide
 from cellcohort.schemas import POPULATIONS
 from cellcohort.workspace import lookup
 
-CLINICAL_FEATURES = (*POPULATIONS, "age", "is_male")
+CLINICAL = ("age", "is_male")
+CLINICAL_FEATURES = (*POPULATIONS, *CLINICAL)
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
@@ -27,10 +28,16 @@ def response_label() -> Column:
     return F.when(response == RESPONDER, 1).when(response == NON_RESPONDER, 0).alias("label")
 
 
-def feature_matrix(sheet: DataFrame, cohort: Cohort, saved: DataFrame | None = None) -> DataFrame:
+def feature_matrix(
+    sheet: DataFrame,
+    cohort: Cohort,
+    saved: DataFrame | None = None,
+    populations: Sequence[str] = POPULATIONS,
+) -> DataFrame:
     """The cohort's sheet rows with percentages for counts, and with ``is_male`` and ``label``."""
     is_male = F.col("sex").eqNullSafe(MALE).cast("int").alias("is_male")
-    return cohort_percentages(sheet, cohort, saved).select("*", is_male, response_label())
+    rows = cohort_percentages(sheet, cohort, saved, populations)
+    return rows.select("*", is_male, response_label())
 
 
 def complete_features(
@@ -41,9 +48,12 @@ def complete_features(
     saved: DataFrame | None = None,
 ) -> DataFrame:
     """``sample``, ``features`` and ``carry`` of the cohort's samples that have every feature."""
-    matrix = feature_matrix(sheet, cohort.with_known(*POPULATIONS), saved)
-    # With every count known, the percentages are null together or not at all.
-    checked = [name for name in features if name not in POPULATIONS[1:]]
+    populations, checked = [name for name in features if name not in CLINICAL], list(features)
+    if saved is None:
+        # With every count known, the percentages are null together or not at all.
+        cohort = cohort.with_known(*populations)
+        checked = [name for name in features if name not in populations[1:]]
+    matrix = feature_matrix(sheet, cohort, saved, populations)
     return matrix.dropna(subset=checked).select("sample", *features, *carry)
 
 

@@ -11,7 +11,7 @@ from cellcohort.operators.integrity import undisputed_samples
 from cellcohort.operators.reshape import described_samples, to_long, to_wide
 from cellcohort.schemas import FREQUENCIES, POPULATIONS
 from cellcohort.sources.store import Store
-from cellcohort.workspace import lookup, materialize
+from cellcohort.workspace import lookup, matching, materialize
 
 METADATA = ("condition", "treatment", "sample_type", "response")
 
@@ -35,7 +35,7 @@ def wide_frequencies(
 
 def long_frequencies(cell_counts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The frequency table of long counts. A window holds one sample: a row per population."""
-    total = F.coalesce(F.sum("count").over(Window.partitionBy("sample")), F.lit(0))
+    total = F.try_sum(F.coalesce("count", F.lit(0))).over(Window.partitionBy("sample"))
     return (
         cell_counts.withColumnsRenamed({"sample_id": "sample", "cell_count": "count"})
         .withColumn("total_count", total)
@@ -91,38 +91,49 @@ def as_percentages(wide: DataFrame, populations: Sequence[str] = POPULATIONS) ->
 
 
 def cohort_percentages(
-    sheet: DataFrame, cohort: Cohort, saved: DataFrame | None = None
+    sheet: DataFrame,
+    cohort: Cohort,
+    saved: DataFrame | None = None,
+    populations: Sequence[str] = POPULATIONS,
 ) -> DataFrame:
-    """The cohort's undisputed sheet rows, with percentages in place of counts.
+    """The cohort's undisputed sheet rows, with the populations' percentages in place of counts.
 
-    The percentages come from the ``saved`` frequency table if one is given, else from the sheet's
-    own counts, which spares a join.
+    They come from the ``saved`` frequency table if one is given, else from the sheet's own counts,
+    which spares a join. A table that lacks a sample of the cohort, or has two values for one, was
+    saved from another sheet and fails the job.
     """
     samples = undisputed_samples(sheet, cohort)
     if saved is None:
-        return as_percentages(samples)
-    # Only disputed samples have differing rows in the table, and the join leaves those out.
-    percentages = to_wide(saved, "sample", "percentage", strict=False)
-    return samples.drop(*POPULATIONS).join(percentages, "sample")
-
-
-def cohort_values(
-    sheet: DataFrame, cohort: Cohort, *carry: str, saved: DataFrame | None = None
-) -> DataFrame:
+        return as_percentages(samples, populations)
+    samples = materialize(samples.drop(*populations))
+    wide = to_wide(matching(saved, samples, "sample"), "sample", "percentage", populations)
+    lacking = F.raise_error(F.concat(F.lit("the saved frequency table lacks sample "), "sample"))
+    checked = {
+        name: F.when(F.col("is_saved"), F.col(name)).otherwise(lacking) for name in populations
+    }
+    joined = samples.join(wide.withColumn("is_saved", F.lit(True)), "sample", "left")
+    return materialize(joined.withColumns(checked).drop("is_saved"))
+
+
+def cohort_values(sheet: DataFrame, cohort: Cohort, *carry: str) -> DataFrame:
     """The ``carry`` columns, ``population`` and ``percentage`` (possibly null) of the cohort."""
-    return to_long(cohort_percentages(sheet, cohort, saved), carry, "percentage")
+    return to_long(cohort_percentages(sheet, cohort), carry, "percentage")
 
 
 def written_cohort_values(
-    sheet: DataFrame, cohort: Cohort, *carry: str, saved: DataFrame | None = None
+    sheet: DataFrame,
+    cohort: Cohort,
+    *carry: str,
+    saved: DataFrame | None = None,
+    populations: Sequence[str] = POPULATIONS,
 ) -> DataFrame:
     """:func:`cohort_values` for steps that make several passes: the cohort is selected once."""
-    wide = cohort_percentages(sheet, cohort, saved).select(*carry, *POPULATIONS)
-    return to_long(materialize(wide), carry, "percentage")
+    wide = cohort_percentages(sheet, cohort, saved, populations).select(*carry, *populations)
+    return to_long(materialize(wide) if saved is None else wide, carry, "percentage", populations)
 
 
 def stored_cohort_values(store: Store, cohort: Cohort, *carry: str) -> DataFrame:
-    """The ``carry`` columns, ``population`` and non-null ``percentage`` over the whole panel."""
+    """``sample``, ``carry``, ``population`` and non-null ``percentage`` over the whole panel."""
     members = described_samples(store).where(cohort.predicate()).select("sample_id", *carry)
     frequencies = long_frequencies(store.cell_counts.join(members, "sample_id"), carry)
-    return frequencies.dropna(subset="percentage").select(*carry, "population", "percentage")
+    return frequencies.dropna(subset="percentage").drop("count", "total_count")

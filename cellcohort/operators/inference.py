@@ -104,9 +104,27 @@ def sweep_arms(values: DataFrame, keys: Sequence[str], value: str = "percentage"
     return sweep_thresholds(tallies, keys)
 
 
-def rank_sums(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
-    """Per group: the arms' sizes and means, the number of ``distinct_values``, the pairs ``u`` that
-    the responder wins, and the ``u_variance`` that chance alone would give."""
+def arm_amounts() -> dict[str, Column]:
+    """What an ordering must count for :func:`sweep_of_ordered`."""
+    return {arm: F.col("response").eqNullSafe(arm).cast("int") for arm in ARMS}
+
+
+def sweep_of_ordered(
+    ordered: DataFrame, keys: Sequence[str], value: str = "percentage"
+) -> DataFrame:
+    """:func:`sweep_arms` without a sort, from ascending running totals of :func:`arm_amounts`."""
+    sums = []
+    for arm, name, truth in zip(ARMS, ("positives", "negatives"), ("true", "false")):
+        tied, total = F.count_if(F.col("response") == arm), F.max(f"{arm}_total")
+        at_or_above = (total - F.max(arm) + tied).alias(f"{truth}_positives")
+        sums += [tied.alias(f"tied_{name}"), total.alias(name), at_or_above]
+    in_arms = ordered.where(F.col("response").isin(*ARMS))
+    return in_arms.groupBy(*keys, F.col(value).alias("threshold")).agg(*sums)
+
+
+def rank_sums(swept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of a sweep: the arms' sizes and means, the number of ``distinct_values``, the pairs
+    ``u`` that the responder wins, and the ``u_variance`` that chance alone would give."""
 
     def mean(weight: str) -> Column:
         return F.try_divide(F.sum(F.col(weight) * F.col("threshold")), F.sum(weight))
@@ -115,8 +133,7 @@ def rank_sums(values: DataFrame, keys: Sequence[str], value: str = "percentage")
     n = n_yes + n_no
     variance = n_yes * n_no / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
     return (
-        sweep_arms(values, keys, value)
-        .groupBy(*keys)
+        swept.groupBy(*keys)
         .agg(
             F.max("positives").alias("n_yes"),
             F.max("negatives").alias("n_no"),
@@ -130,13 +147,19 @@ def rank_sums(values: DataFrame, keys: Sequence[str], value: str = "percentage")
     )
 
 
-def mann_whitney_u(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
+def mann_whitney_u(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str = "percentage",
+    swept: DataFrame | None = None,
+) -> DataFrame:
     """Does one arm tend to rank higher? ``u`` counts the pairs that the responder wins.
 
     The ``method`` is ``exact`` if nothing ties and an arm has at most eight values, and otherwise
-    ``asymptotic``: normal, with tie and continuity corrections.
+    ``asymptotic``: normal, with tie and continuity corrections. ``swept`` is the values'
+    :func:`sweep_arms`, if already made.
     """
-    sums = rank_sums(values, keys, value)
+    sums = rank_sums(sweep_arms(values, keys, value) if swept is None else swept, keys)
     u, n_yes, n_no, distinct = map(F.col, ("u", "n_yes", "n_no", "distinct_values"))
     n, pairs = (n_yes + n_no).cast("double"), n_yes.cast("double") * n_no
     small_and_untied = (distinct == n) & (F.least(n_yes, n_no) <= EXACT_RANK_SUM_ARM)
@@ -270,13 +293,16 @@ def with_pooled_q_values(tests: DataFrame, p: str = "p_value", q: str = "q_value
 
 
 def compare_responses(
-    values: DataFrame, family: Sequence[str] = (), alpha: float = ALPHA
+    values: DataFrame,
+    family: Sequence[str] = (),
+    alpha: float = ALPHA,
+    swept: DataFrame | None = None,
 ) -> DataFrame:
     """Mann-Whitney and Welch per ``family`` and population, each adjusted within its family."""
     keys = [*family, "population"]
     welch = welch_t_test(values, keys).select(*keys, F.col("p_value").alias("welch_p_value"))
-    ranked = mann_whitney_u(values, keys).select(*keys, F.col("p_value").alias("mw_p_value"))
-    tests = welch.join(ranked, keys, "left")
+    ranked = mann_whitney_u(values, keys, swept=swept)
+    tests = welch.join(ranked.select(*keys, F.col("p_value").alias("mw_p_value")), keys, "left")
     for test in ("mw", "welch"):
         tests = with_q_values(tests, family, f"{test}_p_value", f"{test}_q_value")
     significant = (F.col("mw_q_value") < alpha).alias("significant_mw_fdr")

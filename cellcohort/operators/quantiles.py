@@ -39,14 +39,17 @@ def quantile_rows(
     rule: PositionRule = linear,
 ) -> DataFrame:
     """Per group with values and ``probability``: the group's size ``n``, the ``quantile``, and the
-    observed values ``lower`` and ``upper`` that it is interpolated between."""
+    observed values ``lower`` and ``upper`` that it is interpolated between.
+
+    Values that already have their ``slice`` are not cut again.
+    """
     place = [*keys, SLICE]
     position = F.col("position")
 
     def holds_position(before: Column, size: Column) -> Column:
         return (before < F.ceil(position)) & (F.floor(position) <= before + size)
 
-    sliced = slice_by_value(values.select(*keys, value), value)
+    sliced = values if SLICE in values.columns else slice_by_value(values, value)
     wanted = lookup(
         slice_offsets(sliced, keys, n=F.lit(1))
         .withColumn("probability", F.explode(F.lit(list(probabilities))))

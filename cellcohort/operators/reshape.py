@@ -21,40 +21,41 @@ def to_long(
 
 
 def to_wide(
-    long: DataFrame,
-    key: str,
-    value: str,
-    populations: Sequence[str] = COUNT_COLUMNS,
-    strict: bool = True,
+    long: DataFrame, key: str, value: str, populations: Sequence[str] = COUNT_COLUMNS
 ) -> DataFrame:
     """One row per ``key`` with a column per listed population, null where it has no row.
 
-    Repeated rows are harmless. Two different values for one cell fail the job if ``strict``;
-    otherwise the larger is taken.
+    Repeated rows are harmless. Two values for one cell, null being one, fail the job.
     """
 
     def cell(population: str) -> Column:
-        values = F.when(F.col("population") == population, F.col(value))
-        if not strict:
-            return F.max(values)
+        is_own = F.col("population") == population
+        values = F.when(is_own, F.col(value))
+        half_missing = F.some(is_own & F.isnull(value)) & F.isnotnull(F.max(values))
         clash = F.raise_error(F.concat(F.lit(f"two values of {population} for "), key))
-        return F.when(F.min(values) != F.max(values), clash).otherwise(F.max(values))
+        differ = (F.min(values) != F.max(values)) | half_missing
+        return F.when(differ, clash).otherwise(F.max(values))
 
     listed = long.where(F.col("population").isin(*populations))
     return listed.groupBy(key).agg(*(cell(name).alias(name) for name in populations))
 
 
+def populations_in(long: DataFrame) -> list[str]:
+    """The distinct populations by code point, if they are few enough to become columns."""
+    most = int(long.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = [row.population for row in long.select("population").distinct().take(most + 1)]
+    if len(found) > most:
+        raise ValueError(f"over {most} populations; raise spark.sql.pivotMaxValues to pivot them")
+    return sorted(found)
+
+
 def to_wide_panel(long: DataFrame, key: str, value: str) -> DataFrame:
     """One row per ``key`` with a column for every population in the data, in alphabetical order.
 
     Spark ignores case in column names, so of two look-alikes such as ``b_cell`` and ``B_cell`` the
     second becomes ``B_cell (2)``.
     """
-    most = int(long.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [row.population for row in long.select("population").distinct().take(most + 1)]
-    if len(found) > most:
-        raise ValueError(f"over {most} populations; raise spark.sql.pivotMaxValues to pivot them")
-    populations = sorted(found, key=lambda name: (name.lower(), name.swapcase()))
+    populations = sorted(populations_in(long), key=lambda name: (name.lower(), name.swapcase()))
     names = {key.lower(): key}
     for population in populations:
         name, copy = population, 1

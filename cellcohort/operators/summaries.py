@@ -75,9 +75,9 @@ def effect_sizes(values: DataFrame, keys: Sequence[str], value: str = "percentag
     return moments.select(*keys, "n_yes", "n_no", "mean_yes", "mean_no", *effects)
 
 
-def effect_size_report(values: DataFrame) -> DataFrame:
+def effect_size_report(values: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """A row for every population, with the means named after their response."""
-    return for_every_population(effect_sizes(values, ["population"])).select(
+    return for_every_population(effect_sizes(values, ["population"]), populations).select(
         "population",
         F.col("mean_no").alias(NON_RESPONDER),
         F.col("mean_yes").alias(RESPONDER),

@@ -16,6 +16,7 @@ from cellcohort.models.saved import save_model
 from cellcohort.models.training_set import TrainingSet
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.features import (
+    CLINICAL,
     CLINICAL_FEATURES,
     complete_features,
     with_folds,
@@ -36,25 +37,33 @@ def predict(model: logistic.LogisticModel | ForestModel | None, samples: DataFra
 
 
 def logistic_samples(
-    sheet: DataFrame, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> DataFrame:
-    """The labelled samples, of any sample type, that have all five percentages."""
-    return materialize(complete_features(sheet, trial.treated.labelled(), "label", saved=saved))
+    """The labelled samples, of any sample type, that have every population's percentage."""
+    cohort = trial.treated.labelled()
+    return materialize(complete_features(sheet, cohort, "label", features=populations, saved=saved))
 
 
 def forest_samples(
-    sheet: DataFrame, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> DataFrame:
-    """The labelled analysis samples that have all five percentages and an age."""
-    return materialize(
-        complete_features(sheet, trial.compared, "label", features=CLINICAL_FEATURES, saved=saved)
-    )
+    """The labelled analysis samples that have every population's percentage and an age."""
+    cohort, features = trial.compared, [*populations, *CLINICAL]
+    return materialize(complete_features(sheet, cohort, "label", features=features, saved=saved))
 
 
-def hold_out_logistic(samples: DataFrame) -> tuple[logistic.LogisticModel | None, DataFrame]:
+def hold_out_logistic(
+    samples: DataFrame, features: Sequence[str] = POPULATIONS
+) -> tuple[logistic.LogisticModel | None, DataFrame]:
     """Train on four fifths of the samples; return the model and every sample's prediction."""
     rows = materialize(with_split(samples))
-    model = logistic.fit_logistic(rows.where(F.col("split") == "train"))
+    model = logistic.fit_logistic(rows.where(F.col("split") == "train"), features)
     scored = rows.select("sample", "split", "label", logistic.probability(model))
     return model, with_prediction(scored)
 
@@ -65,18 +74,29 @@ def held_out(predictions: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def run_logistic(
-    sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    output_dir: str,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """The baseline model. Writes ``predictions`` and ``coefficients``, and the held-out rows'
     ``metrics`` and ``classification_report``."""
     spark = sheet.sparkSession
-    model, predictions = hold_out_logistic(logistic_samples(sheet, saved, trial))
+    samples = logistic_samples(sheet, saved, trial, populations)
+    model, predictions = hold_out_logistic(samples, populations)
     save_model(spark, output_dir, model)
+    return report_logistic(predictions, logistic.coefficient_table(spark, model), output_dir)
+
+
+def report_logistic(
+    predictions: DataFrame, coefficients: DataFrame, output_dir: str
+) -> OutputFolder:
+    """Write a hold-out model's results, and evaluate it on its test rows."""
     outputs = OutputFolder(output_dir)
     test = held_out(outputs.parquet("predictions", predictions))
-    coefficients = logistic.coefficient_table(spark, model)
     concurrently(
-        spark,
+        test.sparkSession,
         lambda: outputs.report("metrics", probability_metrics(test)),
         lambda: outputs.report("classification_report", classification_report(test), "line"),
         lambda: outputs.report("coefficients", coefficients, "position"),
@@ -91,6 +111,7 @@ def run_forest(
     saved: DataFrame | None = None,
     trial: Trial = TRIAL,
     grid: Sequence[ForestSettings] = GRID,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """Tune the forest. Writes all ``candidates``, the best one's ``folds``, and its ``importances``
     after a refit on all samples.
@@ -98,10 +119,11 @@ def run_forest(
     The best candidate is scored on the folds that chose it, so its scores are slightly optimistic.
     """
     spark = sheet.sparkSession
-    data = TrainingSet.of(materialize(with_folds(forest_samples(sheet, saved, trial))))
+    samples = materialize(with_folds(forest_samples(sheet, saved, trial, populations)))
+    data = TrainingSet.of(samples, [*populations, *CLINICAL])
     search = cross_validate(data, grid, refit=True)
     refitted = search.refitted
-    save_model(spark, output_dir, refitted.model() if refitted else None)
+    save_model(spark, output_dir, refitted)
     class_sizes = [data.training_sizes().tolist()]
     sizes = parameter_table(spark, class_sizes, "negatives bigint, positives bigint")
     outputs = OutputFolder(output_dir)
@@ -121,6 +143,7 @@ def compare_models(
     saved: DataFrame | None = None,
     trial: Trial = TRIAL,
     grid: Sequence[ForestSettings] = GRID,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """Run both jobs, in ``logistic`` and ``forest``, and write their scores to ``model_metrics``.
 
@@ -130,12 +153,12 @@ def compare_models(
     outputs = OutputFolder(output_dir)
 
     def logistic_scores() -> list:
-        written = run_logistic(sheet, outputs.path("logistic"), saved, trial)
+        written = run_logistic(sheet, outputs.path("logistic"), saved, trial, populations)
         metrics = written["metrics"].first()
         return [written["predictions"].count(), metrics.roc_auc, metrics.pr_auc]
 
     def forest_scores() -> list:
-        written = run_forest(sheet, outputs.path("forest"), saved, trial, grid)
+        written = run_forest(sheet, outputs.path("forest"), saved, trial, grid, populations)
         means = written["folds"].agg(F.avg("roc_auc"), F.avg("pr_auc")).first()
         return [sum(written["cohort"].first()), *means]
 
@@ -156,17 +179,24 @@ def compare_models(
 
 @scratch_scope()
 def validate_by_subject(
-    sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    output_dir: str,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """Cross-validate the logistic model so that no person is both trained on and tested.
 
     Writes the out-of-fold ``predictions`` and the ``metrics`` of each fold.
     """
     cohort = trial.treated.labelled().with_known("subject")
-    samples = materialize(complete_features(sheet, cohort, "subject", "label", saved=saved))
-    scored = logistic.out_of_fold_probabilities(materialize(with_group_folds(samples, "subject")))
+    samples = materialize(
+        complete_features(sheet, cohort, "subject", "label", features=populations, saved=saved)
+    )
+    dealt = materialize(with_group_folds(samples, "subject"))
+    scored = logistic.out_of_fold_probabilities(dealt, populations)
     outputs = OutputFolder(output_dir)
-    outputs.parquet("predictions", scored.drop(*POPULATIONS))
+    outputs.parquet("predictions", scored.drop(*populations))
     outputs.report("metrics", probability_metrics(outputs["predictions"], ["fold"]), "fold")
     return outputs
 
@@ -183,5 +213,5 @@ def score_unassessed(
         complete_features(sheet, trial.sampled, *carry, features=CLINICAL_FEATURES, saved=saved)
     )
     forest = fit_forest(TrainingSet.of(samples.dropna(subset="label")), settings)
-    scored = predict(forest.model() if forest else None, samples.where(F.isnull("response")))
+    scored = predict(forest, samples.where(F.isnull("response")))
     return scored.select("sample", "subject", "probability", "prediction")

@@ -1,6 +1,6 @@
 """The responder analysis: do responders' cell frequencies differ from non-responders'?"""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from cellcohort.operators.quantiles import (
     quantile_rows_of_ordered,
 )
 from cellcohort.operators.summaries import for_every_population
+from cellcohort.schemas import POPULATIONS
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.workspace import concurrently, materialize, scratch_scope
 
@@ -23,22 +24,32 @@ POOLED = ("population",)
 BY_RESPONSE = ("population", "response")
 
 
-def normality_report(ordered: DataFrame) -> DataFrame:
-    return for_every_population(inference.shapiro_wilk(ordered, POOLED), calibrated=False)
+def normality_report(ordered: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    tests = inference.shapiro_wilk(ordered, POOLED)
+    return for_every_population(tests, populations, calibrated=False)
 
 
-def equal_variance_report(values: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def equal_variance_report(
+    values: DataFrame, medians: DataFrame | None = None, populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
     tests = inference.levene_test(values, POOLED, medians=medians)
-    return for_every_population(tests, verdict=inference.NO_VERDICT)
+    return for_every_population(tests, populations, verdict=inference.NO_VERDICT)
 
 
-def save_effect_sizes(values: DataFrame, outputs: OutputFolder) -> DataFrame:
-    return outputs.report("effect_sizes", summaries.effect_size_report(values), *POOLED)
+def save_effect_sizes(
+    values: DataFrame, outputs: OutputFolder, populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    effects = summaries.effect_size_report(values, populations)
+    return outputs.report("effect_sizes", effects, *POOLED)
 
 
 @scratch_scope()
 def analyse_response(
-    sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    output_dir: str,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """Describe, check and test the analysis cohort, from the sheet and any ``saved`` frequencies.
 
@@ -46,52 +57,62 @@ def analyse_response(
     ``test_report``. The checks only inform; both tests always run. Parquet tables behind the
     charts: ``histogram``, ``density``, ``normal_qq``, ``boxes`` and ``box_outliers``.
     """
-    values = written_cohort_values(sheet, trial.analysis, "sample", "response", saved=saved)
-    outputs = OutputFolder(output_dir)
-    steps = _save_pooled_checks, _save_arm_summaries, _save_tests, save_effect_sizes
-    concurrently(sheet.sparkSession, *(partial(step, values, outputs) for step in steps))
-    return outputs
-
-
-def _save_pooled_checks(values: DataFrame, outputs: OutputFolder) -> None:
-    """One ordering of each population serves its normality test, Q-Q points and histogram."""
-    ordered = materialize(distributions.ordered_values(values, POOLED))
-
-    def draw_shapes() -> None:
-        found = quantile_rows_of_ordered(ordered, POOLED, FIVE_NUMBERS.values())
-        five_numbers = as_columns(found, POOLED, FIVE_NUMBERS)
-        bins, curves = concurrently(
-            values.sparkSession,
-            lambda: distributions.histogram(values, POOLED, five_numbers=five_numbers),
-            lambda: distributions.kernel_density(values, POOLED),
-        )
-        bins = outputs.parquet("histogram", bins)
-        outputs.parquet("density", distributions.over_histogram(curves, bins, POOLED))
-
+    values = written_cohort_values(
+        sheet, trial.analysis, "sample", "response", saved=saved, populations=populations
+    )
+    spark, outputs, arms = sheet.sparkSession, OutputFolder(output_dir), inference.arm_amounts()
+    # The cohort is cut and ordered once; all ranks, quantiles and bins come from this table.
+    ordered, curves, _ = concurrently(
+        spark,
+        lambda: materialize(distributions.ordered_values(values, POOLED, **arms)),
+        lambda: materialize(distributions.kernel_density(values, POOLED)),
+        lambda: save_effect_sizes(values, outputs, populations),
+    )
     concurrently(
-        values.sparkSession,
-        draw_shapes,
-        lambda: outputs.report("normality", normality_report(ordered), *POOLED),
+        spark,
+        lambda: _save_arm_summaries(values, ordered, outputs, populations),
+        lambda: _save_shapes(ordered, curves, outputs),
+        lambda: _save_tests(ordered, outputs, populations),
+        lambda: outputs.report("normality", normality_report(ordered, populations), *POOLED),
         lambda: outputs.parquet("normal_qq", distributions.normal_qq(ordered, POOLED)),
     )
+    return outputs
+
+
+def _save_shapes(ordered: DataFrame, curves: DataFrame, outputs: OutputFolder) -> None:
+    found = quantile_rows_of_ordered(ordered, POOLED, FIVE_NUMBERS.values())
+    five_numbers = as_columns(found, POOLED, FIVE_NUMBERS)
+    bins = distributions.histogram(ordered, POOLED, five_numbers=five_numbers)
+    bins = outputs.parquet("histogram", bins)
+    outputs.parquet("density", distributions.over_histogram(curves, bins, POOLED))
 
 
-def _save_arm_summaries(values: DataFrame, outputs: OutputFolder) -> None:
+def _save_arm_summaries(
+    values: DataFrame, ordered: DataFrame, outputs: OutputFolder, populations: Sequence[str]
+) -> None:
     """One search for the quartiles serves the summary, the variance test and the boxes."""
-    found = materialize(quantile_rows(values, BY_RESPONSE, QUARTILES.values()))
+    found = materialize(quantile_rows(ordered, BY_RESPONSE, QUARTILES.values()))
     medians = found.where(F.col("probability") == QUARTILES["median"])
-    quartiles = as_columns(found, BY_RESPONSE, QUARTILES)
     summary = summaries.describe(values, BY_RESPONSE, medians=medians)
-    fenced = distributions.with_fences(values, BY_RESPONSE, quartiles=quartiles)
+
+    def save_variance_tests() -> None:
+        tests = equal_variance_report(values, medians, populations)
+        outputs.report("equal_variance", tests, *POOLED)
+
+    def save_boxes() -> None:
+        quartiles = as_columns(found, BY_RESPONSE, QUARTILES)
+        fenced = distributions.with_fences(values, BY_RESPONSE, quartiles=quartiles)
+        outputs.parquet("boxes", distributions.box_summary(fenced, BY_RESPONSE))
+        outputs.parquet("box_outliers", distributions.box_outliers(fenced, BY_RESPONSE))
+
     concurrently(
         values.sparkSession,
+        save_boxes,
+        save_variance_tests,
         lambda: outputs.report("summary_statistics", summary, *BY_RESPONSE),
-        lambda: outputs.report("equal_variance", equal_variance_report(values, medians), *POOLED),
-        lambda: outputs.parquet("boxes", distributions.box_summary(fenced, BY_RESPONSE)),
-        lambda: outputs.parquet("box_outliers", distributions.box_outliers(fenced, BY_RESPONSE)),
     )
 
 
-def _save_tests(values: DataFrame, outputs: OutputFolder) -> None:
-    tests = for_every_population(inference.compare_responses(values))
-    outputs.report("test_report", tests, *POOLED)
+def _save_tests(ordered: DataFrame, outputs: OutputFolder, populations: Sequence[str]) -> None:
+    tests = inference.compare_responses(ordered, swept=inference.sweep_of_ordered(ordered, POOLED))
+    outputs.report("test_report", for_every_population(tests, populations), *POOLED)

@@ -14,7 +14,6 @@ from cellcohort.operators.features import CLINICAL_FEATURES, complete_features
 from cellcohort.operators.metrics import calibration, probability_metrics
 from cellcohort.operators.reshape import rebuild_sheet
 from cellcohort.plans.prediction import forest_samples, predict
-from cellcohort.schemas import POPULATIONS
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.sources.store import Store
 from cellcohort.workspace import concurrently, scratch_scope
@@ -33,8 +32,10 @@ def score_sheet(
     subtypes give the nearest one. Samples need the model's features, but no response.
     """
     model = load_model(sheet.sparkSession, model_dir)
+    if model is None:
+        raise ValueError(f"the job that wrote {model_dir} had too few samples to fit a model")
     cohort = trial.treated if isinstance(model, LogisticModel) else trial.sampled
-    features = CLINICAL_FEATURES if isinstance(model, ForestModel) else POPULATIONS
+    features = (model if isinstance(model, ForestModel) else model.scaler).features
     samples = complete_features(sheet, cohort, "subject", features=features, saved=saved)
     match model:
         case LogisticModel() | ForestModel():
@@ -43,8 +44,6 @@ def score_sheet(
             scored = model.scores(samples, "subject")
         case Subtypes():
             scored = model.place(samples)
-        case None:
-            raise ValueError(f"the job that wrote {model_dir} had too few samples to fit a model")
     return OutputFolder(output_dir).parquet("scored_samples", scored.drop(*features))
 
 
@@ -86,7 +85,7 @@ def validate_on_store(
     def tested(name: str, model: LogisticModel | ForestModel | None) -> DataFrame:
         return predict(model, test).select(F.lit(name).alias("model"), "*").drop(*CLINICAL_FEATURES)
 
-    both = tested("logistic", logistic).union(tested("forest", forest.model() if forest else None))
+    both = tested("logistic", logistic).union(tested("forest", forest))
     outputs = OutputFolder(output_dir)
     scored = outputs.parquet("predictions", both)
     concurrently(

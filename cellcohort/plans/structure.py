@@ -3,6 +3,8 @@
 Each saves its model beside its results, for :func:`.scoring.score_sheet`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cellcohort.models.pca import PrincipalComponents
@@ -10,25 +12,35 @@ from cellcohort.models.saved import save_model
 from cellcohort.models.subtypes import SUBTYPES, Subtypes
 from cellcohort.operators.cohorts import TRIAL, Trial
 from cellcohort.operators.features import complete_features
+from cellcohort.schemas import POPULATIONS
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.workspace import concurrently, materialize, scratch_scope
 
 
 def analysis_samples(
-    sheet: DataFrame, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> DataFrame:
-    """The analysis samples that have all five percentages, with their response."""
-    return materialize(complete_features(sheet, trial.analysis, "response", saved=saved))
+    """The analysis samples that have every population's percentage, with their response."""
+    return materialize(
+        complete_features(sheet, trial.analysis, "response", features=populations, saved=saved)
+    )
 
 
 @scratch_scope()
 def run_pca(
-    sheet: DataFrame, output_dir: str, saved: DataFrame | None = None, trial: Trial = TRIAL
+    sheet: DataFrame,
+    output_dir: str,
+    saved: DataFrame | None = None,
+    trial: Trial = TRIAL,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """Write the samples' ``scores`` on two principal components, and the explained ``variance``."""
     spark = sheet.sparkSession
-    samples = analysis_samples(sheet, saved, trial)
-    components = PrincipalComponents.fit(samples)
+    samples = analysis_samples(sheet, saved, trial, populations)
+    components = PrincipalComponents.fit(samples, populations)
     save_model(spark, output_dir, components if components.scaler.samples > 1 else None)
     outputs = OutputFolder(output_dir)
     concurrently(
@@ -46,11 +58,12 @@ def run_subtypes(
     saved: DataFrame | None = None,
     trial: Trial = TRIAL,
     count: int = SUBTYPES,
+    populations: Sequence[str] = POPULATIONS,
 ) -> OutputFolder:
     """Cluster the samples. Writes CSV ``assignments``, ``profiles`` and ``response_shares``."""
     spark = sheet.sparkSession
-    samples = analysis_samples(sheet, saved, trial)
-    subtypes = Subtypes.fit(samples, count)
+    samples = analysis_samples(sheet, saved, trial, populations)
+    subtypes = Subtypes.fit(samples, count, features=populations)
     save_model(spark, output_dir, subtypes if subtypes.sizes else None)
     outputs = OutputFolder(output_dir)
     concurrently(

@@ -1,10 +1,22 @@
 """The batch jobs: what they write, and how they behave when run again or stopped."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from cellcohort.models.forest_search import settings_grid
+from cellcohort.operators.frequencies import wide_frequencies
 from cellcohort.operators.integrity import orphans
-from cellcohort.plans import dashboard, exports, frequencies, loading, prediction, structure
+from cellcohort.plans import (
+    dashboard,
+    exports,
+    frequencies,
+    history,
+    loading,
+    prediction,
+    structure,
+)
 from cellcohort.plans import study as study_module
 from cellcohort.plans.response import analyse_response
 from cellcohort.plans.scoring import score_sheet
@@ -21,13 +33,15 @@ from cellcohort.queries import (
 from cellcohort.schemas import (
     COUNT_ENTRIES,
     FREQUENCIES,
+    POPULATIONS,
     QUARANTINE,
     SAMPLE_QUARANTINE,
     SAMPLE_SHEET,
     SUBJECT_QUARANTINE,
     UPLOAD_LINES,
 )
-from cellcohort.sources.csv_files import read_csv, read_frequencies_csv, write_csv
+from cellcohort.sources.csv_files import read_csv, read_frequencies_csv, read_sheet_csv, write_csv
+from cellcohort.sources.csv_records import MalformedFileError
 from cellcohort.sources.store import STORE_TABLES, Store
 from cellcohort.sources.tables import read_sheet, read_table
 from cellcohort.sources.versioned import VersionedTables
@@ -132,15 +146,77 @@ def test_frequency_files_are_sorted_and_replaced(spark, small_study, tmp_path):
     assert len(keys) == 25 and keys == sorted(keys, key=lambda key: (key[0] == "", key))
 
 
-def test_corrected_frequencies_equal_a_full_recomputation(spark, awkward, tmp_path):
+def test_a_shuffled_log_applied_in_parts_equals_a_full_recomputation(spark, awkward, tmp_path):
     tables = VersionedTables(spark, str(tmp_path))
-    entries = read_table(spark, awkward, COUNT_ENTRIES)
+    log = records(read_table(spark, awkward, COUNT_ENTRIES))
     frequencies.save_stored_frequencies(Store.open(spark, awkward).cell_counts, tables)
-    corrected = f"({frequencies_sql.CORRECTED_COUNTS})"
-    expected = run_sql(awkward, shared_sql.long_frequencies(corrected))
-    for _ in range(2):
-        frequencies.apply_corrections(entries, tables)
-        assert_same_rows(tables.read(FREQUENCIES), expected)
+    holders = {}
+    for part in (log[:500], log[500:740], log[740:], log):
+        frequencies.apply_corrections(frame(spark, COUNT_ENTRIES, part), tables)
+        changed = set()
+        for row in part:
+            count = row["sample_id"], row["population"]
+            rank = row["entered_at"], row["entry_id"]
+            if None not in count and rank > holders.get(count, ()):
+                holders[count] = rank
+                changed.add(row["sample_id"])
+        written = spark.read.parquet(f"{tmp_path}/frequencies/{tables.version:08d}-*")
+        assert {row["sample"] for row in records(written)} == changed
+    corrected = shared_sql.long_frequencies(f"({frequencies_sql.CORRECTED_COUNTS})")
+    assert_same_rows(tables.read(FREQUENCIES), run_sql(awkward, corrected))
+
+
+def test_the_history_gives_the_counts_of_any_instant(spark, awkward, tmp_path):
+    log, folder = read_table(spark, awkward, COUNT_ENTRIES), str(tmp_path)
+    for entries in (log.limit(5), log):
+        history.save_count_history(Store.open(spark, awkward).cell_counts, entries, folder)
+    for instant in ("1900-01-01T00:00:00Z", "2024-03-01T23:00:00Z", "2030-01-01T00:00:00Z"):
+        so_far = f"(FROM count_entries WHERE entered_at <= '{instant}')"
+        statement = frequencies_sql.CORRECTED_COUNTS.replace("count_entries", so_far)
+        expected = run_sql(awkward, statement)
+        found = history.read_counts_as_of(spark, folder, datetime.fromisoformat(instant))
+        assert_same_rows(found, [{name: row[name] for name in found.columns} for row in expected])
+
+
+@pytest.mark.parametrize("broken", ['"' + RECORD, RECORD.replace("10", "12,480", 1)])
+def test_a_malformed_sheet_leaves_the_earlier_store(spark, tmp_path, broken):
+    folder, file = str(tmp_path / "store"), tmp_path / "export.csv"
+    store = loading.load_store(frame(spark, SAMPLE_SHEET, DISPUTES), folder)
+    file.write_text("\n".join([HEADER, *[RECORD] * 9, broken, *[RECORD] * 990]))
+    with pytest.raises(MalformedFileError, match="export.csv, line 11"):
+        loading.load_store(read_sheet_csv(spark, str(file)), folder)
+    assert contents(Store.open(spark, folder)) == contents(store)
+
+
+@pytest.mark.parametrize(
+    "earlier_rows, complaint",
+    [
+        ([sheet_row("a"), sheet_row("b"), sheet_row("b", (90, 1, 1, 1, 1))], "two values .* for b"),
+        ([sheet_row("a"), sheet_row("b"), sheet_row("b", (0, 0, 0, 0, 0))], "two values .* for b"),
+        ([sheet_row("a")], "lacks sample b"),
+    ],
+)
+def test_a_table_saved_from_another_sheet_is_refused(spark, tmp_path, earlier_rows, complaint):
+    stale = wide_frequencies(frame(spark, SAMPLE_SHEET, earlier_rows))
+    sheet = frame(spark, SAMPLE_SHEET, [sheet_row("a"), sheet_row("b")])
+    with pytest.raises(Exception, match=complaint):
+        structure.run_pca(sheet, str(tmp_path), stale)
+
+
+@pytest.mark.parametrize("from_table", [False, True])
+def test_a_sixth_population_takes_part_in_every_analysis(spark, awkward, tmp_path, from_table):
+    six, sheet = [*POPULATIONS, "treg"], read_sheet(spark, awkward)
+    counted = sheet.withColumn("treg", F.when(F.col("response") == "yes", 9000).otherwise(1))
+    given = {"sheet": counted, "output_dir": str(tmp_path), "populations": six}
+    if from_table:
+        given |= {"sheet": sheet, "saved": wide_frequencies(counted, populations=six)}
+    tests = analyse_response(**given)["test_report"]
+    assert tests.count() == 6 and tests.where("population = 'treg'").first().significant_mw_fdr
+    assert prediction.run_logistic(**given)["coefficients"].first().feature == "treg"
+    assert structure.run_pca(**given)["variance"].columns[2:] == six
+    assignments = structure.run_subtypes(**given)["assignments"].toPandas()
+    assert assignments.cluster_name.str.contains("treg-dominant").any()
+    assert assignments[six].sum(axis=1).between(99.999, 100.001).all()
 
 
 @pytest.fixture(scope="module")
