@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,9 @@ from cellcohort.plans import (
     dashboard,
     exports,
     frequencies,
+    history,
     loading,
+    panel,
     prediction,
     quality,
     response,
@@ -24,7 +27,7 @@ from cellcohort.plans import (
 )
 from cellcohort.plans.study import Study
 from cellcohort.queries import catalog
-from cellcohort.schemas import COUNT_ENTRIES, FREQUENCIES, SAMPLE_SHEET
+from cellcohort.schemas import COUNT_ENTRIES, FREQUENCIES, POPULATIONS, SAMPLE_SHEET, sheet_schema
 from cellcohort.session import build_session
 from cellcohort.sources.csv_files import read_frequencies_csv, read_sheet_csv
 from cellcohort.sources.outputs import OutputFolder
@@ -49,7 +52,10 @@ OPTIONS = {
     "name": {"required": True, "choices": sorted(catalog()), "metavar": "QUERY"},
     "statement": {"required": True, "help": "SQL over {subjects}, {samples} and {cell_counts}"},
     "out": {"required": True, "help": "the folder to write to"},
-    "strict": {"action": "store_true", "help": "fail on a disputed key; don't set it aside"},
+    "strict": {"action": "store_true", "help": "fail on a disputed key or a malformed upload"},
+    "populations": {"nargs": "+", "default": POPULATIONS, "help": "default: the five usual ones"},
+    "history": {"required": True, "help": "the output folder of save-history"},
+    "at": {"required": True, "type": datetime.fromisoformat, "help": "e.g. 2024-03-31T12:00Z"},
     "every": {"help": "keep running and look for input this often, e.g. '1 minute'"},
     "condition": {"default": TRIAL.condition, "help": "default: %(default)s"},
     "treatment": {"default": TRIAL.treatment, "help": "default: %(default)s"},
@@ -68,14 +74,27 @@ class Given:
     options: argparse.Namespace
 
     def sheet(self) -> DataFrame:
+        """With a saved frequency table, further populations need no column on the sheet."""
+        given = vars(self.options)
+        counted = POPULATIONS if given.get("frequencies") else given.get("populations", POPULATIONS)
         if self.options.format == "parquet":
-            rows = self.spark.read.parquet(self.options.sheet)
-            return rows.select(SAMPLE_SHEET.columns).to(SAMPLE_SHEET.schema)
-        return read_sheet_csv(self.spark, self.options.sheet, self.options.na_text)
+            schema = sheet_schema(counted)
+            return self.spark.read.parquet(self.options.sheet).select(schema.names).to(schema)
+        return read_sheet_csv(self.spark, self.options.sheet, self.options.na_text, counted)
 
     def store(self) -> Store:
         return Store.open(self.spark, self.options.store)
 
+    def store_tables(self) -> VersionedTables:
+        """The store, for writing to; one of plain Parquet tables is first made versioned."""
+        tables = VersionedTables(self.spark, self.options.store)
+        if not tables.version:
+            tables.replace(self.store().tables())
+        return tables
+
+    def entry_log(self) -> DataFrame:
+        return self.spark.read.schema(COUNT_ENTRIES.schema).parquet(self.options.entries)
+
     def trial(self) -> Trial:
         return Trial(*(getattr(self.options, name) for name in TRIAL_OPTIONS))
 
@@ -89,6 +108,9 @@ class Given:
             "trial": self.trial(),
         }
 
+    def panel_analysis(self) -> dict:
+        return self.analysis() | {"populations": self.options.populations}
+
     def arrivals(self) -> DataFrame:
         return stream_parquet(self.spark, self.options.arrivals, SAMPLE_SHEET)
 
@@ -134,11 +156,16 @@ def load(given: Given) -> None:
 
 @command(*SHEET_OPTIONS, "store")
 def merge(given: Given) -> None:
-    """Upsert a sheet into a store; one of plain Parquet tables is first made versioned."""
-    tables = VersionedTables(given.spark, given.options.store)
-    if not tables.version:
-        tables.replace(given.store().tables())
-    loading.merge_sheet(given.sheet(), tables)
+    """Upsert a sheet into a store, in one atomic step."""
+    loading.merge_sheet(given.sheet(), given.store_tables())
+
+
+@command("inbox", "store", "strict")
+def load_uploads(given: Given) -> None:
+    """Merge uploaded files into a store, refusing each malformed one whole."""
+    lines = read_upload_lines(given.spark, given.options.inbox)
+    report = loading.load_upload_files(lines, given.store_tables(), given.options.strict)
+    report.orderBy(report.status == "loaded", "file_name").show(truncate=False)
 
 
 @command("inbox", "out")
@@ -172,53 +199,77 @@ def correct_frequencies(given: Given) -> None:
     tables = VersionedTables(given.spark, given.options.out)
     if FREQUENCIES.name not in tables:
         frequencies.save_stored_frequencies(given.store().cell_counts, tables)
-    log = given.spark.read.schema(COUNT_ENTRIES.schema).parquet(given.options.entries)
-    frequencies.apply_corrections(log, tables)
+    frequencies.apply_corrections(given.entry_log(), tables)
+
+
+@command("store", "entries", "out")
+def save_history(given: Given) -> None:
+    """Write every value that each count has held, from the store and the entry log."""
+    history.save_count_history(given.store().cell_counts, given.entry_log(), given.options.out)
 
 
-@command(*ANALYSIS_OPTIONS)
+@command("history", "at", "out")
+def counts_as_of(given: Given) -> None:
+    """Write the counts as they stood at an instant."""
+    counts = history.read_counts_as_of(given.spark, given.options.history, given.options.at)
+    given.outputs().parquet("cell_counts", counts)
+
+
+@command(*ANALYSIS_OPTIONS, "populations")
 def compare(given: Given) -> None:
     """Compare responders with non-responders."""
-    response.analyse_response(**given.analysis())["test_report"].show()
+    response.analyse_response(**given.panel_analysis())["test_report"].show()
 
 
-@command(*ANALYSIS_OPTIONS)
+@command(*ANALYSIS_OPTIONS, "populations")
 def logistic(given: Given) -> None:
     """Train the logistic model and evaluate it on held-out samples."""
-    prediction.run_logistic(**given.analysis())["metrics"].show()
+    prediction.run_logistic(**given.panel_analysis())["metrics"].show()
 
 
-@command(*ANALYSIS_OPTIONS)
+@command(*ANALYSIS_OPTIONS, "populations")
 def forest(given: Given) -> None:
     """Tune, evaluate and refit the random forest."""
-    prediction.run_forest(**given.analysis())["folds"].show()
+    prediction.run_forest(**given.panel_analysis())["folds"].show()
 
 
-@command(*ANALYSIS_OPTIONS)
+@command(*ANALYSIS_OPTIONS, "populations")
 def compare_models(given: Given) -> None:
     """Run both prediction jobs and compare their scores."""
-    prediction.compare_models(**given.analysis())["model_metrics"].show()
+    prediction.compare_models(**given.panel_analysis())["model_metrics"].show()
 
 
-@command(*ANALYSIS_OPTIONS)
+@command(*ANALYSIS_OPTIONS, "populations")
 def validate(given: Given) -> None:
     """Cross-validate the logistic model with each subject kept in one fold."""
-    prediction.validate_by_subject(**given.analysis())["metrics"].show()
+    prediction.validate_by_subject(**given.panel_analysis())["metrics"].show()
 
 
-@command(*ANALYSIS_OPTIONS)
+@command(*ANALYSIS_OPTIONS, "populations")
 def pca(given: Given) -> None:
     """Project the analysis cohort onto two principal components."""
-    structure.run_pca(**given.analysis())["variance"].show()
+    structure.run_pca(**given.panel_analysis())["variance"].show()
 
 
-@command(*ANALYSIS_OPTIONS)
+@command(*ANALYSIS_OPTIONS, "populations")
 def subtypes(given: Given) -> None:
     """Cluster the analysis cohort into immune subtypes."""
-    structure.run_subtypes(**given.analysis())["profiles"].show(truncate=False)
+    structure.run_subtypes(**given.panel_analysis())["profiles"].show(truncate=False)
+
+
+@command("store", "out", *TRIAL_OPTIONS)
+def panel_logistic(given: Given) -> None:
+    """Train and evaluate the logistic model on all populations in the store."""
+    panel.run_panel_logistic(given.store(), given.options.out, given.trial())["metrics"].show()
+
+
+@command("store", "out", *TRIAL_OPTIONS)
+def panel_subtypes(given: Given) -> None:
+    """Find principal components and subtypes over all populations in the store."""
+    panel.run_panel_subtypes(given.store(), given.options.out, given.trial())["variance"].show()
 
 
-@command("model", *ANALYSIS_OPTIONS)
+@command("model", *ANALYSIS_OPTIONS, "populations")
 def score(given: Given) -> None:
     """Apply a saved model to a sheet's samples, without training again."""
     scoring.score_sheet(model_dir=given.options.model, **given.analysis()).show()

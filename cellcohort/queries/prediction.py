@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcohort.models.decision_tree import DEPTH, fit_decision_tree
 from cellcohort.models.forest import ForestSettings, fit_forest, importance_table
 from cellcohort.models.forest_search import cross_validate
 from cellcohort.models.grouped_logistic import fit_per_group
@@ -11,6 +12,7 @@ from cellcohort.operators import features, metrics
 from cellcohort.operators.cohorts import EVERYONE, TRIAL, Trial
 from cellcohort.operators.integrity import undisputed_samples
 from cellcohort.plans import prediction
+from cellcohort.plans.panel import run_panel_logistic
 from cellcohort.plans.scoring import validate_on_store
 from cellcohort.sources.outputs import OutputFolder
 from cellcohort.sources.store import Store
@@ -64,6 +66,12 @@ def logistic_response_model(spark: SparkSession, data_dir: str, trial: Trial = T
     return prediction.run_logistic(sheet, output_dir, trial=trial)["predictions"]
 
 
+def panel_response_model(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """Run the logistic job on the store's whole panel and return every sample's prediction."""
+    store, output_dir = Store.open(spark, data_dir), scratch_dir(spark, "panel")
+    return run_panel_logistic(store, output_dir, trial)["predictions"]
+
+
 def classification_report(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """The logistic model's held-out precision, recall and F1 per class, with averages."""
     return metrics.classification_report(_held_out_predictions(spark, data_dir, trial))
@@ -135,6 +143,14 @@ def score_unassessed_samples(
     return prediction.score_unassessed(read_sheet(spark, data_dir), trial=trial, settings=settings)
 
 
+def response_decision_tree(
+    spark: SparkSession, data_dir: str, trial: Trial = TRIAL, max_depth: int = DEPTH
+) -> DataFrame:
+    """Readable response rules: one tree on the forest's features, with cut-offs at any value."""
+    samples = prediction.forest_samples(read_sheet(spark, data_dir), trial=trial)
+    return fit_decision_tree(samples, max_depth=max_depth)
+
+
 def model_comparison(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """Run both prediction jobs and set the tuned forest's scores against the logistic model's."""
     sheet, output_dir = read_sheet(spark, data_dir), scratch_dir(spark, "models")

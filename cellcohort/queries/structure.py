@@ -11,8 +11,10 @@ from cellcohort.operators.distributions import grid_counts
 from cellcohort.operators.features import complete_features, stored_features
 from cellcohort.operators.inference import independence_test
 from cellcohort.operators.longitudinal import PERSON, transitions, visit_means
+from cellcohort.plans.panel import run_panel_subtypes
 from cellcohort.plans.structure import analysis_samples, run_pca, run_subtypes
 from cellcohort.schemas import CELL_COUNTS, TIME
+from cellcohort.sources.store import Store
 from cellcohort.sources.tables import read_sheet, read_table
 from cellcohort.workspace import materialize, scratch_dir
 
@@ -59,6 +61,12 @@ def kmeans_subtypes(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) ->
     return run_subtypes(sheet, scratch_dir(spark, "subtypes"), trial=trial)["assignments"]
 
 
+def panel_subtype_map(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
+    """Each stored analysis sample's two component scores and subtype, over the whole panel."""
+    store, output_dir = Store.open(spark, data_dir), scratch_dir(spark, "panel")
+    return run_panel_subtypes(store, output_dir, trial)["subtype_map"]
+
+
 def subtype_profiles(spark: SparkSession, data_dir: str, trial: Trial = TRIAL) -> DataFrame:
     """Each subtype's name, size and mean frequencies."""
     return Subtypes.fit(_samples(spark, data_dir, trial)).profiles(spark)

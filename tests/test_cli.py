@@ -48,6 +48,8 @@ def test_uploads_are_ingested_once_or_watched(tmp_path):
     run("load", sheet=tmp_path / "once/accepted", format="parquet", store=tmp_path / "store")
     run("sql", store=tmp_path / "store", out=tmp_path, statement="SELECT sample_id FROM {samples}")
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"sample_id": "s1"}]
+    with pytest.raises(ValueError, match="site.csv, line 3: surplus_fields"):
+        cli.main(["load-uploads", f"--inbox={inbox}", f"--store={tmp_path}/store", "--strict"])
     run("watch-uploads", inbox=inbox, out=tmp_path / "live")
     assert pq.read_table(tmp_path / "live/upload_counts").num_rows == 5
 
@@ -75,6 +77,15 @@ def test_a_model_trained_on_one_sheet_scores_the_next(small_study, tmp_path):
     assert scored["sample"] == "s1" and 0 < scored["probability"] < 1
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_counts_before_any_entry_are_the_stored_ones(small_study, tmp_path):
+    log = f"{small_study}/count_entries.parquet"
+    run("save-history", store=small_study, entries=log, out=tmp_path)
+    run("counts-as-of", history=tmp_path, at="2020-01-01T00:00Z", out=tmp_path)
+    stored = pq.read_table(f"{small_study}/cell_counts.parquet")
+    assert pq.read_table(tmp_path / "cell_counts").num_rows == stored.num_rows
+
+
 def test_every_command_and_query_explains_itself():
     assert all(function.__doc__ for function in [*cli.COMMANDS, *catalog().values()])
     assert "watch-uploads" in cli.build_parser().format_help()
