@@ -11,8 +11,8 @@ from itertools import accumulate
 
 import numpy as np
 
-from cellcohort.llm.ragged import row_numbers
-from cellcohort.llm.words import first_of_runs, scramble
+from cellcohort.hashing import scramble
+from cellcohort.llm.ragged import first_of_runs, row_numbers
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcohort.hashing import scramble
 from cellcohort.llm.batches import Batches, text_slices
 from cellcohort.llm.components import connected_components
 from cellcohort.llm.hyperminhash import (
@@ -27,7 +28,7 @@ from cellcohort.llm.hyperminhash import (
 )
 from cellcohort.llm.ragged import binary_rows, bounds_of, ranges, row_sums, string_bytes
 from cellcohort.llm.tiles import BLOCK_ROWS, Comparison, spanning_links
-from cellcohort.llm.words import scramble, shingle_sets
+from cellcohort.llm.words import shingle_sets
 from cellcohort.workspace import lookup, materialize
 
 _SKETCHES = "id long, n_shingles long, digest long, digest2 long, item binary, bands array<long>"

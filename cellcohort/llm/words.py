@@ -6,12 +6,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellcohort.llm.ragged import bounds_of, byte_windows, ranges, row_sums, string_bytes
+from cellcohort.hashing import GOLDEN, scramble
+from cellcohort.llm.ragged import (
+    bounds_of,
+    byte_windows,
+    first_of_runs,
+    ranges,
+    row_sums,
+    string_bytes,
+)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 _LOW_BYTES = np.uint64([(1 << 8 * count) - 1 for count in range(9)])
 
 
@@ -28,13 +34,6 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), bounds_of(filled)[parts.offsets.to_numpy()]
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit integers in which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _FIRST
-    values = (values ^ (values >> 27)) * _SECOND
-    return values ^ (values >> 31)
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word with A-Z lower-cased, and the texts' bounds."""
     words, text_bounds = split_words(pc.ascii_lower(texts))
@@ -45,7 +44,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(lengths, chunks) - done
     eight_bytes = byte_windows(data, "<u8")[np.repeat(bounds[:-1], chunks) + done]
     content = scramble(eight_bytes & _LOW_BYTES[np.minimum(left, 8)])
-    placed = scramble(content + left.view(np.uint64) * _GOLDEN)
+    placed = scramble(content + left.view(np.uint64) * GOLDEN)
     return row_sums(placed, bounds_of(chunks)), text_bounds
 
 
@@ -62,7 +61,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     spaced[ranges(starts, counts)] = words
     running = np.zeros(len(spaced) - width, np.uint64)
     for place in range(width):
-        running = running * _GOLDEN + spaced[place : place + len(running)]
+        running = running * GOLDEN + spaced[place : place + len(running)]
 
     sizes = np.maximum(counts - width + 1, counts > 0)
     shingles, bounds = scramble(running[ranges(starts, sizes)]), bounds_of(sizes)
@@ -70,11 +69,3 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         shingles[start:stop].sort()
     fresh = first_of_runs(shingles, bounds)
     return shingles[fresh], bounds_of(fresh)[bounds]
-
-
-def first_of_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mark the values that open a row or differ from the one before."""
-    first = np.ones(len(values), bool)
-    first[1:] = values[1:] != values[:-1]
-    first[bounds[bounds < len(values)]] = True
-    return first

@@ -23,8 +23,8 @@ ODD_TEXTS = [*BLANK_TEXTS, "a", "A", "É é", "😀 😀", "a\0b \0", "no\xa0bre
 
 
 def prose(random: Random, words: int, lang: str = "en") -> str:
-    syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(SYLLABLES[lang], k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(random: Random, text: str, edits: int) -> str:

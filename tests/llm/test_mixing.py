@@ -32,7 +32,7 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, most: int) -> di
 
 def assert_balanced(rows: list[dict], targets: dict, most: int) -> None:
     for (source,), docs in grouped(rows, "source").items():
-        size, rate, copies = (np.array([d[key] for d in docs]) for key in ("size", "rate", "copies"))
+        size, rate, copies = np.array([(d["size"], d["rate"], d["copies"]) for d in docs]).T
         assert {(d["source_size"], d["target"]) for d in docs} == {(size.sum(), docs[0]["target"])}
         assert docs[0]["target"] == pytest.approx(targets[source])
         assert rate @ size == pytest.approx(targets[source], rel=TOLERANCE)
@@ -72,7 +72,8 @@ def test_the_query_weighs_sources_in_turn(spark, medium_study):
 def test_odd_rows(spark):
     rows = [(1, "a", "x y")] * 2 + [(None, "a", "x " * 500_000), (2, "unweighted", "x y z")]
     rows += [(3, "a", None), *((4, "blank", text) for text in BLANK_TEXTS)]
-    docs = with_clashes(parameter_table(spark, rows, DOCS), "size copies rate origin tilt cut weight")
+    docs = parameter_table(spark, rows, DOCS)
+    docs = with_clashes(docs, "size copies rate origin tilt cut weight")
     mixed = mix_sources(docs, weights_of(spark, {"a": 1, "blank": 1, "absent": 5}), 9, 2)
     assert tuples(mixed.select("doc_id", "size", "target", "copies", "origin", "tilt")) == [
         *[(1, 2, 1_000_008, 2, "clash", "clash")] * 2,

@@ -44,10 +44,8 @@ def counted_baseline(texts: list, training: list) -> list[tuple]:
     counts = Counter(token for text in training for token in [*plain_words(text), None])
     mass = counts.total() + len(counts) + 1
     seen = [[counts[token] for token in [*plain_words(text), None]] for text in texts]
-    return [
-        (len(row), sum(map(bool, row)), counts.total(), sum(math.log10((c + 1) / mass) for c in row))
-        for row in seen
-    ]
+    scores = [sum(math.log10((count + 1) / mass) for count in row) for row in seen]
+    return [(len(row), sum(map(bool, row)), counts.total(), s) for row, s in zip(seen, scores)]
 
 
 def raw(texts: list) -> list[bytes]:
@@ -70,7 +68,8 @@ def test_code_lengths_match_the_textbook_coder(spark, order, frequent_rows):
     docs = with_clashes(numbered(spark, texts), "key total n_bytes")
     found = sorted(model.score(docs, frequent_rows).collect())
     assert [row.n_bytes for row in found] == [len(text) + 1 for text in raw(texts)]
-    assert [row.log10_probability for row in found] == pytest.approx([*map(coder.score, raw(texts))])
+    expected = [coder.score(text) for text in raw(texts)]
+    assert [row.log10_probability for row in found] == pytest.approx(expected)
 
 
 def test_the_baseline_is_exact_when_tallies_spill_and_most_words_are_joined(spark, monkeypatch):
@@ -79,13 +78,14 @@ def test_the_baseline_is_exact_when_tallies_spill_and_most_words_are_joined(spar
     training = [prose(random, 400_000), *ODD_TEXTS[:6], prose(random, 300, "de")]
     texts = [*training, prose(random, 200, "de"), *ODD_TEXTS]
     found = baseline_scores(numbered(spark, texts), numbered(spark, training), frequent_rows=100)
-    for row, expected in zip(sorted(found.collect()), counted_baseline(texts, training), strict=True):
+    counted = counted_baseline(texts, training)
+    for row, expected in zip(sorted(found.collect()), counted, strict=True):
         assert row[1:] == pytest.approx(expected, rel=1e-9)
 
 
 def test_an_untrained_model_repeated_ids_and_no_rows(spark):
     nothing = numbered(spark, [])
-    docs = parameter_table(spark, [(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
+    docs = parameter_table(spark, [(1, "a b")] * 2 + [(None, None)], "doc_id long, text string")
     model = fit_ppm(nothing)
     coded = {row.doc_id: (row.n_bytes, row.bits_per_byte) for row in model.score(docs).collect()}
     assert coded == {1: (8, pytest.approx(8)), None: (1, pytest.approx(8))}
@@ -103,4 +103,5 @@ def test_the_query_learns_from_training_documents_only(spark, small_study):
     assert [row.held_out for row in found] == held_out
     for row, text, expected in zip(found, texts, counted_baseline(texts, training)):
         assert row[2:6] == pytest.approx(expected, rel=1e-9)
-        assert not row.held_out or row.score == pytest.approx(coder.score(b" ".join(plain_words(text))))
+        if row.held_out:
+            assert row.score == pytest.approx(coder.score(b" ".join(plain_words(text))))
