@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 _RESULTS_PER_BATCH = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Value = TypeVar("Value")
@@ -32,6 +33,16 @@ def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return unpacked
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session send Python about a slice at a time, unless it sets a size itself.
+
+    Spark's own 64 MB batch is held several times over by every running task, outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+    return rows
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
     """Cut batches into slices that hold at most ``limit`` bytes of text plus one row."""
     for batch in filter(len, batches):

@@ -1,8 +1,10 @@
 """Toxicity from a weighted lexicon, matched by an Aho-Corasick automaton on folded text.
 
-A text's *density* is the summed weight of the whole words and phrases that it matches, per word of
-text. A match inside an exception phrase does not count. A logistic curve makes density a score.
-Labelled texts can add terms in any language, weaken harmless ones and place the curve.
+A text's *density* is the summed weight of the terms that it matches, per word of text. A term is a
+whole word or phrase, or a stem such as ``idiot*`` that stands for all its inflections. Of matches
+that start together only the heaviest counts, and none inside an exception phrase. A logistic curve
+makes density a score. Labelled texts can add terms in any language, weaken harmless ones and place
+the curve.
 """
 
 import json
@@ -14,10 +16,11 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.llm.batches import Batches, text_slices
+from cellcohort.llm.batches import Batches, in_small_batches, text_slices
 from cellcohort.llm.folding import Folder
 from cellcohort.llm.ragged import row_numbers
 from cellcohort.llm.words import shingle_sets, split_words
@@ -41,8 +44,11 @@ HARMLESS_PHRASES = (
 
 # Added to every text's length, so that one word does not make a short text as bad as a long tirade.
 SMOOTHING_WORDS = 100
+STEM_MARK = "*"
+# Stems of these lengths are learned beside whole words.
+STEM_LETTERS = (4, 5, 6, 7)
 _NEUTRAL_DENSITY, _DENSITY_FLOOR = 0.005, 0.001
-# The log odds that a word is abusive before any label is seen, for listed words and for all others.
+# The log odds that a term is abusive before any label is seen, for listed terms and for all others.
 _LISTED_ODDS, _UNLISTED_ODDS = 6.0, -6.0
 # The toxic share of the texts that hold an abusive word.
 _ABUSIVE_PRECISION = 0.9
@@ -65,7 +71,7 @@ class ToxicityModel:
         """
         density = _density(self.exceptions, [self.weights], F.lit(0))
         score = _logistic(self.intercept + self.slope * _evidence(F.col("density")))
-        return docs.withColumn("density", density).withColumn("score", score)
+        return in_small_batches(docs).withColumn("density", density).withColumn("score", score)
 
 
 def fit_toxicity_model(
@@ -73,13 +79,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Adapt a model to all rows of ``doc_id``, ``text`` and ``toxic`` (1 or 0).
 
-    A word's weight is the chance that it is abusive, given the toxic and clean texts that hold it,
-    scaled down by its clean uses. The lexicon gains the heaviest ``max_terms`` words.
+    A term's weight is the chance that it is abusive, given the toxic and clean texts that hold it,
+    scaled down by its clean uses. The lexicon gains the heaviest ``max_terms`` words and stems.
 
     Rows with another label or without text are skipped. Copies and most near copies count once, or
     the words of one much-copied text would pass for abuse. If a class is absent, ``start`` stands.
     """
-    texts = materialize(_one_per_group_of_copies(labelled))
+    texts = materialize(_one_per_group_of_copies(in_small_batches(labelled)))
     classes = dict(texts.groupBy("toxic").count().collect())
     if len(classes) < 2:
         return start
@@ -88,21 +94,21 @@ def fit_toxicity_model(
 
     usual = classes[1] / (classes[0] + classes[1])
     toxic, clean = F.col("toxic"), F.col("clean")
-    weighted = _word_counts(texts, fold).select(
-        "word",
+    weighted = _term_counts(texts, fold).select(
+        "term",
         _weight(toxic, F.greatest(clean - 1, F.lit(0)), usual, listed).alias("less_one_clean"),
         _weight(F.greatest(toxic - 1, F.lit(0)), clean, usual, listed).alias("less_one_toxic"),
         _weight(toxic, clean, usual, listed).alias("weight"),
     )
-    is_listed = F.col("word").isin(*listed)
+    is_listed = F.col("term").isin(*listed)
     terms = (
         weighted.where(is_listed | (F.col("less_one_clean") > 0))
-        .orderBy(~is_listed, F.desc("weight"), "word")
+        .orderBy(~is_listed, F.desc("weight"), "term")
         .limit(max_terms + len(listed))
         .collect()
     )
     *left_out, weights = (
-        listed | {term["word"]: term[name] for term in terms} for name in weighted.columns[1:]
+        listed | {row.term: row[name] for row in terms} for name in weighted.columns[1:]
     )
 
     # The curve sees each text under the weights that the other texts alone would give.
@@ -122,8 +128,11 @@ def _evidence(density: Column) -> Column:
 
 
 def _folded(weights: Mapping[str, float], fold: Folder) -> dict[str, float]:
-    terms = map(str.strip, fold(list(weights)))
-    return {term: weight for term, weight in zip(terms, weights.values()) if term}
+    return {
+        plain + STEM_MARK * term.endswith(STEM_MARK): weights[term]
+        for term, plain in zip(weights, map(str.strip, fold(list(weights))))
+        if plain
+    }
 
 
 def _density(
@@ -137,21 +146,25 @@ def _density(
     phrases = sorted({".", *excepted, *chain(*lexicons)})
     weights = np.array([[lexicon.get(phrase, 0.0) for phrase in phrases] for lexicon in lexicons])
     is_exception = np.array([phrase in excepted for phrase in phrases])
-    lengths = np.array([*map(len, phrases)])
+    patterns = [f" {phrase} ".removesuffix(f"{STEM_MARK} ") for phrase in phrases]
+    lengths = np.array([*map(len, patterns)])
     automaton = ahocorasick.Automaton()
-    for number, phrase in enumerate(phrases):
-        automaton.add_word(f" {phrase} ", number)
+    for number, pattern in enumerate(patterns):
+        automaton.add_word(pattern, number)
     automaton.make_automaton()
 
     def of_text(folded: str, lexicon: int) -> float:
         matches = np.fromiter(chain.from_iterable(automaton.iter(folded)), np.int64)
         ends, found = matches.reshape(-1, 2).T
-        starts, excepting = ends - lengths[found], is_exception[found]
+        starts, excepting = ends + 1 - lengths[found], is_exception[found]
+        counted = weights[lexicon, found]
         if excepting.any():
             excused_until = np.zeros(len(folded), np.int32)
             np.maximum.at(excused_until, starts[excepting], ends[excepting])
-            found = found[np.maximum.accumulate(excused_until)[starts] < ends]
-        return weights[lexicon, found].sum() / (folded.count(" ") - 1 + SMOOTHING_WORDS)
+            counted *= np.maximum.accumulate(excused_until)[starts] < ends
+        heaviest = np.zeros(len(starts))
+        np.maximum.at(heaviest, np.unique(starts, return_inverse=True)[1], counted)
+        return heaviest.sum() / (folded.count(" ") - 1 + SMOOTHING_WORDS)
 
     @F.arrow_udf("double")
     def densities(texts: pa.Array, choices: pa.Array) -> pa.Array:
@@ -187,32 +200,38 @@ def _one_per_group_of_copies(labelled: DataFrame) -> DataFrame:
     return chosen.select("text", "toxic").distinct()
 
 
-def _word_counts(texts: DataFrame, fold: Folder) -> DataFrame:
-    """Each folded ``word`` with the numbers of ``toxic`` and ``clean`` texts that hold it."""
+def _term_counts(texts: DataFrame, fold: Folder) -> DataFrame:
+    """Each folded word or stem ``term`` with the ``toxic`` and ``clean`` texts that hold it."""
 
     def tally(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            words, bounds = split_words(pa.array(fold(batch["text"].to_pylist())))
-            numbered = words.dictionary_encode()
-            kinds = len(numbered.dictionary)
-            pairs = np.sort(row_numbers(bounds) * kinds + numbered.indices.to_numpy())
-            rows, held = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(kinds, 1))
-            is_toxic = batch["toxic"].to_numpy()[rows] == 1
-            counts = [np.bincount(held[side], minlength=kinds) for side in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([numbered.dictionary, *counts], names=["word", "toxic", "clean"])
-
-    tallies = texts.mapInArrow(tally, "word string, toxic long, clean long")
-    return tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+            terms, bounds = split_words(pa.array(fold(batch["text"].to_pylist())))
+            rows, held = row_numbers(bounds), np.arange(len(terms))
+            # Each length's terms, and the distinct texts that hold them, come from the next longer.
+            for letters in (None, *sorted(STEM_LETTERS, reverse=True)):
+                cut = pc.utf8_slice_codeunits(terms, 0, letters) if letters else terms
+                numbered = cut.dictionary_encode()
+                terms, kinds = numbered.dictionary, len(numbered.dictionary)
+                pairs = np.sort(rows * kinds + numbered.indices.to_numpy()[held])
+                rows, held = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(kinds, 1))
+                is_toxic = batch["toxic"].to_numpy()[rows] == 1
+                counts = [np.bincount(held[of], minlength=kinds) for of in (is_toxic, ~is_toxic)]
+                marked = pc.binary_join_element_wise(terms, STEM_MARK if letters else "", "")
+                counted = pa.record_batch([marked, *counts], names=["term", "toxic", "clean"])
+                yield counted.filter(pc.utf8_length(terms).to_numpy() >= (letters or 0))
+
+    tallies = texts.mapInArrow(tally, "term string, toxic long, clean long")
+    return tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _weight(toxic: Column, clean: Column, usual: float, listed: Mapping[str, float]) -> Column:
-    """Weigh ``word`` as abusive against its texts being toxic at just the ``usual`` rate."""
+    """Weigh ``term`` as abusive against its texts being toxic at just the ``usual`` rate."""
     precision = max(_ABUSIVE_PRECISION, (1 + usual) / 2)
     support = toxic * math.log(precision / usual) + clean * math.log((1 - precision) / (1 - usual))
     given = F.from_json(F.lit(json.dumps(listed)), "map<string, double>")
     chance = F.greatest(
         _logistic(support + _UNLISTED_ODDS),
-        _logistic(support + _LISTED_ODDS) * F.try_element_at(given, "word"),
+        _logistic(support + _LISTED_ODDS) * F.try_element_at(given, "term"),
     )
     weight = chance * ((toxic + 1) / (toxic + clean + 1)) ** 2
     return F.when(weight >= _LEAST_WEIGHT, weight).otherwise(0.0)

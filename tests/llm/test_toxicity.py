@@ -22,7 +22,8 @@ def scored(spark, model, texts, column="score"):
 
 @pytest.mark.parametrize(
     "disguised",
-    ["IDIOT!!", "1d10t", "id!ot$$$", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ídi\u0301öt", "id\u200biot", "'ldiot'"],
+    ["IDIOT!!", "1d10t", "id!ot$$$", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭"]
+    + ["ídi\u0301öt", "id\u200biot", "'ldiot'"],
 )
 def test_disguises_fold_onto_the_plain_word(disguised):
     assert FOLD([disguised, None, "$5 or 1007"]) == [" idiot ", " ", " 5 or 1007 "]
@@ -42,6 +43,13 @@ def test_whole_words_and_phrases_count_unless_an_exception_covers_them(spark):
     assert scored(spark, model, sums, "density") == pytest.approx(expected)
 
 
+def test_a_stem_matches_the_start_of_a_word_which_counts_once(spark):
+    model = ToxicityModel({"idiot*": 1, "idiotic": 0.5, "idiots": 2}, ["idiotype"])
+    sums = {"idiot": 1, "1diotic": 1, "idiots": 2, "idiotype": 0, "vidiot": 0, "idio": 0}
+    expected = [weight / (1 + SMOOTHING_WORDS) for weight in sums.values()]
+    assert scored(spark, model, sums, "density") == pytest.approx(expected)
+
+
 def test_odd_texts(spark):
     filler = prose(Random(0), 400_000)
     texts = [*ODD_TEXTS, f"{filler} idiot", filler + " idiot" * 9000, "you idiot", "you idiot"]
@@ -67,6 +75,7 @@ def test_labels_teach_new_terms_and_acquit_listed_ones_despite_a_crowd_of_copies
     model = fit_toxicity_model(with_clashes(table, "row word clean"))
     assert model.weights["grobnik"] > 0.9 and "ciown" not in model.weights
     assert [int(score >= 0.7) for score in scored(spark, model, map(text, labels))] == labels
+    assert scored(spark, model, [f"{text(0)} grobniks zlurping vexmoked"])[0] >= 0.7
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a b", 0), (None, "c", 0)]])
