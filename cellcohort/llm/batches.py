@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 _RESULTS_PER_BATCH = 256
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends a row past this size, which still makes one slice.
+_BATCH_BYTES = SLICE_BYTES * 7 // 8
 
 Batches = Iterator[pa.RecordBatch]
 Value = TypeVar("Value")
@@ -39,7 +41,7 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     Spark's own 64 MB batch is held several times over by every running task, outside the heap.
     """
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return rows
 
 
@@ -81,4 +83,5 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, ddl)
+    together = in_small_batches(rows).repartition(*keys).sortWithinPartitions(*keys)
+    return together.mapInArrow(apply, ddl)

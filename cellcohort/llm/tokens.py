@@ -1,26 +1,31 @@
 """Token ids of texts, by a ``tokenizers`` file."""
 
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cellcohort.llm.ragged import bounds_of, ranges
+from cellcohort.llm.ragged import bounds_of, string_bytes
 from cellcohort.llm.words import split_words
 from cellcohort.sources.filesystem import SharedPath
 
-REMEMBERED_WORDS = 1_500_000
-_REMEMBERED_BYTES = 32 << 20
-_TEXTS_AT_ONCE = 256
+# About 60 MB. Frequent words turn up early, so the first ones met are the ones worth keeping.
+REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED = 40
+# After this many times as many unknown words, the texts may have changed, and all are forgotten.
+_PATIENCE = 20
+_WORDS_AT_ONCE = 256
 
 
 class TextEncoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
-    ``word_by_word`` suits tokenizers that drop white space and never merge across it. Each distinct
-    word is then encoded once and remembered, which gives the same ids several times faster.
+    ``word_by_word`` suits tokenizers that drop white space and never merge across it. Frequent
+    words are then encoded once and remembered, which gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer: Tokenizer, word_by_word: bool = False):
@@ -28,7 +33,9 @@ class TextEncoder:
         tokenizer.no_padding()
         self._tokenizer, self._word_by_word = tokenizer, word_by_word
         self.largest_id = max(tokenizer.get_vocab().values())
-        self._forget()
+        self._id_type = np.min_scalar_type(self.largest_id)
+        self._remembered: dict[str, bytes] = {}
+        self._misses = 0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, word_by_word: bool = False) -> "TextEncoder":
@@ -40,33 +47,40 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and the texts' bounds among them. A null text has none."""
         if not self._word_by_word:
-            return self._encode_each(texts.fill_null(""))
-        if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        words, text_bounds = split_words(texts.cast(pa.string()))
-        # A dictionary lists values as it meets them, so remembered words keep their numbers.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._encode_each(numbered.dictionary[known:])
-        self._words, self._ids, self._bounds = (
-            numbered.dictionary,
-            np.concatenate([self._ids, ids]),
-            np.concatenate([self._bounds, bounds[1:] + len(self._ids)]),
-        )
-        numbers = numbered.indices.to_numpy()[known:]
-        lengths = np.diff(self._bounds)[numbers]
-        return self._ids[ranges(self._bounds[numbers], lengths)], bounds_of(lengths)[text_bounds]
+            rows = [self._ids(text or "") for text in texts.to_pylist()]
+            return np.concatenate([self._ids(""), *rows]), bounds_of([*map(len, rows)])
+        words, text_bounds = split_words(texts)
+        numbered = words.dictionary_encode()
+        packed = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        data, bounds = string_bytes(pa.array(packed, pa.large_binary()).take(numbered.indices))
+        return data.view(self._id_type), bounds[text_bounds] // self._id_type.itemsize
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self._id_type)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            rows = [encoding.ids for encoding in encoded]
-            parts.append(np.fromiter(chain.from_iterable(rows), np.uint32))
-            lengths.extend(map(len, rows))
-        return np.concatenate(parts), bounds_of(np.array(lengths, np.int64))
+    def _look_up(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word, as raw bytes."""
+        if self._misses > _PATIENCE * REMEMBERED_WORDS:
+            self._remembered, self._misses = {}, 0
+        packed = list(map(self._remembered.get, words))
+        unknown = [at for at, ids in enumerate(packed) if ids is None]
+        self._misses += len(unknown)
+        for at, ids in zip(unknown, self._encode_words([words[at] for at in unknown])):
+            packed[at] = ids
+        welcome = unknown[: REMEMBERED_WORDS - len(self._remembered)]
+        self._remembered.update(
+            (words[at], packed[at]) for at in welcome if len(words[at]) <= _LONGEST_REMEMBERED
+        )
+        return packed
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def _encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
+        """Many words share a call, and the tokens' offsets say which word each came from."""
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE]
+            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+            firsts = token_starts.searchsorted(bounds_of([len(word) + 1 for word in some]))
+            ids = np.array(encoded.ids, self._id_type)
+            data, cuts = ids.tobytes(), (firsts * ids.itemsize).tolist()
+            yield from [data[begin:end] for begin, end in pairwise(cuts)]

@@ -37,7 +37,9 @@ def joined_ids(pieces: list[dict]) -> list[int]:
     return np.frombuffer(b"".join(piece["ids"] for piece in pieces), "<u4").tolist()
 
 
-tricky = st.sampled_from([*" \t\n\x0b\xa0\x1c'sΣİe\u0301\u1100\u1161.9😀\0", "<|endoftext|>", "'re"])
+tricky = st.sampled_from(
+    [*" \t\n\x0b\xa0\x1c\x01'sΣİe\u0301\u1100\u1161.9😀\0", "<|endoftext|>", "'re"]
+)
 
 
 @settings(deadline=None)
@@ -48,9 +50,10 @@ def test_word_by_word_encoding_equals_whole_text_encoding(texts):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    encoder = TextEncoder(WORDS, word_by_word=True)
     for text in (prose(Random(seed), 25) for seed in range(6)):
-        assert BY_WORD.encode(pa.array([text]))[0].tolist() == ids_of(text)
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
 def test_the_piece_that_suits_the_remaining_room_goes_next():
@@ -95,7 +98,7 @@ def test_cutting_fills_sequences_that_whole_documents_would_leave_half_empty(spa
 
 
 def test_repeated_rows_and_missing_ids_are_each_packed(spark):
-    rows = parameter_table(spark, [(7, "a b"), (7, "a b"), (None, None)], "doc_id long, text string")
+    rows = parameter_table(spark, [(7, "a b")] * 2 + [(None, None)], "doc_id long, text string")
     packed = queries.standard_packing(rows)
     assert tuples(packed.select("doc_id", "length")) == [(7, 3), (7, 3), (None, 1)]
     assert queries.standard_packing(rows.limit(0)).isEmpty()
