@@ -85,7 +85,9 @@ def pack_examples(
     shared = per_worker(examples.sparkSession, encoder)
     cut = partial(_cut_examples, shared, shuffled_type.type(end_id), limits)
     pieces = texts.mapInArrow(cut, from_arrow_schema(_CUT))
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "copy", "start"), F.lit(pools)))
+    # Tasks number a repeated id's copies alike, so the task tells all but the first apart.
+    draw = F.xxhash64("doc_id", "start", "copy", F.when(F.col("copy") > 1, F.spark_partition_id()))
+    pooled = pieces.withColumn("pool", F.pmod(draw, F.lit(pools)))
     pack = partial(_pack_pool, shuffled_type, limits, max_gap, pools)
     return map_groups(pooled, ["pool"], pack, _PLACED)
 
@@ -146,13 +148,15 @@ def _cut_examples(
     encoder: Callable[[], TextEncoder], end: np.integer, limits: Limits, batches: Batches
 ) -> Batches:
     """Encode each example and cut it into pieces that fit an empty sequence."""
+    copies = Counter()
     for batch in text_slices(batches):
         prompts, texts = (
             np.split(ids.astype(end.dtype), bounds[1:-1])
             for ids, bounds in map(encoder().encode, (batch["prompt"], batch["text"]))
         )
-        pieces, copies = [], Counter()
-        for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts):
+        pieces, doc_ids = [], batch["doc_id"].to_pylist()
+        copies = Counter({doc_id: copies[doc_id] for doc_id in doc_ids})
+        for doc_id, prompt, text in zip(doc_ids, prompts, texts):
             ids, start = np.concatenate([prompt, text, [end]]), 0
             copies[doc_id] += 1
             while start < len(ids):

@@ -104,6 +104,14 @@ def test_repeated_rows_and_missing_ids_are_each_packed(spark):
     assert queries.standard_packing(rows.limit(0)).isEmpty()
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_the_pools(spark):
+    rows = spark.range(3000, numPartitions=30).selectExpr("7 AS doc_id", "'a' AS text")
+    pieces = pack_examples(rows, BY_WORD, 1, Limits(segments=2048), pool_pieces=10)
+    # A pool this small fits one sequence.
+    sizes = [row["count"] for row in pieces.groupBy("sequence_id").count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) > 290 and max(sizes) < 60
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = numbered(spark, ["a b c", "a b c d e"])
     sequences = assemble_sequences(pack_examples(docs, BY_WORD, 1, Limits(8)), 8, pad_id=300)
