@@ -25,7 +25,8 @@ def sweep_thresholds(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Walk each group's tallies from the highest threshold down.
 
     Adds the threshold's ``position``, the ``true_positives`` and ``false_positives`` at or above
-    it, and the group's ``positives`` and ``negatives``. Groups may be of any size.
+    it, and the group's ``positives`` and ``negatives``. Groups may be of any size. For
+    :func:`curve_areas` alone, a threshold's tally may be spread over several rows.
     """
     order = F.desc("threshold")
     amounts = {
@@ -34,15 +35,16 @@ def sweep_thresholds(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
         "false_positives": F.col("tied_negatives"),
     }
     sliced = slice_by_value(materialize(tallies), "threshold").withColumn(SLICE, -F.col(SLICE))
-    swept = running_totals(sliced, keys, [order], **amounts).drop(SLICE)
+    swept = running_totals(sliced, keys, [order], with_ties=True, **amounts).drop(SLICE)
     totals = {"true_positives_total": "positives", "false_positives_total": "negatives"}
     return swept.withColumnsRenamed(totals).drop("position_total")
 
 
 def pairs_won() -> Column:
     """Over a sweep: the (positive, negative) pairs that the positive wins, ties counting half."""
-    beaten = F.col("negatives") - F.col("false_positives") + F.col("tied_negatives") / 2
-    return F.sum(F.col("tied_positives") * beaten)
+    won = F.col("tied_positives").cast("double") * (F.col("negatives") - F.col("false_positives"))
+    won_or_tied = F.col("tied_negatives").cast("double") * F.col("true_positives")
+    return F.sum(won + won_or_tied) / 2
 
 
 def tie_term() -> Column:

@@ -81,31 +81,24 @@ def slice_offsets(sliced: DataFrame, keys: Sequence[str], **amounts: Column) ->
     return sliced.groupBy(*keys, SLICE).agg(*sums).withColumns(offsets)
 
 
-def windowed_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
-) -> DataFrame:
-    """Add each amount's sum up to and including the row, and its ``_total``, in small groups."""
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        "*",
-        *(F.sum(amount).over(so_far).alias(name) for name, amount in amounts.items()),
-        *(F.sum(amount).over(whole).alias(f"{name}_total") for name, amount in amounts.items()),
-    )
-
-
 def running_totals(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    with_ties: bool = False,
+    **amounts: Column,
 ) -> DataFrame:
-    """:func:`windowed_totals` for groups of any size, ordered by slice and then by ``order``.
+    """Add each amount's sum up to and including the row, or ``with_ties`` all that tie with it, and
+    its ``_total``. Groups of any size are ordered by slice and then by ``order``.
 
     The offsets join on the window's own partitioning, so the rows are shuffled once.
     """
     place = [*keys, SLICE]
+    ordered = Window.partitionBy(place).orderBy(*order)
+    frame = ordered.rangeBetween if with_ties else ordered.rowsBetween
+    so_far = frame(Window.unboundedPreceding, Window.currentRow)
     return (
-        windowed_totals(sliced, place, order, **amounts)
-        .select(*sliced.columns, *amounts)
+        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         .join(slice_offsets(sliced, keys, **amounts), place)
         .select(
             *sliced.columns,
