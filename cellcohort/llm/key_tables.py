@@ -14,12 +14,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.llm.batches import Batches, text_slices
-from cellcohort.llm.ragged import row_sums
+from cellcohort.llm.batches import Batches, in_small_batches, text_slices
+from cellcohort.llm.ragged import first_of_runs, row_sums
 from cellcohort.workspace import materialize
 
-FREQUENT_ROWS = 2_000_000
-_TALLY_ROWS = 3_000_000
+# These bound what a task holds of a table and of its own counts, to about 50 and 100 MB.
+FREQUENT_ROWS = 750_000
+_TALLY_ROWS = 1_500_000
 
 # Turns texts into one flat array of 64-bit keys and the texts' bounds in it.
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -29,18 +30,19 @@ def count_keys(docs: DataFrame, extract: Extractor) -> DataFrame:
     """Every ``key`` in the texts with its ``count``. Tasks add up their own before the shuffle."""
 
     def tally(batches: Batches) -> Batches:
-        held: list[pa.Table] = []
+        held: list[pa.RecordBatch] = []
         for batch in text_slices(batches):
-            keys, counts = np.unique(extract(batch["text"])[0], return_counts=True)
-            held.append(pa.table({"key": keys.view(np.int64), "count": counts}))
+            keys, counts = np.unique(extract(batch["text"])[0].view(np.int64), return_counts=True)
+            held.append(pa.record_batch({"key": keys, "count": counts}))
             if sum(map(len, held)) > _TALLY_ROWS:
-                held = [_add_counts(pa.concat_tables(held), "key")]
+                held = [_merge_tallies(held)]
                 if len(held[0]) > _TALLY_ROWS // 2:
-                    yield from held.pop().to_batches()
+                    yield held.pop()
         if held:
-            yield from _add_counts(pa.concat_tables(held), "key").to_batches()
+            yield _merge_tallies(held)
 
-    tallies = docs.select(F.col("text").cast("string")).mapInArrow(tally, "key long, count long")
+    texts = in_small_batches(docs).select(F.col("text").cast("string"))
+    tallies = texts.mapInArrow(tally, "key long, count long")
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -57,8 +59,9 @@ def sum_values(
     0, unless ``value_unknown`` turns a table of them into ``key`` and ``value``.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, frequent_rows))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     partly = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        in_small_batches(texts).mapInArrow(
             partial(_sum_frequent, extract, frequent),
             "doc_id long, keys long, known long, total double,"
             " rare array<struct<key: long, times: long>>",
@@ -85,9 +88,13 @@ def sum_values(
     )
 
 
-def _add_counts(counts: pa.Table, *keys: str) -> pa.Table:
-    sums = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"})
+def _merge_tallies(tallies: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each tally is in order of key, so a stable sort only has to merge them."""
+    keys, counts = (column.to_numpy() for column in pa.concat_batches(tallies).columns)
+    order = keys.argsort(kind="stable")
+    firsts = np.flatnonzero(first_of_runs(keys[order], np.zeros(1, int)))
+    sums = np.add.reduceat(counts[order], firsts)
+    return pa.record_batch({"key": keys[order[firsts]], "count": sums})
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pd.Series:
@@ -113,9 +120,9 @@ def _sum_frequent(extract: Extractor, frequent: Broadcast, batches: Batches) ->
         places = index.get_indexer(keys)
         missed = np.flatnonzero(places < 0)
         rows = np.searchsorted(bounds, missed, side="right") - 1
-        misses = pa.table({"row": rows, "key": keys[missed], "count": np.ones_like(rows)})
-        rare = _add_counts(misses, "row", "key").sort_by("row")
-        pairs = [rare[name].to_numpy() for name in ("key", "count")]
+        misses = pa.table({"row": rows, "key": keys[missed]}).group_by(["row", "key"], False)
+        rare = misses.aggregate([([], "count_all")]).sort_by("row")
+        pairs = [rare[name].to_numpy() for name in ("key", "count_all")]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
