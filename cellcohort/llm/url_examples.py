@@ -24,10 +24,11 @@ UNWANTED_WORDS = """
 """.split()
 # Words of ordinary sites, among them some that resemble the above.
 ORDINARY_WORDS = """
-    archive better books city college council daily docs energy farming forum garden guide health
-    history journal kitchen learn library local maps museum music nature news notes open photo
-    pillow portal recipes research review roads school science shop space sports studio support
-    team theatre travel university weather wiki world
+    archive better books building city college cooking council daily docs education energy farming
+    forum garden guide health history housing journal kitchen learn library local maps museum music
+    nature news notes open photo pillow portal reading recipes research review roads school science
+    shop skills space sports station studio support team theatre travel university walking weather
+    wiki world
 """.split()
 _COMMON_LETTERS = "etaoinshrdlcumea"
 _SUBDOMAINS = ("", "", "www.", "blog.", "m.")

@@ -7,26 +7,26 @@ one literal, so judging needs no shuffle.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.workspace import materialize
+from cellcohort.llm.sampling import bounded_sample
 
 ALLOW, BLOCK = "allow", "block"
 FEATURES = 1 << 15
 GRAM_LENGTHS = (3, 4, 5)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-# Beyond the features' places: the intercept's, and the one under which the loss is summed.
-_INTERCEPT, _LOSS = FEATURES, FEATURES + 1
+_MAX_STEPS = 500
 _REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A weight per hashed feature, then the intercept."""
+    """A weight per hashed feature, then the intercept. A URL's features make a unit vector."""
 
     weights: np.ndarray
 
@@ -34,7 +34,7 @@ class UrlModel:
         listed = ",".join(f"{weight:.9g}" for weight in self.weights)
         weights = F.split(F.lit(listed), ",").cast("array<double>")
         total = F.aggregate(features, F.lit(0.0), lambda total, place: total + weights[place])
-        return total * _feature_value(features) + float(self.weights[_INTERCEPT])
+        return total / F.sqrt(F.greatest(F.size(features), F.lit(1))) + float(self.weights[-1])
 
     def judge(
         self, pages: DataFrame, rules: Mapping[str, str] | None = None, threshold: float = 0.5
@@ -57,43 +57,37 @@ class UrlModel:
             _with_host_and_path(pages)
             .withColumn("rule", F.coalesce(*fitting, F.lit(None).cast("string")))
             .withColumn("score", _features())
-            .withColumn("score", _logistic(self.log_odds(F.col("score"))))
+            .withColumn("score", 1 / (1 + F.exp(-self.log_odds(F.col("score")))))
             .withColumn("verdict", F.coalesce(*ruled, modelled))
         )
 
 
 def fit_url_model(
-    labelled: DataFrame, penalty: float = 0.1, max_passes: int = 40, tolerance: float = 1e-3
+    labelled: DataFrame, penalty: float = 0.1, max_examples: int = 20_000, tolerance: float = 1e-6
 ) -> UrlModel:
-    """Minimise the summed log-loss of all rows of ``url`` and ``verdict``, plus an L2 penalty.
+    """Minimise the summed log-loss of rows of ``url`` and ``verdict``, plus an L2 penalty.
 
-    Each pass is one aggregation. Rows with another verdict are skipped, and a repeated row counts
-    again. Without rows all weights are 0, which blocks nothing.
+    A table of over ``max_examples`` rows is sampled down to that many, whose features are
+    collected. Rows with another verdict are skipped, and a repeated row counts again. Without rows
+    all weights are 0, which blocks nothing.
     """
-    known = _with_host_and_path(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)))
-    sign = F.when(F.col("verdict") == BLOCK, 1.0).otherwise(-1.0)
-    examples = materialize(known.select(_features().alias("features"), sign.alias("sign")))
+    known = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
+    sample = _with_host_and_path(bounded_sample(known, max_examples, "url", "verdict"))
+    examples = sample.select(_features(), F.col("verdict") == BLOCK).collect()
+    signs = np.array([1.0 if blocked else -1.0 for _, blocked in examples])
+    sizes = np.array([len(features) for features, _ in examples], int)
+    rows = np.repeat(np.arange(len(examples)), sizes)
+    places = np.fromiter(chain.from_iterable(features for features, _ in examples), int)
+    values = 1 / np.sqrt(sizes[rows])
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        features, margin = F.col("features"), F.col("margin")
-        slope = -F.col("sign") * _logistic(-margin)
-        amount = (
-            F.when(F.col("place") == _LOSS, F.log1p(F.exp(-margin)))
-            .when(F.col("place") == _INTERCEPT, slope)
-            .otherwise(slope * _feature_value(features))
-        )
-        amounts = (
-            examples.withColumn("margin", F.col("sign") * UrlModel(weights).log_odds(features))
-            .withColumn("place", F.explode(F.concat(features, F.lit([_INTERCEPT, _LOSS]))))
-            .groupBy("place")
-            .agg(F.sum(amount))
-        )
-        sums = np.zeros(_LOSS + 1)
-        for place, total in amounts.collect():
-            sums[place] = total
-        return sums[_LOSS] + penalty * weights @ weights / 2, sums[:_LOSS] + penalty * weights
+        margins = signs * (np.bincount(rows, weights[places] * values, len(signs)) + weights[-1])
+        slopes = signs * (np.tanh(margins / 2) - 1) / 2
+        gradient = np.append(np.bincount(places, slopes[rows] * values, FEATURES), slopes.sum())
+        loss = np.logaddexp(0, -margins).sum()
+        return loss + penalty * weights @ weights / 2, gradient + penalty * weights
 
-    return UrlModel(_minimise(loss_and_gradient, np.zeros(FEATURES + 1), max_passes, tolerance))
+    return UrlModel(_minimise(loss_and_gradient, np.zeros(FEATURES + 1), tolerance))
 
 
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -123,25 +117,13 @@ def _features() -> Column:
     return F.array_distinct(F.concat(*every))
 
 
-def _feature_value(features: Column) -> Column:
-    """Gives every URL a feature vector of length 1."""
-    return 1 / F.sqrt(F.greatest(F.size(features), F.lit(1)))
-
-
-def _logistic(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    max_passes: int,
-    tolerance: float,
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Limited-memory BFGS on a strictly convex objective, halving any step that gains nothing."""
     loss, gradient = objective(point)
     step, history = -gradient / max(np.linalg.norm(gradient), 1), []
-    for _ in range(max_passes):
+    for _ in range(_MAX_STEPS):
         if -gradient @ step <= tolerance * loss:
             break
         new_loss, new_gradient = objective(point + step)

@@ -74,6 +74,13 @@ def test_the_fit_reaches_the_optimum(spark):
     assert 0.5 * model.weights[-1] == pytest.approx(3 - 4 * named - nameless, abs=1e-3)
 
 
+def test_a_large_table_is_sampled_alike_however_it_is_partitioned(spark, model):
+    table = starter_examples(spark)
+    one, other = (fit_url_model(t, max_examples=200).weights for t in (table, table.repartition(5)))
+    assert np.array_equal(one, other)
+    assert np.count_nonzero(one) < np.count_nonzero(model.weights) / 2
+
+
 def test_a_model_without_examples_blocks_nothing(spark):
     model = fit_url_model(starter_examples(spark, 0))
     assert model.judge(pages(spark, ["http://casino.example/"])).first().verdict == "allow"
