@@ -11,7 +11,7 @@ A mix comes down to a few numbers per source, so applying it shuffles no text wh
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcohort.llm.sampling import uniform
@@ -22,6 +22,8 @@ from cellcohort.workspace import lookup, materialize
 MAX_NEWTON_STEPS = 100
 # Relative gap in expected tokens at which a tilt stands; rounding into copies makes up the rest.
 TOLERANCE = 1e-4
+# Spark finds so few first rows of each source within every task, before it shuffles them.
+_GAP_FILLERS = 256
 
 
 def mix_sources(
@@ -38,7 +40,8 @@ def mix_sources(
     none gives over ``max_copies`` times its own; the excess is shared by weight among the others.
     ``size`` gives a document's tokens, by default its words. Adds ``size``, ``source_size``,
     ``target``, ``rate`` and ``copies``, replacing columns of those names. ``copies`` is the rate
-    rounded down or up, such that a source misses its target by about half a document at most.
+    rounded down or up, such that a source misses its target by half its longest document at most,
+    and usually by less than a short one.
 
     Null is a source like any other. A source without a positive weight has target 0. A document of
     size 0, such as a null or empty text, is taken once if its source has a target. A repeated row
@@ -55,20 +58,21 @@ def mix_sources(
     targets = _source_targets(histogram, weights, budget, max_copies)
     tilts = _solve_tilts(histogram, targets, max_copies)
     rated = sizes.join(tilts, "origin").withColumn("rate", _rate(F.col("tilt"), max_copies))
-    plans = tilts.join(_rounding_cuts(rated, seed), "origin", "left")
+    plans = tilts.join(_rounding_plans(rated, seed), "origin", "left")
 
     # The plan waits in the column that is set last, so that it hides none of the caller's.
     plan = F.col("copies")
     planned = sized.join(
         lookup(plans.select(F.struct("*").alias("copies"))), _origin() == plan["origin"], "left"
     )
+    rounds_up = (_draw(seed) <= plan["cut"]) | F.array_contains(plan["extras"], _draw(seed))
     return planned.withColumns(
         {
             "source_size": F.coalesce(plan["source_size"], F.lit(0)),
             "target": F.coalesce(plan["target"], F.lit(0.0)),
             "rate": _rate(plan["tilt"], max_copies),
         }
-    ).withColumn("copies", F.floor("rate") + F.when(_draw(seed) <= plan["cut"], 1).otherwise(0))
+    ).withColumn("copies", F.floor("rate") + F.when(rounds_up, 1).otherwise(0))
 
 
 def repeat_by_copies(mixed: DataFrame) -> DataFrame:
@@ -162,20 +166,47 @@ def _draw(seed: int) -> Column:
     return F.log(chance) - F.log1p(-chance) - F.log(fraction) + F.log1p(-fraction)
 
 
-def _rounding_cuts(rated: DataFrame, seed: int) -> DataFrame:
-    """Per source, the last draw that is rounded up for the taken tokens to come nearest target."""
+def _rounding_plans(rated: DataFrame, seed: int) -> DataFrame:
+    """Per source, the draws that are rounded up: all as far as a ``cut``, and a few ``extras``.
+
+    The cut lies before the first document that would pass the target. That one may be very long, so
+    the gap is closed from those that follow.
+    """
+    tokens, draw, added = F.col("tokens"), F.col("draw"), F.col("added")
     missing = rated.groupBy("origin").agg(
         (F.first("target") - F.sum(F.floor("rate") * F.col("size"))).alias("missing")
     )
-    draws = materialize(
-        rated.groupBy("origin", _draw(seed).alias("draw")).agg(F.sum("size").alias("tokens"))
-    )
-    ordered = running_totals(
-        slice_by_value(draws, "draw"), ["origin"], ["draw"], added=F.col("tokens")
+    drawn = rated.groupBy("origin", _draw(seed).alias("draw")).agg(F.sum("size").alias("tokens"))
+    drawn = materialize(drawn.dropna(subset="draw"))
+    fits = added <= F.col("missing")
+    cuts = lookup(
+        running_totals(slice_by_value(drawn, "draw"), ["origin"], [draw], added=tokens)
+        .join(lookup(missing), "origin")
+        .groupBy("origin")
+        .agg(
+            F.max(F.when(fits, draw).otherwise(-math.inf)).alias("cut"),
+            F.min(F.col("missing") - F.when(fits, added).otherwise(0)).alias("gap"),
+        )
     )
+
+    def closing(slack: int) -> Column:
+        """Take in turn each document that fits the gap, or with a slack of 2 that narrows it."""
+
+        def consider(plan: Column, doc: Column) -> Column:
+            gap, extras = plan["gap"] - doc["tokens"], F.array_append(plan["extras"], doc["draw"])
+            taken = F.struct(gap.alias("gap"), extras.alias("extras"))
+            return F.when(doc["tokens"] <= slack * plan["gap"], taken).otherwise(plan)
+
+        start = F.struct("gap", F.array().cast("array<double>").alias("extras"))
+        return F.aggregate("next", start, consider, lambda p: p.withField("gap", F.abs(p["gap"])))
+
     return (
-        ordered.join(lookup(missing), "origin")
-        .where(F.col("added") - F.col("tokens") / 2 <= F.col("missing"))
-        .groupBy("origin")
-        .agg(F.max("draw").alias("cut"))
+        drawn.join(cuts, "origin")
+        .where(draw > F.col("cut"))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("origin").orderBy(draw)))
+        .where(F.col("turn") <= _GAP_FILLERS)
+        .groupBy("origin", "cut", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct(draw, tokens))).alias("next"))
+        .select("origin", F.least(closing(1), closing(2))["extras"].alias("extras"))
+        .join(cuts.drop("gap"), "origin", "right")
     )

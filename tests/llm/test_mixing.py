@@ -69,6 +69,16 @@ def test_the_query_weighs_sources_in_turn(spark, medium_study):
     assert_balanced(rows, reshared_targets(sizes, weights, 1.5, 2), 2)
 
 
+def test_a_very_long_document_leaves_no_gap_that_short_ones_can_close(spark):
+    sizes = [50_000, *range(100, 300)]
+    rows = [(1000 * s + n, str(s), size) for s in range(12) for n, size in enumerate(sizes)]
+    docs = parameter_table(spark, rows, "doc_id long, source string, tokens long")
+    weights = weights_of(spark, {str(source): 1 for source in range(12)})
+    mixed = mix_sources(docs, weights, budget=1.25, size=F.col("tokens"))
+    taken = mixed.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")))
+    assert all(abs(tokens - target) <= 100 for _, target, tokens in taken.collect())
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", "x y")] * 2 + [(None, "a", "x " * 500_000), (2, "unweighted", "x y z")]
     rows += [(3, "a", None), *((4, "blank", text) for text in BLANK_TEXTS)]
