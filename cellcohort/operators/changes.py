@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.operators.frequencies import long_frequencies
-from cellcohort.schemas import CELL_COUNTS, Table
+from cellcohort.schemas import CELL_COUNTS, STORE_NAMES, Table
 from cellcohort.sources.versioned import DELETED
-from cellcohort.workspace import matching
+from cellcohort.workspace import lookup, matching
 
 
 def with_outcome(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -28,6 +28,17 @@ def changed_rows(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return compared.where(F.col("outcome") != "unchanged").drop("outcome")
 
 
+def merge_outcomes(
+    after: DataFrame, before: DataFrame, table: Table, sheet: DataFrame
+) -> DataFrame:
+    """:func:`with_outcome` of a whole merged table. Only rows that the sheet names are compared."""
+    key = table.key[0]
+    named = lookup(sheet.withColumnsRenamed(STORE_NAMES).select(key).distinct())
+    compared = with_outcome(*(rows.join(named, key, "semi") for rows in (after, before)), table)
+    others = after.join(named, key, "anti").withColumn("outcome", F.lit("unchanged"))
+    return compared.unionByName(others)
+
+
 def names_a_count() -> Column:
     """Whether a log entry says which count it is about."""
     return F.isnotnull("sample_id") & F.isnotnull("population")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import integrity, reshape, uploads
-from cellcohort.operators.changes import with_outcome
+from cellcohort.operators.changes import merge_outcomes
 from cellcohort.plans import exports, history, loading
 from cellcohort.schemas import CELL_COUNTS, COUNT_ENTRIES, SAMPLES, SUBJECTS, UPLOAD_LINES, Table
 from cellcohort.sources.store import STORE_TABLES, Store
@@ -59,30 +59,30 @@ def _working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Version
 
 def merge_sheet_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subjects after merging the sheet into a copy of the store, and what happened to each."""
-    tables = _working_copy(spark, data_dir, SUBJECTS)
+    sheet, tables = read_sheet(spark, data_dir), _working_copy(spark, data_dir, SUBJECTS)
     before = tables.read(SUBJECTS)
-    loading.merge_subjects(read_sheet(spark, data_dir), tables)
-    return with_outcome(tables.read(SUBJECTS), before, SUBJECTS)
+    loading.merge_subjects(sheet, tables)
+    return merge_outcomes(tables.read(SUBJECTS), before, SUBJECTS, sheet)
 
 
 def merge_sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All counts after merging the sheet into a copy of the store, and what happened to each."""
     tables = _working_copy(spark, data_dir, SAMPLES, CELL_COUNTS)
-    before = tables.read(CELL_COUNTS)
-    loading.merge_samples(read_sheet(spark, data_dir), tables)
-    counts = with_outcome(tables.read(CELL_COUNTS), before, CELL_COUNTS)
+    sheet, before = read_sheet(spark, data_dir), tables.read(CELL_COUNTS)
+    loading.merge_samples(sheet, tables)
+    counts = merge_outcomes(tables.read(CELL_COUNTS), before, CELL_COUNTS, sheet)
     described = counts.join(tables.read(SAMPLES), "sample_id", "left")
     return described.select(*CELL_COUNTS.types | SAMPLES.types, "outcome")
 
 
 def merge_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of a copy of the store after one atomic merge, and what happened to each."""
-    tables = _working_copy(spark, data_dir, *STORE_TABLES)
+    sheet, tables = read_sheet(spark, data_dir), _working_copy(spark, data_dir, *STORE_TABLES)
     before = {table: tables.read(table) for table in STORE_TABLES}
-    loading.merge_sheet(read_sheet(spark, data_dir), tables)
+    loading.merge_sheet(sheet, tables)
     judged = [
-        with_outcome(tables.read(table), stored, table).withColumn("table_name", F.lit(table.name))
-        for table, stored in before.items()
+        merge_outcomes(tables.read(t), stored, t, sheet).withColumn("table_name", F.lit(t.name))
+        for t, stored in before.items()
     ]
     values = [name for table in STORE_TABLES for name in table.values if name != "subject_id"]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), judged)

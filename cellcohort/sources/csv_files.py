@@ -114,6 +114,8 @@ def _checked_records(spark: SparkSession, path: str, columns: list[str]) -> Data
     # A file whose lines end in bare carriage returns would pass for one long header.
     layouts = csv_records.file_layouts(records.where(~text.rlike(r"\r(?!\n)")), columns)
     csv_records.refuse_malformed(csv_records.first_faults(records, layouts), layouts)
+    if layouts.isEmpty():
+        raise csv_records.MalformedFileError(f"no file at {path} has a header")
     filled = records.where(~is_header & (F.trim(text) != ""))
     return filled.join(layouts, "file_name").withColumn("fields", written_fields(text))
 

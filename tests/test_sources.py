@@ -94,6 +94,7 @@ def test_each_sheet_file_is_read_by_its_own_header(spark, tmp_path):
         ([[HEADER, '"two', 'lines"late', RECORD]], "0.csv, line 2: broken_quoting"),
         ([[HEADER, "", RECORD.replace("10", "12,480")]], "0.csv, line 3: surplus_fields"),
         ([[f"{HEADER},x\r{RECORD}"], [HEADER]], "0.csv, line 1: bad_header"),
+        ([[]], "no file at .* has a header"),
     ],
 )
 def test_a_bad_sheet_fails_instead_of_losing_values(spark, tmp_path, files, complaint):
