@@ -16,7 +16,7 @@ from cellcohort.llm.mixing import mix_sources
 from cellcohort.llm.packing import Limits, pack_examples
 from cellcohort.llm.ppm import fit_ppm
 from cellcohort.llm.text_duplicates import near_duplicate_texts
-from cellcohort.llm.tokens import TextEncoder
+from cellcohort.llm.tokens import WordEncoder
 from cellcohort.llm.top_k import top_inner_products
 from cellcohort.llm.toxicity import fit_toxicity_model
 from cellcohort.llm.url_examples import starter_examples
@@ -139,7 +139,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack into sequences of 2,048 tokens, cutting a document rather than leave over 16 unused."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    encoder = TextEncoder.load(docs.sparkSession, path, word_by_word=True)
+    encoder = WordEncoder.load(docs.sparkSession, path)
     return pack_examples(docs, encoder, END_ID, Limits(tokens=2048), max_gap=16).select(
         "doc_id",
         "start",

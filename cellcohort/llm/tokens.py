@@ -1,86 +1,122 @@
 """Token ids of texts, by a ``tokenizers`` file."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from cellcohort.llm.ragged import bounds_of, string_bytes
-from cellcohort.llm.words import split_words
+from cellcohort.llm.ragged import binary_rows, bounds_of, string_bytes
+from cellcohort.llm.words import split_words, string_hashes
 from cellcohort.sources.filesystem import SharedPath
 
-# About 60 MB. Frequent words turn up early, so the first ones met are the ones worth keeping.
-REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 40
-# After this many times as many unknown words, the texts may have changed, and all are forgotten.
-_PATIENCE = 20
+REMEMBERED_BYTES = 48 << 20
+_SLOT_BITS = 22
 _WORDS_AT_ONCE = 256
+# The letters of Latin-1, which normalising only lower-cases, and the marks that often end a word.
+_LETTERS = "".join(c for c in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if c.isalpha())
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
-    """Encodes whole texts without special tokens, truncation or padding.
+    """Encodes whole texts without special tokens, truncation or padding."""
 
-    ``word_by_word`` suits tokenizers that drop white space and never merge across it. Frequent
-    words are then encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, word_by_word: bool = False):
+    def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._word_by_word = tokenizer, word_by_word
+        self._tokenizer = tokenizer
         self.largest_id = max(tokenizer.get_vocab().values())
         self._id_type = np.min_scalar_type(self.largest_id)
-        self._remembered: dict[str, bytes] = {}
-        self._misses = 0
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, word_by_word: bool = False) -> "TextEncoder":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a local file or any URL that Spark reaches. Executors need no copy of it."""
         if "://" in path:
-            return cls(Tokenizer.from_str(SharedPath(spark, path).read_text()), word_by_word)
-        return cls(Tokenizer.from_file(path), word_by_word)
+            return cls(Tokenizer.from_str(SharedPath(spark, path).read_text()))
+        return cls(Tokenizer.from_file(path))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and the texts' bounds among them. A null text has none."""
-        if not self._word_by_word:
-            rows = [self._ids(text or "") for text in texts.to_pylist()]
-            return np.concatenate([self._ids(""), *rows]), bounds_of([*map(len, rows)])
-        words, text_bounds = split_words(texts)
-        numbered = words.dictionary_encode()
-        packed = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, bounds = string_bytes(pa.array(packed, pa.large_binary()).take(numbered.indices))
-        return data.view(self._id_type), bounds[text_bounds] // self._id_type.itemsize
+        rows = [self._ids(self._tokenizer, text or "") for text in texts.to_pylist()]
+        return np.concatenate([np.empty(0, self._id_type), *rows]), bounds_of([*map(len, rows)])
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, self._id_type)
 
-    def _look_up(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of each word, as raw bytes."""
-        if self._misses > _PATIENCE * REMEMBERED_WORDS:
-            self._remembered, self._misses = {}, 0
-        packed = list(map(self._remembered.get, words))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        self._misses += len(unknown)
-        for at, ids in zip(unknown, self._encode_words([words[at] for at in unknown])):
-            packed[at] = ids
-        welcome = unknown[: REMEMBERED_WORDS - len(self._remembered)]
-        self._remembered.update(
-            (words[at], packed[at]) for at in welcome if len(words[at]) <= _LONGEST_REMEMBERED
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, for byte-level BPE with word ends.
+
+    Such a tokenizer lower-cases, drops white space and never merges letters with punctuation. So
+    ``Word,`` is ``word`` and ``,``, and each distinct word is encoded once and remembered. Words of
+    plain letters also skip the tokenizer's normaliser and patterns, which cost most of its time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("this tokenizer marks no word ends; use TextEncoder")
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        for token, number in tokenizer.get_vocab().items():
+            self._ends_word[number] = token.endswith(suffix)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merges_only = Tokenizer(tokenizer.model)
+        self._merges_only.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), as_bytes]
         )
-        return packed
-
-    def _encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
-        """Many words share a call, and the tokens' offsets say which word each came from."""
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
-            firsts = token_starts.searchsorted(bounds_of([len(word) + 1 for word in some]))
-            ids = np.array(encoded.ids, self._id_type)
-            data, cuts = ids.tobytes(), (firsts * ids.itemsize).tolist()
-            yield from [data[begin:end] for begin, end in pairwise(cuts)]
+        self._remembered: pa.RecordBatch | None = None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, text_bounds = split_words(texts.cast(pa.string()))
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        is_plain = pc.match_substring_regex(distinct, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), distinct)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+        parts = self._look_up(pa.concat_arrays([stems, marks]))
+        packed = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], b"")
+        data, bounds = string_bytes(packed.take(numbered.indices))
+        return data.view(self._id_type), bounds[text_bounds] // self._id_type.itemsize
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as raw bytes. Its hash names a slot, which names a remembered row."""
+        if self._remembered is None or self._remembered.nbytes > REMEMBERED_BYTES:
+            self._remembered = pa.record_batch({"word": [""], "ids": [b""]})
+            self._row_at = np.zeros(1 << _SLOT_BITS, np.int32)
+        slots = (string_hashes(words) >> 64 - _SLOT_BITS).astype(np.intp)
+        rows = self._row_at[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._remembered["word"].take(rows), words))
+        is_plain = np.array(pc.match_substring_regex(words.take(unknown), f"^[{_LETTERS}]+$"))
+
+        batches = [self._remembered]
+        for places, encode in (unknown[is_plain], self._plain), (unknown[~is_plain], self._other):
+            new = words.take(places).dictionary_encode()
+            rows[places] = sum(map(len, batches)) + new.indices.to_numpy()
+            ids = pa.concat_arrays([pa.array([], pa.binary()), *map(encode, _runs(new.dictionary))])
+            batches.append(pa.record_batch({"word": new.dictionary, "ids": ids}))
+        self._remembered = pa.concat_batches(batches)
+        # Frequent words turn up early, so a slot stays with its first word.
+        settlers = unknown[self._row_at[slots[unknown]] == 0]
+        self._row_at[slots[settlers]] = rows[settlers]
+        return self._remembered["ids"].take(rows)
+
+    def _plain(self, words: list[str]) -> pa.Array:
+        ids = self._ids(self._merges_only, " ".join(words))
+        return binary_rows(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _other(self, words: list[str]) -> pa.Array:
+        """The tokens' offsets say which word each came from."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        firsts = token_starts.searchsorted(bounds_of([len(word) + 1 for word in words]))
+        return binary_rows(np.array(encoded.ids, self._id_type), firsts)
+
+
+def _runs(words: pa.Array) -> Iterator[list[str]]:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return (listed[at : at + _WORDS_AT_ONCE] for at in range(0, len(listed), _WORDS_AT_ONCE))

@@ -37,7 +37,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word with A-Z lower-cased, and the texts' bounds."""
     words, text_bounds = split_words(pc.ascii_lower(texts))
-    data, bounds = string_bytes(words)
+    return string_hashes(words), text_bounds
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    data, bounds = string_bytes(strings)
     lengths = np.diff(bounds)
     chunks = (lengths + 7) // 8
     done = 8 * ranges(np.zeros_like(chunks), chunks)
@@ -45,7 +49,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     eight_bytes = byte_windows(data, "<u8")[np.repeat(bounds[:-1], chunks) + done]
     content = scramble(eight_bytes & _LOW_BYTES[np.minimum(left, 8)])
     placed = scramble(content + left.view(np.uint64) * GOLDEN)
-    return row_sums(placed, bounds_of(chunks)), text_bounds
+    return row_sums(placed, bounds_of(chunks))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

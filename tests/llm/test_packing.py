@@ -11,14 +11,14 @@ from tokenizers import Tokenizer
 
 from cellcohort.llm import queries, tokens
 from cellcohort.llm.packing import Limits, assemble_sequences, fill_sequences, pack_examples
-from cellcohort.llm.tokens import TextEncoder
+from cellcohort.llm.tokens import TextEncoder, WordEncoder
 from cellcohort.workspace import parameter_table
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, run_corpus_sql, with_clashes
 from tests.support import grouped, records, tuples
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS = Tokenizer.from_file(f"{FOLDER}/{queries.TOKENIZER_FILE}")
-BY_WORD = TextEncoder(WORDS, word_by_word=True)
+BY_WORD = WordEncoder(WORDS)
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = WORDS) -> list[int]:
@@ -38,7 +38,7 @@ def joined_ids(pieces: list[dict]) -> list[int]:
 
 
 tricky = st.sampled_from(
-    [*" \t\n\x0b\xa0\x1c\x01'sΣİe\u0301\u1100\u1161.9😀\0", "<|endoftext|>", "'re"]
+    [*" \t\n\x0b\xa0\x1c\x01'sΣİe\u0301\u1100\u1161.,!Éß×9😀\0", "<|endoftext|>", "'re"]
 )
 
 
@@ -49,9 +49,14 @@ def test_word_by_word_encoding_equals_whole_text_encoding(texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [*map(ids_of, texts)]
 
 
+def test_a_tokenizer_without_word_ends_is_refused_for_word_by_word_encoding():
+    with pytest.raises(ValueError, match="word ends"):
+        WordEncoder(Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json"))
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
-    encoder = TextEncoder(WORDS, word_by_word=True)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
+    encoder = WordEncoder(WORDS)
     for text in (prose(Random(seed), 25) for seed in range(6)):
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
