@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcohort.llm.batches import SLICE_BYTES, Batches, map_groups, per_worker, text_slices
+from cellcohort.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    in_small_batches,
+    map_groups,
+    per_worker,
+    text_slices,
+)
 from cellcohort.llm.ragged import byte_windows
 from cellcohort.llm.sampling import OVERDRAW, uniform
 from cellcohort.workspace import lookup, parameter_table
@@ -75,7 +82,7 @@ class LanguageModel:
         text = F.col("text").cast("string")
         # Marked so that a later filter is not pushed below it, which would classify twice.
         verdict = classify.asNondeterministic()(F.when(text.rlike(_LETTER), text))
-        return docs.withColumn("lang_pred", verdict).withColumns(
+        return in_small_batches(docs).withColumn("lang_pred", verdict).withColumns(
             {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
         )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcohort.hashing import scramble
-from cellcohort.llm.batches import Batches, text_slices
+from cellcohort.llm.batches import Batches, in_small_batches, text_slices
 from cellcohort.llm.components import connected_components
 from cellcohort.llm.hyperminhash import (
     BUCKETS,
@@ -61,7 +61,7 @@ def near_duplicate_texts(
     least_estimate = (assured_successes(BUCKETS, threshold, miss_rate) - 1) / BUCKETS
     exactly = partial(_by_full_sets, Fraction(threshold).limit_denominator(10**6), shingle_words)
 
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("item")
     ).dropna(subset="id")
     sketches = materialize(texts.mapInArrow(partial(_sketches, shingle_words, banding), _SKETCHES))
