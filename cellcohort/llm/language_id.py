@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcohort.llm.batches import (
@@ -42,7 +42,6 @@ FAMILIES = {
     "turkic": ("az", "kk", "tr", "uz"),
 }
 
-_LETTER = r"\p{L}"
 _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _SPARSE = np.dtype([("place", "<u2"), ("value", "<f4")])
@@ -81,7 +80,7 @@ class LanguageModel:
 
         text = F.col("text").cast("string")
         # Marked so that a later filter is not pushed below it, which would classify twice.
-        verdict = classify.asNondeterministic()(F.when(text.rlike(_LETTER), text))
+        verdict = classify.asNondeterministic()(F.when(has_letter(text), text))
         return in_small_batches(docs).withColumn("lang_pred", verdict).withColumns(
             {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
         )
@@ -105,6 +104,10 @@ class LanguageModel:
         return members[worst.index(max(worst))], confidence
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def fit_language_model(
     docs: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
@@ -118,7 +121,7 @@ def fit_language_model(
     or a letter are skipped, and repeated rows count once. Other columns are ignored.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
+        F.col("lang").isNotNull() & has_letter(F.col("text"))
     )
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(sizes.limit(MAX_LANGUAGES + 1).collect())

@@ -89,16 +89,17 @@ def near_duplicate_texts(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows without an id are kept. Identical rows that repeat a kept id are kept once.
+    Rows without an id are kept. Of rows that repeat a kept id and its text, one stays.
     """
     dropped = near_duplicate_texts(docs, threshold).where(~F.col("kept")).select("doc_id")
     kept = docs.join(lookup(dropped), "doc_id", "left_anti")
     times = docs.dropna(subset="doc_id").groupBy("doc_id").count()
     repeated = lookup(times.where(F.col("count") > 1).select("doc_id"))
     if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").distinct()
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return kept.to(docs.schema)
+        alike = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text")
+        once = alike.agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row"))
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once.select("row.*"))
+    return kept.to(docs.schema.toNullable())
 
 
 def _sketches(shingle_words: int, banding: Banding, batches: Batches) -> Batches:
