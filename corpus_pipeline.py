@@ -1,17 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
-A stage given no rows returns none, and columns that it does not know pass through unchanged.
+A stage given no rows returns none. It reads texts of any length whole, and columns that it does not
+know pass through unchanged, whatever their names. Each stage says what else it does with odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.llm.credentials import redact_secrets
-from cellcohort.llm.language_id import UNDETERMINED, fit_language_model
+from cellcohort.llm.language_id import UNDETERMINED, fit_language_model, has_letter
 from cellcohort.llm.mixing import repeat_by_copies
 from cellcohort.llm.queries import read_corpus_table, standard_mix, standard_packing
 from cellcohort.llm.text_duplicates import drop_near_duplicates
+from cellcohort.session import build_session
 from cellcohort.workspace import scratch_dir, scratch_scope
 
 # Below one half no family claims the text, or its language loses a duel. Near misses are kept.
@@ -21,16 +25,24 @@ LEAST_LANGUAGE_SCORE = 0.3
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language predicted from the labelled documents; drop those without one.
 
-    Null texts and texts without letters go. If no document is labelled, all do.
+    Null and empty texts and those without letters go. If no document is labelled, all others stay.
+    Each row is judged by its text alone, so repeated rows and null ids need no rule of their own.
     """
-    predicted = fit_language_model(docs).predict(_with_whole_row(docs, "text"))
+    model = fit_language_model(docs)
+    if not model.families:
+        return docs.where(has_letter(F.col("text")))
+    predicted = model.predict(_with_whole_row(docs, "text"))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     relabelled = F.col("row").withField("lang", F.col("lang_pred"))
     return predicted.where(accepted).withColumn("row", relabelled).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group at a similarity of 0.8, and all blank texts."""
+    """Keep the document with the smallest id of each group at a similarity of 0.8.
+
+    Null and blank texts resemble nothing and stay, as do rows without an id. A repeated row stays
+    once.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
@@ -40,13 +52,20 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document, under its own id, as often as the mix takes it: 0, 1 or 2 times."""
+    """Return each document, under its own id, as often as the mix takes it: 0, 1 or 2 times.
+
+    A null source is the last source. A null or empty text is taken once if its source has words.
+    Repeated rows each count and are taken alike.
+    """
     mixed = standard_mix(_with_whole_row(docs, "doc_id", "text", "source"))
     return repeat_by_copies(mixed).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of every row, with their token ids and their places in the sequences."""
+    """Return the pieces of every row, with their token ids and their places in the sequences.
+
+    A null or empty text is just its end token. Every copy of a row is packed, whatever its id.
+    """
     return standard_packing(docs)
 
 
@@ -59,11 +78,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents; each result is written as Parquet and reread.
+
+    The results go to new subfolders of ``output_dir``, named after the stages, or else to scratch.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        path = scratch_dir(spark, name)
+        path = f"{output_dir}/{name}" if output_dir else scratch_dir(spark, name)
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
@@ -73,3 +95,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_whole_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, and all columns as ``row``, safe from an operator's result columns."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the stages' results")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.out)
