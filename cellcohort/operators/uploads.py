@@ -70,3 +70,29 @@ def file_report(lines: DataFrame) -> DataFrame:
         .join(outcomes, "file_name", "left")
         .fillna(0)
     )
+
+
+def load_report(
+    layouts: DataFrame, faults: DataFrame, records: DataFrame, merged: DataFrame
+) -> DataFrame:
+    """Per file: its fault, or its parsed ``records`` and its share of the ``merged`` samples."""
+    read = records.groupBy("file_name").agg(
+        F.count("*").alias("records"), F.count("reason").alias("bad_number")
+    )
+    is_new = F.col("outcome") == "inserted"
+    samples = (
+        accepted(records)
+        .select("file_name", F.col("sample").alias("sample_id"))
+        .distinct()
+        .join(merged, "sample_id")
+        .groupBy("file_name")
+        .agg(F.count("*").alias("merged_samples"), F.count_if(is_new).alias("new_samples"))
+    )
+    loaded = (
+        layouts.join(faults, "file_name", "left_anti")
+        .select("file_name", F.lit("loaded").alias("status"))
+        .join(read, "file_name", "left")
+        .join(samples, "file_name", "left")
+    )
+    refused = faults.withColumnRenamed("fault", "status")
+    return loaded.unionByName(refused, allowMissingColumns=True).fillna(0, loaded.columns)
