@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellcohort.operators.frequencies import long_frequencies
 from cellcohort.schemas import CELL_COUNTS, STORE_NAMES, Table
 from cellcohort.sources.versioned import DELETED
-from cellcohort.workspace import lookup, matching
+from cellcohort.workspace import KeyFilter, SparseLookup, matching, materialize
 
 
 def with_outcome(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -31,12 +31,18 @@ def changed_rows(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 def merge_outcomes(
     after: DataFrame, before: DataFrame, table: Table, sheet: DataFrame
 ) -> DataFrame:
-    """:func:`with_outcome` of a whole merged table. Only rows that the sheet names are compared."""
+    """:func:`with_outcome` of a whole merged table.
+
+    Only rows that the sheet names and that may have been stored before are compared.
+    """
     key = table.key[0]
-    named = lookup(sheet.withColumnsRenamed(STORE_NAMES).select(key).distinct())
-    compared = with_outcome(*(rows.join(named, key, "semi") for rows in (after, before)), table)
-    others = after.join(named, key, "anti").withColumn("outcome", F.lit("unchanged"))
-    return compared.unionByName(others)
+    stored = KeyFilter(before, key)
+    known, new = stored.split(after)
+    resent, _ = stored.split(sheet.withColumnsRenamed(STORE_NAMES).select(key))
+    known, named = materialize(known), SparseLookup(resent.distinct(), key)
+    compared = with_outcome(*(named.join(rows, "semi") for rows in (known, before)), table)
+    others = named.join(known, "anti").withColumn("outcome", F.lit("unchanged"))
+    return compared.unionByName(others).unionByName(new.withColumn("outcome", F.lit("inserted")))
 
 
 def names_a_count() -> Column:
