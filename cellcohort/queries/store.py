@@ -71,7 +71,7 @@ def merge_sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, before = read_sheet(spark, data_dir), tables.read(CELL_COUNTS)
     loading.merge_samples(sheet, tables)
     counts = merge_outcomes(tables.read(CELL_COUNTS), before, CELL_COUNTS, sheet)
-    described = counts.join(tables.read(SAMPLES), "sample_id", "left")
+    described = reshape.join_all_counts(counts, tables.read(SAMPLES), "left")
     return described.select(*CELL_COUNTS.types | SAMPLES.types, "outcome")
 
 
