@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellcohort.functions.numbers import percentage, row_total
 from cellcohort.operators.cohorts import EVERYONE, Cohort
 from cellcohort.operators.frequencies import cohort_percentages
-from cellcohort.operators.integrity import flag_key_problems
+from cellcohort.operators.integrity import SAMPLE_KEY, flag_key_problems, split_repeats
 from cellcohort.operators.reshape import to_long
 from cellcohort.schemas import POPULATIONS, SAMPLE_DETAILS
 from cellcohort.workspace import materialize
@@ -21,7 +21,9 @@ def cohort_attrition(sheet: DataFrame, cohort: Cohort) -> DataFrame:
 
     The outcome is ``kept`` or the first rule that the row fails, so every row counts exactly once.
     """
-    rows = materialize(sheet.groupBy(sheet.columns).agg(F.count("*").alias("copies")))
+    repeats, singles = split_repeats(sheet)
+    versions = materialize(repeats.groupBy(sheet.columns).agg(F.count("*").alias("copies")))
+    rows = versions.unionByName(singles.withColumn("copies", F.lit(1)))
     rules = cohort.rules() | {
         "null_count": EVERYONE.with_known(*POPULATIONS).predicate(),
         "zero_total": row_total(POPULATIONS) != 0,
@@ -30,7 +32,7 @@ def cohort_attrition(sheet: DataFrame, cohort: Cohort) -> DataFrame:
     outcome = F.coalesce("reason", *failures, F.lit("kept"))
     first_and_later = F.create_map(outcome, F.lit(1), F.lit("repeated_row"), F.col("copies") - 1)
     return (
-        flag_key_problems(rows, {"sample": None})
+        flag_key_problems(rows, SAMPLE_KEY, {"sample": versions})
         .select("project", F.explode(first_and_later).alias("outcome", "copies"))
         .where(F.col("copies") > 0)
         .groupBy("project", "outcome")
