@@ -97,10 +97,12 @@ def levene_test(
     )
 
 
-def sweep_arms(values: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
+def sweep_arms(
+    values: DataFrame, keys: Sequence[str], value: str = "percentage", written: bool = False
+) -> DataFrame:
     """:func:`~.metrics.sweep_thresholds` over the two arms, with responders as the positives."""
     in_arms = values.where(F.col("response").isin(*ARMS))
-    tallies = tally_scores(in_arms, keys, value, F.col("response") == RESPONDER)
+    tallies = tally_scores(in_arms, keys, value, F.col("response") == RESPONDER, written)
     return sweep_thresholds(tallies, keys)
 
 
@@ -298,8 +300,12 @@ def compare_responses(
     alpha: float = ALPHA,
     swept: DataFrame | None = None,
 ) -> DataFrame:
-    """Mann-Whitney and Welch per ``family`` and population, each adjusted within its family."""
+    """Mann-Whitney and Welch per ``family`` and population, each adjusted within its family.
+
+    The values are read several times, so give it a written table.
+    """
     keys = [*family, "population"]
+    swept = sweep_arms(values, keys, written=True) if swept is None else swept
     welch = welch_t_test(values, keys).select(*keys, F.col("p_value").alias("welch_p_value"))
     ranked = mann_whitney_u(values, keys, swept=swept)
     tests = welch.join(ranked.select(*keys, F.col("p_value").alias("mw_p_value")), keys, "left")
