merge_sheet_samples: tell new samples from stored ones only once

Symptom: A merge went over the sheet eleven times, and read every newly added count back twice.
Evidence: With 2.55M sheet rows it read 81.0M rows in 79 stages. It copied a sheet that was Parquet already, counted and split it once per table, scanned it for a quarantine that only repeated or null ids can enter, and rebuilt the filter of stored ids to split the merged counts again.
Fix: One filter of stored sample ids splits the sheet for both tables, and the outcomes reuse that split. A Parquet sheet is read in place, and the quarantine comes from the repeated rows alone. Other loads and merges share these steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1592 -> 1715 s, shuffle 3.04 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 4.45 GB, longest task 19 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9573 -> 7523 s, shuffle 34.36 -> 30.85 GB, spill 0.00 -> 0.00 GB, read 76.43 -> 33.50 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1432 -> 1240 s, shuffle 3.03 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 4.43 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -1,5 +1,7 @@
 """What new sheets and technicians' entries change in tables that are already stored."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from cellcohort.sources.versioned import DELETED
 from cellcohort.workspace import KeyFilter, SparseLookup, matching, materialize
 
 
+class AddedRows(NamedTuple):
+    """All the ``rows`` of a merged table whose keys the merge's ``stored`` filter ruled out."""
+
+    rows: DataFrame
+    stored: KeyFilter
+
+
 def with_outcome(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Add ``outcome``: whether each row is ``inserted``, ``updated`` or ``unchanged``."""
     values = F.struct(*table.values)
@@ -29,15 +38,23 @@ def changed_rows(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 
 def merge_outcomes(
-    after: DataFrame, before: DataFrame, table: Table, sheet: DataFrame
+    after: DataFrame,
+    before: DataFrame,
+    table: Table,
+    sheet: DataFrame,
+    added: AddedRows | None = None,
 ) -> DataFrame:
     """:func:`with_outcome` of a whole merged table.
 
-    Only rows that the sheet names and that may have been stored before are compared.
+    Only rows that the sheet names and that may have been stored before are compared. Where the
+    merge has set its ``added`` rows apart already, give them, and only the others as ``after``.
     """
     key = table.key[0]
-    stored = KeyFilter(before, key)
-    known, new = stored.split(after)
+    if added is None:
+        stored = KeyFilter(before, key)
+        known, new = stored.split(after)
+    else:
+        stored, known, new = added.stored, after, added.rows
     resent, _ = stored.split(sheet.withColumnsRenamed(STORE_NAMES).select(key))
     known, named = materialize(known), SparseLookup(resent.distinct(), key)
     compared = with_outcome(*(named.join(rows, "semi") for rows in (known, before)), table)

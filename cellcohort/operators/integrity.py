@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellcohort.operators.cohorts import EVERYONE, Cohort
 from cellcohort.schemas import COUNT_COLUMNS, SAMPLE_DETAILS, SUBJECT_DETAILS
 from cellcohort.sources.store import Store
-from cellcohort.workspace import KeyFilter, SparseLookup, concurrently, materialize
+from cellcohort.workspace import KeyFilter, SparseLookup, concurrently, materialize, rereadable
 
 # Each key with the columns that it must determine, or with None for the whole row.
 Keys = Mapping[str, Sequence[str] | None]
@@ -42,10 +42,10 @@ def undisputed_samples(sheet: DataFrame, cohort: Cohort = EVERYONE) -> DataFrame
 def split_repeats(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their sample with another row, and those that surely don't.
 
-    Only the ids are shuffled. Copies and disputed samples all lie in the first part.
+    Only the ids are shuffled. Copies, disputed samples and null ones all lie in the first part.
     """
-    rows = materialize(sheet)
-    repeated = rows.groupBy("sample").count().where(F.col("count") > 1)
+    rows = rereadable(sheet)
+    repeated = rows.groupBy("sample").count().where((F.col("count") > 1) | F.isnull("sample"))
     return KeyFilter(repeated, "sample").split(rows)
 
 
@@ -78,6 +78,9 @@ def judge_sheet(sheet: DataFrame, keys: Keys = SHEET_KEYS) -> DataFrame:
     """The sheet's distinct rows, with a ``reason`` where one of the ``keys`` can't be stored."""
     repeats, singles = split_repeats(sheet)
     versions = materialize(repeats.distinct())
+    if keys == SAMPLE_KEY:
+        # No single row can have a reason, so asking for the flagged rows doesn't read the sheet.
+        return singles.unionByName(flag_key_problems(versions, keys), allowMissingColumns=True)
     return flag_key_problems(singles.unionByName(versions), keys, {"sample": versions})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import integrity, reshape, uploads
-from cellcohort.operators.changes import merge_outcomes
+from cellcohort.operators.changes import AddedRows, merge_outcomes
 from cellcohort.plans import exports, history, loading
 from cellcohort.schemas import CELL_COUNTS, COUNT_ENTRIES, SAMPLES, SUBJECTS, UPLOAD_LINES, Table
 from cellcohort.sources.store import STORE_TABLES, Store
@@ -69,8 +69,10 @@ def merge_sheet_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All counts after merging the sheet into a copy of the store, and what happened to each."""
     tables = _working_copy(spark, data_dir, SAMPLES, CELL_COUNTS)
     sheet, before = read_sheet(spark, data_dir), tables.read(CELL_COUNTS)
-    loading.merge_samples(sheet, tables)
-    counts = merge_outcomes(tables.read(CELL_COUNTS), before, CELL_COUNTS, sheet)
+    stored = loading.stored_ids(tables, "sample_id")
+    loading.merge_samples(sheet, tables, stored)
+    after, added = tables.read_apart(CELL_COUNTS)
+    counts = merge_outcomes(after, before, CELL_COUNTS, sheet, AddedRows(added, stored))
     described = reshape.join_all_counts(counts, tables.read(SAMPLES), "left")
     return described.select(*CELL_COUNTS.types | SAMPLES.types, "outcome")
 

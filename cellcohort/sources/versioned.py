@@ -70,6 +70,11 @@ class VersionedTables:
         """
         return self._merged(self._layouts[table] if isinstance(table, str) else self._layout(table))
 
+    def read_apart(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """:meth:`read` in two parts; the second has the rows added in or since the last upsert."""
+        layout = self._layout(table)
+        return self._merged(layout._replace(added=())), self._scan(table, layout.added)
+
     def written_keys(self, table: Table) -> DataFrame:
         """The key of every row in the table's folders, replaced and deleted rows included."""
         layout = self._layout(table)

@@ -72,6 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_scratch(rows)[0]
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` ``rows``, unless they are a Parquet table as it stands."""
+    plan = rows._jdf.queryExecution().analyzed()
+    is_table = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return rows if is_table else materialize(rows)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` as the lookup side of a join whose other side may have hot keys.
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 import duckdb
 import pyarrow as pa
@@ -94,6 +95,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    def by_stage() -> Iterator[tuple[int, int]]:
+        """Newest first."""
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    last, _ = next(by_stage(), (-1, 0))
+    job()
+    return sum(rows for _, rows in takewhile(lambda stage: stage[0] > last, by_stage()))
+
+
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     def so_far() -> int:
         context = spark.sparkContext._jsc.sc()
