merge_sheet: reuse the merge's split into new and stored rows

Symptom: To report outcomes, each of the three tables was read back twice and the sheet was scanned three more times.
Evidence: With 2.55M sheet rows it read 89.1M rows in 117 stages. After the commit it built three more filters of stored ids and split 18.1M merged rows that the merge had already written apart, shuffling the stored counts twice.
Fix: The filters of stored subjects and samples are built once and serve both the merge and its outcomes. Added rows are read back once, and one scan of the sheet finds the resent ids for all three tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1434 -> 1080 s, shuffle 1.54 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 5.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7917 -> 5654 s, shuffle 24.42 -> 20.16 GB, spill 0.00 -> 0.00 GB, read 87.93 -> 40.14 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1551 -> 1449 s, shuffle 2.75 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 6.00 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,5 +1,6 @@
 """What new sheets and technicians' entries change in tables that are already stored."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,18 @@ def changed_rows(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return compared.where(F.col("outcome") != "unchanged").drop("outcome")
 
 
+def resent_ids(sheet: DataFrame, stored: Mapping[str, KeyFilter]) -> DataFrame:
+    """The sheet's ids that their column's ``stored`` filter lets pass, with null for the others.
+
+    They stand for the sheet in :func:`merge_outcomes`, so that one scan serves several tables.
+    """
+    ids = sheet.withColumnsRenamed(STORE_NAMES).select(*stored)
+    for key, known in stored.items():
+        ids = known.mark(ids, f"stored_{key}")
+    passed = ids.select(*(F.when(F.col(f"stored_{key}"), F.col(key)).alias(key) for key in stored))
+    return materialize(passed.dropna(how="all").distinct())
+
+
 def merge_outcomes(
     after: DataFrame,
     before: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.operators import integrity, reshape, uploads
-from cellcohort.operators.changes import AddedRows, merge_outcomes
+from cellcohort.operators.changes import AddedRows, merge_outcomes, resent_ids
 from cellcohort.plans import exports, history, loading
 from cellcohort.schemas import CELL_COUNTS, COUNT_ENTRIES, SAMPLES, SUBJECTS, UPLOAD_LINES, Table
 from cellcohort.sources.store import STORE_TABLES, Store
@@ -81,11 +81,14 @@ def merge_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of a copy of the store after one atomic merge, and what happened to each."""
     sheet, tables = read_sheet(spark, data_dir), _working_copy(spark, data_dir, *STORE_TABLES)
     before = {table: tables.read(table) for table in STORE_TABLES}
-    loading.merge_sheet(sheet, tables)
-    judged = [
-        merge_outcomes(tables.read(t), stored, t, sheet).withColumn("table_name", F.lit(t.name))
-        for t, stored in before.items()
-    ]
+    stored = {key: loading.stored_ids(tables, key) for key in ("subject_id", "sample_id")}
+    loading.merge_sheet(sheet, tables, stored)
+    resent, judged = resent_ids(sheet, stored), []
+    for table in STORE_TABLES:
+        after, new = tables.read_apart(table)
+        added = AddedRows(new, stored[table.key[0]])
+        outcomes = merge_outcomes(after, before[table], table, resent, added)
+        judged.append(outcomes.withColumn("table_name", F.lit(table.name)))
     values = [name for table in STORE_TABLES for name in table.values if name != "subject_id"]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), judged)
     return stacked.select("table_name", "subject_id", *CELL_COUNTS.key, *values, "outcome")

@@ -120,6 +120,13 @@ class KeyFilter:
         slots = F.broadcast(self._slots)
         return rows.join(slots, self._passes, "semi"), rows.join(slots, self._passes, "anti")
 
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All ``rows`` in one pass, with a ``flag`` that is true in :meth:`split`'s first part."""
+        if self._is_full or rows.select(*self._key).dtypes != self._types:
+            return rows.withColumn(flag, F.lit(True))
+        joined = rows.join(F.broadcast(self._slots), self._passes, "left")
+        return joined.withColumn(flag, F.isnotnull("filter_slot")).drop(*self._slots.columns)
+
 
 class SparseLookup:
     """A :func:`lookup` in which most rows find no partner; at any size, those stay in place."""

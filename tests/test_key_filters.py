@@ -35,6 +35,15 @@ def test_a_filter_rules_out_no_key_of_another_type(spark):
     assert (candidates.count(), others.count()) == (50, 0)
 
 
+def test_marked_rows_are_the_first_part_of_a_split(spark):
+    rows = spark.range(300).select(F.nullif(F.col("id") % 150, F.lit(0)).alias("key"))
+    known = KeyFilter(rows.where("key IS NULL OR key < 20"), "key")
+    for probed in (rows, rows.select(F.col("key").cast("int"))):
+        marked = known.mark(probed, "passed")
+        parts = [marked.where(side).drop("passed") for side in ("passed", "NOT passed")]
+        assert [*map(tuples, parts)] == [*map(tuples, known.split(probed))]
+
+
 def test_analyses_within_a_cohort_share_its_join_with_the_saved_table(spark, built_studies):
     sheet = read_sheet(spark, built_studies["awkward"])
     treated = cohort_percentages(sheet, TRIAL.treated, wide_frequencies(sheet))

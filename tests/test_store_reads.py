@@ -78,3 +78,24 @@ def test_a_lone_row_without_a_sample_is_quarantined(spark, broken_keys, tmp_path
         (None, "null_sample"),
     ]
     assert tables.read(SAMPLES).count() == 4
+
+
+def test_merging_a_sheet_scans_it_seven_times_and_new_rows_once(spark, mostly_new):
+    read = rows_read(spark, lambda: store.merge_sheet(spark, mostly_new).toArrow())
+    subjects = SHEET_ROWS // 3
+    assert (read - 5 * subjects) // SHEET_ROWS <= 7 + 1 + len(COUNT_COLUMNS)
+
+
+def test_a_merged_store_with_null_empty_and_repeated_ids(spark, broken_keys):
+    merged = store.merge_sheet(spark, broken_keys).where("nvl(population, 'b_cell') = 'b_cell'")
+    found = tuples(merged.select("table_name", F.coalesce("sample_id", "subject_id"), "outcome"))
+    as_stored = [
+        *[("", "inserted"), ("changed", "updated"), ("copied", "inserted")],
+        *((name, "unchanged") for name in ("disputed", "kept", "kept", *["twice"] * 4, None)),
+    ]
+    samples = [
+        *[("", "inserted"), ("changed", "inserted"), ("copied", "updated")],
+        *[("disputed", "unchanged"), ("twice", "inserted")],
+    ]
+    expected = {"cell_counts": as_stored, "samples": samples, "subjects": as_stored}
+    assert found == [(name, *row) for name, rows in expected.items() for row in rows]
