@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cellcohort.operators.reshape import split_sheet
 from cellcohort.plans import loading
 from cellcohort.queries import store
-from cellcohort.schemas import COUNT_COLUMNS, SAMPLE_QUARANTINE, SAMPLES
+from cellcohort.schemas import COUNT_COLUMNS, QUARANTINE, SAMPLE_QUARANTINE, SAMPLE_SHEET, SAMPLES
 from cellcohort.sources.tables import read_sheet
 from cellcohort.sources.versioned import VersionedTables
 from cellcohort.workspace import rereadable
 from tests.numbered import numbered_sheet
 from tests.studies import sheet_row, write_study
-from tests.support import records, rows_read, tuples
+from tests.support import frame, records, rows_read, tuples
 
 SHEET_ROWS = 6000
 
@@ -99,3 +99,32 @@ def test_a_merged_store_with_null_empty_and_repeated_ids(spark, broken_keys):
     ]
     expected = {"cell_counts": as_stored, "samples": samples, "subjects": as_stored}
     assert found == [(name, *row) for name, rows in expected.items() for row in rows]
+
+
+def test_a_load_groups_the_sheet_by_subject_once(spark, mostly_new, tmp_path):
+    sheet, subjects = read_sheet(spark, mostly_new), SHEET_ROWS // 3
+    read = rows_read(spark, lambda: loading.load_store(sheet, str(tmp_path)))
+    assert read <= 6 * SHEET_ROWS + 2 * subjects
+
+
+def test_a_load_judges_subjects_on_all_rows_and_stores_those_with_a_sample(spark, tmp_path):
+    rows = [
+        *[sheet_row("", subject="", age=None)] * 2,
+        sheet_row("sound", subject="kept"),
+        sheet_row("shared", subject="kept"),
+        sheet_row("shared", subject="no other sample"),
+        sheet_row("single", subject="two ages"),
+        sheet_row(None, subject="two ages", age=None),
+        sheet_row("nobody's", subject=None),
+    ]
+    loaded = loading.load_store(frame(spark, SAMPLE_SHEET, rows), str(tmp_path))
+    assert tuples(loaded.subjects.select("subject_id", "age")) == [("", None), ("kept", 50)]
+    assert tuples(loaded.samples.select("sample_id")) == [("",), ("sound",)]
+    quarantine = VersionedTables(spark, str(tmp_path)).read(QUARANTINE)
+    assert tuples(quarantine.select("subject", "reason")) == [
+        ("kept", "conflicting_sample"),
+        ("no other sample", "conflicting_sample"),
+        ("two ages", "conflicting_subject"),
+        ("two ages", "null_sample, conflicting_subject"),
+        (None, "null_subject"),
+    ]
